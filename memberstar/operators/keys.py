@@ -36,6 +36,10 @@ def _position_of(mid: Column) -> Column:
     return mid.bitwiseAND(F.lit(_POSITION_MASK))
 
 
+def _first(value: int | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def sorted_checkpoint(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Range-sort ``df``, stamp each row with its partition position, and checkpoint it.
 
@@ -65,13 +69,14 @@ def _offsets(ck: DataFrame, counters: dict[str, Column | None]) -> DataFrame:
 def number_rows(
     ck: DataFrame,
     counters: dict[str, Column | None],
-    start: dict[str, int] | None = None,
+    start: dict[str, int | Column] | None = None,
 ) -> dict[str, DataFrame]:
     """Number the checkpointed rows of :func:`sorted_checkpoint` for each counter.
 
     ``counters`` maps an output column to the condition of the rows it numbers
     (None: every row). Returns, per counter, the matching rows with that column
-    added, starting at ``start[name]`` (default 1); every output also carries
+    added, starting at ``start[name]`` (default 1; a Column such as a scalar
+    subquery is allowed); every output also carries
     the unconditional counters. Positions of a filtered counter come from
     ``monotonically_increasing_id`` taken right after the filter on the
     checkpointed partitions, which counts only matching rows in stored order.
@@ -85,9 +90,9 @@ def number_rows(
         rows = rows.withColumn(_PID, _partition_of(F.col(_MID))).join(offsets, _PID)
         keys = {}
         for n in everyone:
-            keys[n] = F.col(f"_ms_off_{n}") + _position_of(F.col(_MID)) + F.lit(start.get(n, 1))
+            keys[n] = F.col(f"_ms_off_{n}") + _position_of(F.col(_MID)) + _first(start.get(n, 1))
         if cond is not None:
-            keys[name] = F.col(f"_ms_off_{name}") + F.col("_ms_fpos") + F.lit(start.get(name, 1))
+            keys[name] = F.col(f"_ms_off_{name}") + F.col("_ms_fpos") + _first(start.get(name, 1))
         keyed = rows.withColumns({n: k.cast("bigint") for n, k in keys.items()})
         helper = [c for c in keyed.columns if c.startswith("_ms_")]
         out[name] = keyed.drop(*helper)
@@ -98,7 +103,7 @@ def assign_dense_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
-    start: int = 1,
+    start: int | Column = 1,
 ) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following ``order_by`` (which must be a total order)."""
     ck = sorted_checkpoint(df, order_by)
