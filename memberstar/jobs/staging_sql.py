@@ -39,13 +39,13 @@ first_delivery AS (
 ),
 staged AS (
   SELECT row_number() OVER (ORDER BY l.file_name, l.line_no, l.line_id) AS row_id,
-         l.line_id, l.feed, l.file_name, l.line_no, {_FIELDS}
+         l.line_id, l.feed, l.file_name, l.line_no, l.landed_at, {_FIELDS}
   FROM intake_lines l JOIN first_delivery f
     ON l.file_name = f.file_name AND l.landed_at = f.landed_at
   WHERE l.line_no <> 1
 ),
 typed AS (
-  SELECT row_id, feed, {_int('age')} AS age_i, lower(trim(sex, ' ')) AS sex_txt,
+  SELECT row_id, feed, file_name, line_no, line_id, landed_at, {_int('age')} AS age_i, lower(trim(sex, ' ')) AS sex_txt,
          {_dec('bmi', 5, 2)} AS bmi_d, {_int('children')} AS children_i,
          lower(trim(smoker, ' ')) AS smoker_txt, lower(trim(region, ' ')) AS region_txt,
          {_dec('charges', 12, 2)} AS charges_d

@@ -115,8 +115,10 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies that do not reach the fact, per first reason."""
     t = wh.read_inputs(spark, data_dir)
-    d = wh.extend_dimensions(t)
-    people = dimensions.merged_attributes(d.target, d.source).select("person_id")
+    people = dimensions.merged_values(
+        t["dim_person"], dimensions.person_attributes(t["person"], t["health_profile"]),
+        t["dim_sex"], t["dim_smoker"], t["dim_region"],
+    ).select("person_id")
     return facts.join_loss(t["insurance_policy"], t["policy_charge"], people)
 
 

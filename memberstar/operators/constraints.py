@@ -182,6 +182,37 @@ def violation_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Same rows as :func:`violation_report`, counted with one aggregate per table for row rules.
+
+    NOT NULL and domain checks of a table are counted in a single scan with no
+    shuffle of rows; uniqueness and foreign keys aggregate as in the report.
+    """
+    parts = []
+    rules = domain_rules()
+    for t, df in tables.items():
+        counted = []
+        if t in REQUIRED_COLUMNS:
+            counted += [(f"NN_{t}_{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[t][1]]
+        if t in rules:
+            counted += [(n, ~F.coalesce(p, F.lit(True))) for n, p in rules[t][1]]
+        if not counted:
+            continue
+        agg = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(counted)])
+        pairs = ", ".join(f"'{name}', _c{i}" for i, (name, _) in enumerate(counted))
+        parts.append(agg.selectExpr(f"stack({len(counted)}, {pairs}) AS (check_name, violations)"))
+    parts.append(all_orphans(tables).groupBy(F.col("constraint_name").alias("check_name")).agg(
+        F.count(F.lit(1)).alias("violations")))
+    parts.append(all_duplicate_values(tables).groupBy(
+        F.concat(F.lit("UQ_"), "table_name", F.lit("_"), "column_name").alias("check_name")
+    ).agg(F.sum("copies").cast("bigint").alias("violations")))
+    if "person" in tables:
+        parts.append(repeated_where_present(tables["person"], "stg_row_id").agg(
+            F.sum("copies").cast("bigint").alias("violations")
+        ).select(F.lit("UX_person_stg_row_id").alias("check_name"), "violations"))
+    return _union(parts).filter(F.col("violations") > 0)
+
+
 def cascade_delete(tables: dict[str, DataFrame], doomed_persons: DataFrame) -> dict[str, DataFrame]:
     """Remove persons with their profiles, their policies and those policies' charges.
 
@@ -190,9 +221,10 @@ def cascade_delete(tables: dict[str, DataFrame], doomed_persons: DataFrame) -> d
     """
     ids = doomed_persons.select("person_id")
     doomed_policies = tables["insurance_policy"].join(ids, "person_id", "left_semi").select("policy_id")
-    return {
+    kept = {
         "person": tables["person"].join(ids, "person_id", "left_anti"),
         "health_profile": tables["health_profile"].join(ids, "person_id", "left_anti"),
         "insurance_policy": tables["insurance_policy"].join(ids, "person_id", "left_anti"),
         "policy_charge": tables["policy_charge"].join(doomed_policies, "policy_id", "left_anti"),
     }
+    return {name: df.select(*tables[name].columns) for name, df in kept.items()}

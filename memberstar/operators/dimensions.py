@@ -69,15 +69,18 @@ def extend_lookup(existing: DataFrame, candidates: DataFrame, value_col: str, ke
     return existing.select(key_col, value_col).unionByName(keyed)
 
 
-def person_attributes(person: DataFrame, health_profile: DataFrame) -> DataFrame:
-    """Each person with a profile, and the attributes the person dimension needs."""
-    return person.select("person_id", "age", "children", "sex", "region").join(
+def person_attributes(person: DataFrame, health_profile: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Each person with a profile, and the attributes the person dimension needs (plus ``extra`` person columns)."""
+    return person.select("person_id", "age", "children", "sex", "region", *extra).join(
         health_profile.select("person_id", "smoker"), "person_id"
-    ).select("person_id", "age", "children", "sex", "smoker", "region")
+    ).select("person_id", "age", "children", "sex", "smoker", "region", *extra)
 
 
 def merge_source(attributes: DataFrame, dim_sex: DataFrame, dim_smoker: DataFrame, dim_region: DataFrame) -> DataFrame:
-    """Person attributes with category values replaced by lookup keys; rows with a NULL category drop out."""
+    """Person attributes with category values replaced by lookup keys; rows with a NULL category drop out.
+
+    Columns named ``_order_*`` pass through (they order inserted rows in a merge).
+    """
     complete = attributes.filter(
         F.col("sex").isNotNull() & F.col("smoker").isNotNull() & F.col("region").isNotNull()
     )
@@ -86,7 +89,8 @@ def merge_source(attributes: DataFrame, dim_sex: DataFrame, dim_smoker: DataFram
         .join(dim_smoker.select("smoker", "smoker_key"), "smoker")
         .join(dim_region.select("region", "region_key"), "region")
         .select("person_id", F.col("age").cast("tinyint").alias("age"),
-                F.col("children").cast("tinyint").alias("children"), "sex_key", "smoker_key", "region_key")
+                F.col("children").cast("tinyint").alias("children"), "sex_key", "smoker_key", "region_key",
+                *[c for c in attributes.columns if c.startswith("_order_")])
     )
 
 
@@ -112,6 +116,27 @@ def merged_attributes(target: DataFrame, source: DataFrame, key: str = "person_i
     return j.select(key, *[F.when(in_source, F.col(f"_src_{a}")).otherwise(F.col(a)).alias(a) for a in attributes])
 
 
+def merged_values(target: DataFrame, attributes: DataFrame, dim_sex: DataFrame, dim_smoker: DataFrame,
+                  dim_region: DataFrame) -> DataFrame:
+    """Merged person attributes with category values instead of keys.
+
+    Persons whose sex, smoker and region are all known take their current
+    values; other dimension rows keep the values their keys name in the given
+    lookups (NULL for an unknown key).
+    """
+    source = attributes.filter(
+        F.col("sex").isNotNull() & F.col("smoker").isNotNull() & F.col("region").isNotNull()
+    ).select("person_id", F.col("age").cast("tinyint").alias("age"), F.col("children").cast("tinyint").alias("children"),
+             "sex", "smoker", "region")
+    earlier = (
+        target.select("person_id", "age", "children", "sex_key", "smoker_key", "region_key")
+        .join(dim_sex.select("sex_key", "sex"), "sex_key", "left")
+        .join(dim_smoker.select("smoker_key", "smoker"), "smoker_key", "left")
+        .join(dim_region.select("region_key", "region"), "region_key", "left")
+    )
+    return merged_attributes(earlier, source, attributes=("age", "children", "sex", "smoker", "region"))
+
+
 def merge_type1(
     target: DataFrame,
     source: DataFrame,
@@ -120,15 +145,18 @@ def merge_type1(
     surrogate: str = "person_key",
     attributes: Sequence[str] = PERSON_DIM_ATTRIBUTES,
     created: str = "created_utc",
+    insert_order: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Type-1 upsert on ``key``.
 
     A matched row takes the source attributes and keeps its surrogate key and
     creation time; a target row absent from the source is unchanged; a new key
-    is inserted with the next surrogate keys in ``key`` order and ``run_ts``.
-    Values are chosen by presence, so a NULL in the source overwrites.
+    is inserted with the next surrogate keys in ``insert_order`` (default:
+    ``key``; it must end in a unique column) and ``run_ts``. Values are chosen
+    by presence, so a NULL in the source overwrites.
     """
-    s = source.select(key, *attributes)
+    order = list(insert_order) if insert_order is not None else [key]
+    s = source.select(key, *attributes, *[c for c in source.columns if c.startswith("_order_")])
     t = target.select(surrogate, key, *attributes, created)
     j = _matched(t, s, key, attributes)
     in_source = F.col("_in_source").isNotNull()
@@ -140,7 +168,7 @@ def merge_type1(
     )
     inserts = s.join(t.select(key), key, "left_anti")
     top = F.coalesce(t.agg(F.max(surrogate)).scalar(), F.lit(0)) + F.lit(1)
-    keyed = assign_dense_keys(inserts, [key], surrogate, start=top).select(
+    keyed = assign_dense_keys(inserts, order, surrogate, start=top).select(
         surrogate, key, *attributes, F.lit(run_ts).cast("timestamp").alias(created)
     )
     return kept.unionByName(keyed)

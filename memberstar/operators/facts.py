@@ -49,23 +49,24 @@ def load_fact(policy: DataFrame, charge: DataFrame, dim_person: DataFrame, dim_d
     return assign_dense_keys(rows, ["policy_id"], "fact_id").select(*FACT_COLUMNS)
 
 
-def star_rows(policy: DataFrame, charge: DataFrame, person_attrs: DataFrame, dim_date: DataFrame,
-              dim_sex: DataFrame, dim_smoker: DataFrame, dim_region: DataFrame) -> DataFrame:
-    """Fact rows with person, category and calendar attributes.
+def star_rows_by_value(policy: DataFrame, charge: DataFrame, people: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Star rows from merged person values; calendar attributes from ``dim_date`` or the calendar rule.
 
-    ``person_attrs`` is the merged person dimension (person_id, age, children
-    and the three lookup keys); attributes come from it, so a person the merge
-    did not touch keeps earlier values. Unknown lookup keys give NULL values.
+    Every policy with a start date has a calendar row: a given one when the
+    date is in ``dim_date``, else one built by the calendar rule.
     """
-    base = _dated_charged_policies(
-        policy, charge, dim_date, ["year", "quarter", "month", "day_of_week", "day_name", "is_weekend"]
+    p = policy.select("policy_id", "person_id", F.col("policy_start_dt").alias("policy_start_date")).filter(
+        F.col("policy_start_date").isNotNull()
     )
-    people = person_attrs.select("person_id", "age", "children", "sex_key", "smoker_key", "region_key")
-    rows = base.join(people, "person_id")
-    rows = rows.join(dim_region.select("region_key", "region"), "region_key", "left")
-    rows = rows.join(dim_sex.select("sex_key", "sex"), "sex_key", "left")
-    rows = rows.join(dim_smoker.select("smoker_key", "smoker"), "smoker_key", "left")
-    return rows.withColumnRenamed("date", "policy_start_date")
+    given = dim_date.select(F.col("date").alias("policy_start_date"), F.col("year").alias("_given_year"))
+    rows = (
+        p.join(given, "policy_start_date", "left")
+        .join(charge.select("policy_id", "annual_charge", "currency_code"), "policy_id")
+        .join(people.select("person_id", "age", "children", "sex", "smoker", "region"), "person_id")
+    )
+    return rows.withColumn(
+        "year", F.coalesce(F.col("_given_year"), F.year("policy_start_date").cast("smallint"))
+    ).drop("_given_year")
 
 
 def star_view(star: DataFrame) -> DataFrame:

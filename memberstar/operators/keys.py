@@ -15,7 +15,7 @@ id, each dense in the same order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,18 +40,32 @@ def _first(value: int | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
-def sorted_checkpoint(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+def sorted_checkpoint(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    after_sort: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Range-sort ``df``, stamp each row with its partition position, and checkpoint it.
 
     The order must be total (unique sort key) for the numbering to be repeatable.
+    ``after_sort`` may add row-wise columns (no filters, no shuffles) in the
+    sorted, partition-parallel stage, so costly per-row work runs after the
+    shuffle on every partition and the shuffle carries only the input columns.
     """
     checkpoint_dir(df.sparkSession)
-    stamped = df.orderBy(*order_by).withColumn(_MID, F.monotonically_increasing_id())
-    return stamped.checkpoint(eager=True)
+    ordered = df.orderBy(*order_by)
+    if after_sort is not None:
+        ordered = after_sort(ordered)
+    return ordered.withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
 def _offsets(ck: DataFrame, counters: dict[str, Column | None]) -> DataFrame:
-    """Per partition, the number of earlier rows each counter has seen."""
+    """Per partition, the number of earlier rows each counter has seen.
+
+    The result has one row per partition of ``ck``. It is collected once and
+    rebuilt as a local table, so the several outputs numbered from one
+    checkpoint do not each recount it.
+    """
     aggs = []
     for name, cond in counters.items():
         if cond is None:
@@ -61,9 +75,11 @@ def _offsets(ck: DataFrame, counters: dict[str, Column | None]) -> DataFrame:
     per_partition = ck.groupBy(_partition_of(F.col(_MID)).alias(_PID)).agg(*aggs)
     # One row per partition: the window below sees at most that many rows.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    return per_partition.select(
-        _PID, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_ms_off_{name}") for name in counters]
+    offsets = per_partition.select(
+        _PID, *[F.coalesce(F.sum(name).over(before), F.lit(0)).cast("bigint").alias(f"_ms_off_{name}") for name in counters]
     )
+    rows = offsets.collect()
+    return ck.sparkSession.createDataFrame(rows, offsets.schema)
 
 
 def number_rows(

@@ -35,6 +35,10 @@ class LoadCheckError(RuntimeError):
     """Raised when the tables of a load break an integrity rule; nothing is published."""
 
 
+class RunStopped(RuntimeError):
+    """Raised when a load is asked to stop after writing a given table (used to exercise restarts)."""
+
+
 @dataclass
 class CoreTables:
     staged: StagedRows
@@ -61,7 +65,7 @@ def build_core_tables(lines: DataFrame, run_ts: _dt.datetime, first_row_id: int
 def check_core(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`LoadCheckError` when the core tables break a key, domain or foreign-key rule."""
     core = {k: tables[k] for k in ("person", "health_profile", "insurance_policy", "policy_charge")}
-    failed = constraints.violation_report(core).collect()
+    failed = constraints.violation_counts(core).collect()
     if failed:
         detail = ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
         raise LoadCheckError(f"core load breaks integrity rules: {detail}")

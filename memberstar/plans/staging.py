@@ -38,12 +38,19 @@ class StagedRows:
         return self.rows.select(*RAW_COLUMNS)
 
 
+def split_staged(lines: DataFrame) -> DataFrame:
+    """Staged lines with their seven raw fields."""
+    return staged_lines(lines).select("line_id", "feed", "file_name", "line_no", "landed_at", *field_columns("line"))
+
+
+def type_and_label(rows: DataFrame) -> DataFrame:
+    """Add the typed fields and the reject reason to rows holding the raw fields."""
+    return validate(rows.select("*", *typed_columns()))
+
+
 def label_lines(lines: DataFrame) -> DataFrame:
     """Staged lines with raw fields, typed fields and the reject reason (not yet numbered)."""
-    base = staged_lines(lines).select(
-        "line_id", "feed", "file_name", "line_no", "landed_at", *field_columns("line")
-    )
-    return validate(base.select("*", *typed_columns()))
+    return type_and_label(split_staged(lines))
 
 
 def stage_rows(lines: DataFrame, first_row_id: int = 1, first_person_id: int = 1, first_reject_id: int = 1) -> StagedRows:
@@ -52,7 +59,7 @@ def stage_rows(lines: DataFrame, first_row_id: int = 1, first_person_id: int = 1
     The ``first_*`` arguments continue existing sequences (an appending load);
     a full reload starts every sequence at 1.
     """
-    ck = sorted_checkpoint(label_lines(lines), STAGING_ORDER)
+    ck = sorted_checkpoint(split_staged(lines), STAGING_ORDER, after_sort=type_and_label)
     reason = F.col("reject_reason")
     keyed = number_rows(
         ck,

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.operators import constraints, dimensions, facts
-from memberstar.plans.core_load import LoadCheckError, counts
+from memberstar.plans.core_load import LoadCheckError, RunStopped, counts
+from memberstar.sources.intake import utc_date
 from memberstar.sources.tables import SnapshotStore, read_table
 
 # Columns each input table contributes to a warehouse load.
@@ -69,10 +70,19 @@ def extend_dimensions(t: dict[str, DataFrame], week_start: str = "monday") -> Di
 
 
 def star(t: dict[str, DataFrame]) -> DataFrame:
-    """Star rows of the warehouse the given tables would load, computed lazily for reports."""
-    d = extend_dimensions(t)
-    people = dimensions.merged_attributes(d.target, d.source)
-    return facts.star_rows(t["insurance_policy"], t["policy_charge"], people, d.dim_date, d.dim_sex, d.dim_smoker, d.dim_region)
+    """Star rows of the warehouse the given tables would load, computed lazily for reports.
+
+    Reports need category values, not surrogate keys, so this skips numbering
+    new lookup members: a merged person's values are its source values, or
+    those its earlier keys name in the given lookups. Every non-null start
+    date is in the extended calendar, whose rows for new days follow the
+    calendar rule; so only the given calendar is joined.
+    """
+    people = dimensions.merged_values(
+        t["dim_person"], dimensions.person_attributes(t["person"], t["health_profile"]),
+        t["dim_sex"], t["dim_smoker"], t["dim_region"],
+    )
+    return facts.star_rows_by_value(t["insurance_policy"], t["policy_charge"], people, t["dim_date"])
 
 
 def require_policy_dates(t: dict[str, DataFrame]) -> None:
@@ -90,25 +100,51 @@ def merged_person_dimension(d: Dimensions, run_ts: _dt.datetime) -> DataFrame:
     return dimensions.merge_type1(d.target, d.source, run_ts)
 
 
+def replay_monthly_merges(t: dict[str, DataFrame], person_created: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """The person dimension after one Type-1 merge per month of person creation, oldest month first.
+
+    Step M merges every person created up to the end of month M, with current
+    attribute values. A person therefore enters at the step of its creation
+    month and later steps rewrite the same values, so the final dimension is
+    one merge of all persons whose inserts are numbered by (creation month,
+    person_id). It is computed that way: one shuffle join instead of one
+    merge per month.
+    """
+    d = extend_dimensions(t)
+    months = person_created.select("person_id", F.trunc(utc_date("created_at"), "month").alias("_order_month"))
+    attrs = dimensions.person_attributes(t["person"], t["health_profile"]).join(months, "person_id")
+    source = dimensions.merge_source(attrs, d.dim_sex, d.dim_smoker, d.dim_region)
+    require_unique_source(source)
+    merged = dimensions.merge_type1(d.target, source, run_ts, insert_order=["_order_month", "person_id"])
+    return merged.select(*dimensions.PERSON_DIM_COLUMNS)
+
+
 def load_warehouse(t: dict[str, DataFrame], store: SnapshotStore, snapshot: str, run_ts: _dt.datetime,
-                   reuse_complete: bool = False, publish: bool = True) -> dict[str, DataFrame]:
-    """Extend, merge and rebuild the warehouse into ``snapshot``; check and publish it."""
+                   reuse_complete: bool = False, publish: bool = True,
+                   stop_after: str | None = None) -> dict[str, DataFrame]:
+    """Extend, merge and rebuild the warehouse into ``snapshot``; check and publish it.
+
+    Lookups and the calendar are written first and read back, so the person
+    merge and the fact use the stored keys. ``stop_after`` stops the load
+    after writing the named table with :class:`RunStopped`.
+    """
+    def write(df: DataFrame, name: str) -> DataFrame:
+        out = store.write(df, snapshot, name, reuse_complete)
+        if stop_after == name:
+            raise RunStopped(name)
+        return out
+
     require_policy_dates(t)
     d = extend_dimensions(t)
     require_unique_source(d.source)
-    written = {
-        "dim_date": store.write(d.dim_date, snapshot, "dim_date", reuse_complete),
-        "dim_sex": store.write(d.dim_sex, snapshot, "dim_sex", reuse_complete),
-        "dim_smoker": store.write(d.dim_smoker, snapshot, "dim_smoker", reuse_complete),
-        "dim_region": store.write(d.dim_region, snapshot, "dim_region", reuse_complete),
-    }
-    person_dim = merged_person_dimension(
-        Dimensions(written["dim_date"], written["dim_sex"], written["dim_smoker"], written["dim_region"], d.source, d.target),
-        run_ts,
+    written = {name: write(getattr(d, name), name) for name in ("dim_date", "dim_sex", "dim_smoker", "dim_region")}
+    source = dimensions.merge_source(
+        dimensions.person_attributes(t["person"], t["health_profile"]),
+        written["dim_sex"], written["dim_smoker"], written["dim_region"],
     )
-    written["dim_person"] = store.write(person_dim, snapshot, "dim_person", reuse_complete)
+    written["dim_person"] = write(dimensions.merge_type1(d.target, source, run_ts), "dim_person")
     fact = facts.load_fact(t["insurance_policy"], t["policy_charge"], written["dim_person"], written["dim_date"], run_ts)
-    written["fact_insurance_charge"] = store.write(fact, snapshot, "fact_insurance_charge", reuse_complete)
+    written["fact_insurance_charge"] = write(fact, "fact_insurance_charge")
     check_warehouse(written)
     if publish:
         store.publish(snapshot, tuple(written))

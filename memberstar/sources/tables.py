@@ -22,13 +22,35 @@ LOOKUP_TABLES = ("dim_sex", "dim_smoker", "dim_region")
 WAREHOUSE_TABLES = ("dim_date", "dim_sex", "dim_smoker", "dim_region", "dim_person", "fact_insurance_charge")
 
 
+# Declared schemas of the member tables: a job never infers them from files.
+TABLE_SCHEMAS = {
+    "intake_lines": "line_id bigint, feed string, file_name string, line_no int, line string, landed_at timestamp",
+    "person": "person_id bigint, age tinyint, sex string, region string, children tinyint, stg_row_id bigint, "
+              "created_at timestamp",
+    "health_profile": "person_id bigint, bmi decimal(5,2), smoker string, updated_at timestamp",
+    "insurance_policy": "policy_id bigint, person_id bigint, policy_number string, policy_start_dt date, "
+                        "policy_status string, created_at timestamp",
+    "policy_charge": "policy_id bigint, annual_charge decimal(12,2), currency_code string",
+    "dim_person": "person_key bigint, person_id bigint, age tinyint, children tinyint, sex_key bigint, "
+                  "smoker_key bigint, region_key bigint, created_utc timestamp",
+    "dim_sex": "sex_key bigint, sex string",
+    "dim_smoker": "smoker_key bigint, smoker string",
+    "dim_region": "region_key bigint, region string",
+    "dim_date": "date_key int, date date, year smallint, quarter tinyint, month tinyint, month_name string, "
+                "day tinyint, day_of_week tinyint, day_name string, is_weekend boolean",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A table of the data folder, restricted to ``columns`` when given."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """A table of the data folder with its declared schema, restricted to ``columns`` when given."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 
@@ -74,7 +96,7 @@ class SnapshotStore:
         target = self.path(snapshot, table)
         if not (reuse_complete and self.is_complete(snapshot, table)):
             df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def read(self, table: str, snapshot: str | None = None) -> DataFrame:
         snap = snapshot or self.current()
