@@ -27,6 +27,19 @@ def charge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(fitted, rows)
 
 
+def charge_model_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Accuracy of the charge model on policies it did not see: R^2 on a seeded held-out share."""
+    rows = _training_rows(spark, data_dir)
+    train, test = rows.randomSplit([1.0 - test_share, test_share], seed=seed)
+    fitted = model.fit_charge_model(train)
+    scored = {name: model.r_squared(fitted.transform(part)).first()["r2"] for name, part in (("train", train), ("test", test))}
+    counts = {name: part.count() for name, part in (("train", train), ("test", test))}
+    return spark.createDataFrame(
+        [(counts["train"], counts["test"], scored["train"], scored["test"])],
+        "train_rows bigint, test_rows bigint, train_r2 double, test_r2 double",
+    )
+
+
 def cost_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes ranked by how much a random forest of the charge relies on them (importances sum to 1)."""
     importances = model.attribute_importance(_training_rows(spark, data_dir))

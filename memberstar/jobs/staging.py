@@ -54,6 +54,23 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.file_manifest(landed_lines(spark, data_dir))
 
 
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender: deliveries, distinct files, redeliveries, late deliveries, worst lateness, headerless files.
+
+    Built on the file manifest; lets operations chase senders whose files
+    arrive late, twice, or without the expected header.
+    """
+    manifest = intake.file_manifest(landed_lines(spark, data_dir))
+    return manifest.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("file_name").alias("files"),
+        F.count_if(~F.col("staged")).alias("redeliveries"),
+        F.count_if(F.col("days_late") > 0).alias("late_deliveries"),
+        F.max("days_late").alias("max_days_late"),
+        F.count_if(F.col("staged") & ~F.col("header_ok")).alias("headerless_files"),
+    )
+
+
 def preview_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten staged rows, for a visual alignment check."""
     return staged(spark, data_dir).raw().orderBy("row_id").limit(10)

@@ -146,3 +146,12 @@ SELECT d.file_name, d.landed_at, d.feed, d.line_count, d.header_ok, d.landed_at
             - CAST(strptime(regexp_extract(d.file_name, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE)
             AS INTEGER) AS days_late
 FROM deliveries d JOIN first_delivery f USING (file_name)"""
+
+FEED_HEALTH_SQL = f"""
+WITH manifest AS ({FILE_MANIFEST_SQL})
+SELECT feed, count(*) AS deliveries, count(DISTINCT file_name) AS files,
+       count(*) FILTER (WHERE NOT staged) AS redeliveries,
+       count(*) FILTER (WHERE days_late > 0) AS late_deliveries,
+       max(days_late) AS max_days_late,
+       count(*) FILTER (WHERE staged AND NOT header_ok) AS headerless_files
+FROM manifest GROUP BY feed"""

@@ -35,3 +35,9 @@ def test_cost_driver_model_ranks_smoker_first(spark, sf01):
     assert set(ranking) == {"age", "sex", "bmi", "children", "smoker", "region"}
     assert ranking["smoker"]["driver_rank"] == 1
     assert abs(sum(r["importance"] for r in ranking.values()) - 1.0) < 1e-6
+
+
+def test_charge_model_holds_out(spark, sf01):
+    row = models.charge_model_holdout(spark, sf01).first()
+    assert row["test_rows"] > 0 and row["train_rows"] > row["test_rows"]
+    assert row["test_r2"] >= 0.70

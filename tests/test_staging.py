@@ -19,6 +19,7 @@ CASES = [
     (staging.check_field_widths, staging_sql.LONG_FIELDS_SQL),
     (staging.file_manifest, staging_sql.FILE_MANIFEST_SQL),
     (staging.preview_staging, staging_sql.PREVIEW_SQL),
+    (staging.feed_delivery_health, staging_sql.FEED_HEALTH_SQL),
 ]
 
 
