@@ -11,7 +11,7 @@ SELECT feed, CAST(timezone('UTC', landed_at) AS DATE) AS landing_day,
 FROM intake_lines GROUP BY 1, 2"""
 
 REJECT_HOURS_SQL = f"""WITH {STAGED_CTE}
-SELECT feed, date_trunc('hour', landed_at) AS landing_hour, count(*) AS staged_rows,
+SELECT feed, date_trunc('hour', timezone('UTC', landed_at)) AS landing_hour, count(*) AS staged_rows,
        count(reject_reason) AS rejected_rows
 FROM labelled GROUP BY 1, 2"""
 

@@ -182,6 +182,27 @@ def violation_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+# Declared text widths of the core tables' columns.
+CORE_WIDTHS = {
+    "person": {"sex": 10, "region": 20},
+    "health_profile": {"smoker": 3},
+    "insurance_policy": {"policy_number": 30, "policy_status": 10},
+    "policy_charge": {"currency_code": 3},
+}
+
+
+def width_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]] = CORE_WIDTHS) -> DataFrame:
+    """(check_name, violations) of texts longer than their declared width, one aggregate per table."""
+    parts = []
+    for t, cols in widths.items():
+        if t not in tables:
+            continue
+        agg = tables[t].agg(*[F.count_if(F.char_length(c) > n).alias(f"_w{i}") for i, (c, n) in enumerate(cols.items())])
+        pairs = ", ".join(f"'WD_{t}_{c}', _w{i}" for i, c in enumerate(cols))
+        parts.append(agg.selectExpr(f"stack({len(cols)}, {pairs}) AS (check_name, violations)"))
+    return _union(parts).filter(F.col("violations") > 0)
+
+
 def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Same rows as :func:`violation_report`, counted with one aggregate per table for row rules.
 
@@ -213,6 +234,23 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts).filter(F.col("violations") > 0)
 
 
+def fit_violations(df: DataFrame, key: str, types: dict[str, str] | None = None,
+                   widths: dict[str, int] | None = None) -> DataFrame:
+    """(column_name, key_value) for values that do not fit their declared type or text width.
+
+    A value fails its type when it is not NULL but casting it gives NULL (for
+    example a parsed integer too large for a one-byte column); a text fails its
+    width when it has more characters than allowed. One scan, no shuffle.
+    """
+    named = []
+    for c, t in (types or {}).items():
+        named.append((c, F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()))
+    for c, n in (widths or {}).items():
+        named.append((c, F.char_length(F.col(c)) > n))
+    found = _explode_names(df, key, named, "column_name")
+    return found.select("column_name", "key_value")
+
+
 def cascade_delete(tables: dict[str, DataFrame], doomed_persons: DataFrame) -> dict[str, DataFrame]:
     """Remove persons with their profiles, their policies and those policies' charges.
 

@@ -194,11 +194,3 @@ def merge_outcomes(target: DataFrame, source: DataFrame, key: str = "person_id",
         "stack(4, 'inserted', inserted, 'updated', updated, 'unchanged', unchanged, 'untouched', untouched)"
         " AS (outcome, persons)"
     ))
-
-
-def describe_keys(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Replace lookup keys by their values (left joins: an unknown key gives NULL)."""
-    out = df
-    for lookup, key_col, value_col in lookups:
-        out = out.join(lookup.select(key_col, value_col), key_col, "left")
-    return out

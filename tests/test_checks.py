@@ -68,3 +68,22 @@ def test_cascade_removes_dependants_only(spark):
     assert sorted(r[0] for r in out["health_profile"].collect()) == [2]
     assert sorted(r[0] for r in out["insurance_policy"].collect()) == [12, 13]
     assert sorted(r[0] for r in out["policy_charge"].collect()) == [12, 13, 14]
+
+
+def test_fit_violations(spark):
+    rows = spark.createDataFrame([(1, 30, "male"), (2, 300, "female"), (3, None, "x" * 51)],
+                                 "row_id bigint, age_i int, sex string")
+    found = sorted(map(tuple, constraints.fit_violations(rows, "row_id", {"age_i": "tinyint"}, {"sex": 50}).collect()))
+    assert found == [("age_i", 2), ("sex", 3)]
+
+
+def test_reset_publishes_empty_typed_tables(spark):
+    import tempfile
+
+    from memberstar.sources.tables import TABLE_SCHEMAS, SnapshotStore
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="reset-", dir="/tmp"))
+    written = store.reset("s1", {n: TABLE_SCHEMAS[n] for n in ("dim_sex", "dim_person")})
+    assert store.current() == "s1"
+    assert written["dim_person"].count() == 0
+    assert store.read("dim_sex").schema.simpleString() == "struct<sex_key:bigint,sex:string>"
