@@ -51,7 +51,7 @@ def _features() -> list:
     return [*indexers, assembler]
 
 
-def charge_pipeline(max_iter: int = 30, max_depth: int = 4, seed: int = 7) -> Pipeline:
+def charge_pipeline(max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> Pipeline:
     """Gradient-boosted trees on the six attributes; trees capture the smoker-by-BMI jump in charges."""
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="predicted_charge",
                        maxIter=max_iter, maxDepth=max_depth, seed=seed, maxBins=64)
