@@ -146,14 +146,16 @@ def merge_type1(
     attributes: Sequence[str] = PERSON_DIM_ATTRIBUTES,
     created: str = "created_utc",
     insert_order: Sequence[str | Column] | None = None,
+    first_key: int | Column | None = None,
 ) -> DataFrame:
     """Type-1 upsert on ``key``.
 
     A matched row takes the source attributes and keeps its surrogate key and
     creation time; a target row absent from the source is unchanged; a new key
     is inserted with the next surrogate keys in ``insert_order`` (default:
-    ``key``; it must end in a unique column) and ``run_ts``. Values are chosen
-    by presence, so a NULL in the source overwrites.
+    ``key``; it must end in a unique column) and ``run_ts``. Inserted keys
+    start at ``first_key``, by default one above the target's largest key.
+    Values are chosen by presence, so a NULL in the source overwrites.
     """
     order = list(insert_order) if insert_order is not None else [key]
     s = source.select(key, *attributes, *[c for c in source.columns if c.startswith("_order_")])
@@ -167,7 +169,7 @@ def merge_type1(
         created,
     )
     inserts = s.join(t.select(key), key, "left_anti")
-    top = F.coalesce(t.agg(F.max(surrogate)).scalar(), F.lit(0)) + F.lit(1)
+    top = first_key if first_key is not None else F.coalesce(t.agg(F.max(surrogate)).scalar(), F.lit(0)) + F.lit(1)
     keyed = assign_dense_keys(inserts, order, surrogate, start=top).select(
         surrogate, key, *attributes, F.lit(run_ts).cast("timestamp").alias(created)
     )

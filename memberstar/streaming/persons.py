@@ -1,10 +1,13 @@
 """Keep the person dimension current while persons arrive as a stream.
 
-Health profiles and the extended lookups are fixed inputs. Each micro-batch
-merges its persons into the dimension as a Type-1 upsert and writes the
-result as that batch's snapshot; the next batch merges into it. A replayed
-batch rewrites its own snapshot from the previous one, so restarts resume from
-the last committed batch without merging anything twice.
+Health profiles and the extended lookups are fixed inputs. The dimension is the
+given table plus a log of changes: each micro-batch reads the current version
+of only the persons it carries (a semi-join on their ids), Type-1 merges them,
+and writes just those rows into its own batch folder. The current dimension is
+the latest version of each person over the given table and the log. A batch
+never rewrites the whole dimension, and a replayed batch replaces its own
+folder, so restarts resume from the last committed batch without merging
+anything twice.
 """
 
 from __future__ import annotations
@@ -12,12 +15,15 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberstar.operators import dimensions
 from memberstar.sources.tables import TABLE_SCHEMAS
 from memberstar.streaming.batches import BatchOutputs, stream_path
 from memberstar.streaming.intake import run_until_drained
 
+_VERSION = "_version"
+
 
 def read_person_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS["person"])
@@ -26,23 +32,35 @@ def read_person_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(stream_path(spark, path))
 
 
+def _versions(initial: DataFrame, outputs: BatchOutputs, before: int | None) -> DataFrame:
+    """Every stored version of every person: the given rows (version -1) and the logged batches."""
+    columns = dimensions.PERSON_DIM_COLUMNS
+    log = outputs.read("dim_person", TABLE_SCHEMAS["dim_person"] + ", _version bigint", before)
+    return initial.select(*columns, F.lit(-1).cast("bigint").alias(_VERSION)).unionByName(log.select(*columns, _VERSION))
+
+
+def latest(versions: DataFrame) -> DataFrame:
+    """The newest version of each person (a partial aggregate: one row per person per task)."""
+    columns = [c for c in dimensions.PERSON_DIM_COLUMNS if c != "person_id"]
+    newest = versions.groupBy("person_id").agg(F.max_by(F.struct(*columns), F.col(_VERSION)).alias("_row"))
+    return newest.select("person_id", *[F.col(f"_row.{c}").alias(c) for c in columns]).select(
+        *dimensions.PERSON_DIM_COLUMNS)
+
+
 def merge_person_stream(stream: DataFrame, outputs: BatchOutputs, initial: DataFrame, health_profile: DataFrame,
                         dim_sex: DataFrame, dim_smoker: DataFrame, dim_region: DataFrame,
                         run_ts: _dt.datetime) -> DataFrame:
     """Upsert arriving persons into ``initial``; returns the dimension after the last batch."""
-    spark = outputs.spark
-    schema = TABLE_SCHEMAS["dim_person"]
-    columns = dimensions.PERSON_DIM_COLUMNS
-
-    def current(before: int | None) -> DataFrame:
-        done = outputs.batches("dim_person", before)
-        return spark.read.schema(schema).parquet(done[-1]) if done else initial.select(*columns)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         attrs = dimensions.person_attributes(batch, health_profile)
-        source = dimensions.merge_source(attrs, dim_sex, dim_smoker, dim_region)
-        merged = dimensions.merge_type1(current(batch_id), source, run_ts)
-        outputs.write(merged.select(*columns), "dim_person", batch_id)
+        source = dimensions.merge_source(attrs, dim_sex, dim_smoker, dim_region).persist()
+        versions = _versions(initial, outputs, batch_id)
+        touched = latest(versions.join(source.select("person_id"), "person_id", "left_semi"))
+        top = versions.agg(F.max("person_key")).first()[0] or 0
+        merged = dimensions.merge_type1(touched, source, run_ts, first_key=top + 1)
+        outputs.write(merged.withColumn(_VERSION, F.lit(batch_id).cast("bigint")), "dim_person", batch_id)
+        source.unpersist()
 
     run_until_drained(stream, per_batch, outputs.root + "/_checkpoint")
-    return current(None)
+    return latest(_versions(initial, outputs, None))
