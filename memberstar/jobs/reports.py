@@ -1,7 +1,8 @@
 """Dashboard and analysis reports over the warehouse the given tables load.
 
-Star-based reports compute the star rows lazily (extended lookups, merged
-person attributes, calendar) and aggregate them in the same Spark job.
+Star-based reports compute the star rows lazily (policies with their charge,
+merged person values and start-date calendar attributes) and aggregate them
+in the same Spark job, without writing the warehouse first.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ SLICED_YEARS = (2023, 2024)
 
 
 def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star rows of the warehouse the tables in ``data_dir`` would load."""
     return wh.star(wh.read_inputs(spark, data_dir))
 
 
@@ -52,18 +54,22 @@ def charge_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and mean charge per sex."""
     return reports.charge_by(star_rows(spark, data_dir), "sex")
 
 
 def charge_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and mean charge per age in years, showing how cost rises with age."""
     return reports.charge_by(star_rows(spark, data_dir), "age")
 
 
 def charge_by_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and mean charge per number of dependent children."""
     return reports.charge_by(star_rows(spark, data_dir), "children")
 
 
 def smoker_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smokers and non-smokers side by side: policies, total and mean charge per smoker value."""
     return reports.smoker_comparison(star_rows(spark, data_dir))
 
 
@@ -74,10 +80,12 @@ def sliced_report(spark: SparkSession, data_dir: str, regions=SLICED_REGIONS, se
 
 
 def smoker_breakdown_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoker and non-smoker means and the premium per region."""
     return reports.smoker_breakdown(star_rows(spark, data_dir), "region")
 
 
 def smoker_breakdown_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoker and non-smoker means and the premium per sex."""
     return reports.smoker_breakdown(star_rows(spark, data_dir), "sex")
 
 
@@ -87,10 +95,12 @@ def cost_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_by_year_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies, total and mean charge per calendar year and quarter of the start date."""
     return reports.charge_by_year_quarter(star_rows(spark, data_dir))
 
 
 def policy_starts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy starts per weekday (Monday = 1) with day name and weekend flag."""
     return reports.policy_starts_by_weekday(star_rows(spark, data_dir))
 
 
@@ -104,6 +114,7 @@ def charge_by_bmi_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies per stored status, how many are priced, and their total charge."""
     return reports.policy_status_summary(
         read_table(spark, data_dir, "insurance_policy", ["policy_id", "policy_status"]),
         read_table(spark, data_dir, "policy_charge", ["policy_id", "annual_charge"]),
@@ -111,6 +122,7 @@ def policy_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges and exact totals per stored currency code, NULL included."""
     return reports.currency_totals(read_table(spark, data_dir, "policy_charge", ["currency_code", "annual_charge"]))
 
 

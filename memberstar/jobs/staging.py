@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES
-from memberstar.plans.staging import RAW_COLUMNS, StagedRows, label_lines, stage_rows
+from memberstar.plans.staging import StagedRows, label_lines, stage_rows
 from memberstar.session import new_run_id, output_root, run_timestamp
 from memberstar.sources import intake
 from memberstar.sources.intake import INTAKE_FIELDS
@@ -190,24 +190,3 @@ def approx_distinct_records_by_feed(spark: SparkSession, data_dir: str) -> DataF
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("line", rsd=0.01).alias("distinct_lines"),
     )
-
-
-__all__ = [
-    "RAW_COLUMNS",
-    "approx_distinct_records_by_feed",
-    "check_field_widths",
-    "file_manifest",
-    "latest_rejects",
-    "normalize_categories",
-    "number_staged_rows",
-    "preview_staging",
-    "reject_log",
-    "reject_rate_by_feed",
-    "reject_reason_counts",
-    "repeated_raw_records",
-    "split_fields",
-    "stage_intake_files",
-    "typed_rows",
-    "valid_rows",
-    "validate_rows",
-]

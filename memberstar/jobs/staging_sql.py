@@ -155,3 +155,12 @@ SELECT feed, count(*) AS deliveries, count(DISTINCT file_name) AS files,
        max(days_late) AS max_days_late,
        count(*) FILTER (WHERE staged AND NOT header_ok) AS headerless_files
 FROM manifest GROUP BY feed"""
+
+# The reject log without its run-time column.
+REJECT_ENTRIES_SQL = f"""WITH {STAGED_CTE}
+SELECT row_number() OVER (ORDER BY row_id) AS reject_id, row_id, reject_reason
+FROM labelled WHERE reject_reason IS NOT NULL"""
+
+LATEST_REJECTS_SQL = REJECT_ENTRIES_SQL + "\nORDER BY reject_id DESC LIMIT 10"
+
+EXACT_DISTINCT_LINES_SQL = "SELECT feed, count(*) AS lines, count(DISTINCT line) AS distinct_lines FROM intake_lines GROUP BY feed"

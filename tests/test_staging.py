@@ -55,3 +55,26 @@ def test_valid_plus_rejects_equal_staged(spark, sf001):
     log = staging.reject_log(spark, sf001)
     ids = log.agg(F.min("reject_id"), F.max("reject_id"), F.count("*")).first()
     assert ids[0] == 1 and ids[1] == ids[2] == rows.rejects.count()
+
+
+def test_reject_log_entries(spark, sf001):
+    log = staging.reject_log(spark, sf001)
+    assert log.filter(F.col("rejected_at").isNull()).count() == 0
+    assert log.select("rejected_at").distinct().count() == 1
+    assert_same_rows(log.drop("rejected_at"), staging_sql.REJECT_ENTRIES_SQL, sf001)
+
+
+def test_latest_rejects(spark, sf001):
+    latest = staging.latest_rejects(spark, sf001).drop("rejected_at")
+    assert_same_rows(latest, staging_sql.LATEST_REJECTS_SQL, sf001, ordered=True)
+
+
+def test_approx_distinct_lines_within_five_percent(spark, sf01):
+    from tests.oracle import duck
+
+    exact = {r[0]: (r[1], r[2]) for r in duck(sf01).execute(staging_sql.EXACT_DISTINCT_LINES_SQL).fetchall()}
+    got = {r["feed"]: r for r in staging.approx_distinct_records_by_feed(spark, sf01).collect()}
+    assert got.keys() == exact.keys()
+    for feed, (lines, distinct) in exact.items():
+        assert got[feed]["lines"] == lines
+        assert abs(got[feed]["distinct_lines"] - distinct) <= 0.05 * distinct
