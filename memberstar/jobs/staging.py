@@ -79,10 +79,11 @@ def preview_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_field_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged fields longer than the staging width, one row per row and field."""
     raw = staged(spark, data_dir).raw()
+    too_long = F.greatest(*[F.coalesce(F.char_length(c), F.lit(0)) for c in INTAKE_FIELDS]) > STAGING_FIELD_WIDTH
     pairs = ", ".join(f"'{c}', `{c}`" for c in INTAKE_FIELDS)
-    long_fields = raw.selectExpr("row_id", f"stack({len(INTAKE_FIELDS)}, {pairs}) AS (column_name, text)")
+    fields = raw.filter(too_long).selectExpr("row_id", f"stack({len(INTAKE_FIELDS)}, {pairs}) AS (column_name, text)")
     return (
-        long_fields.filter(F.char_length("text") > STAGING_FIELD_WIDTH)
+        fields.filter(F.char_length("text") > STAGING_FIELD_WIDTH)
         .select("row_id", "column_name", F.char_length("text").cast("int").alias("length"))
     )
 
@@ -93,26 +94,18 @@ def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each raw sex, smoker and region spelling normalizes, and how often it occurs."""
+    """How each raw sex, smoker and region spelling normalizes, and how often it occurs (one scan)."""
     rows = intake_labelled(spark, data_dir)
-    legal = {"sex": SEXES, "smoker": SMOKER_VALUES, "region": REGIONS}
-    parts = []
-    for attribute, values in legal.items():
-        parts.append(
-            rows.groupBy(F.col(attribute).alias("raw_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                F.lit(attribute).alias("attribute"),
-                "raw_value",
-                F.lower(F.trim("raw_value")).alias("normalized"),
-                F.coalesce(F.lower(F.trim("raw_value")).isin(*values), F.lit(False)).alias("valid"),
-                "rows",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spellings = rows.selectExpr("stack(3, 'sex', sex, 'smoker', smoker, 'region', region) AS (attribute, raw_value)")
+    counted = spellings.groupBy("attribute", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    normalized = F.lower(F.trim("raw_value"))
+    legal = (
+        F.when(F.col("attribute") == "sex", normalized.isin(*SEXES))
+        .when(F.col("attribute") == "smoker", normalized.isin(*SMOKER_VALUES))
+        .otherwise(normalized.isin(*REGIONS))
+    )
+    return counted.select("attribute", "raw_value", normalized.alias("normalized"),
+                          F.coalesce(legal, F.lit(False)).alias("valid"), "rows")
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

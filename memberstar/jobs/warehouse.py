@@ -39,12 +39,9 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored sex, region and smoker values with their row counts (NULL included)."""
     t = wh.read_inputs(spark, data_dir, ["person", "health_profile"])
-    parts = [
-        t["person"].groupBy(F.col("sex").alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("sex").alias("attribute"), "value", "rows"),
-        t["person"].groupBy(F.col("region").alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("region").alias("attribute"), "value", "rows"),
-        t["health_profile"].groupBy(F.col("smoker").alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("smoker").alias("attribute"), "value", "rows"),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    person_values = t["person"].selectExpr("stack(2, 'sex', sex, 'region', region) AS (attribute, value)")
+    smoker_values = t["health_profile"].select(F.lit("smoker").alias("attribute"), F.col("smoker").alias("value"))
+    return person_values.unionByName(smoker_values).groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def extend_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

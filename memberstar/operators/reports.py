@@ -211,20 +211,26 @@ def _null_safe_on(group: Sequence[str], prefix: str) -> Column:
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str) -> DataFrame:
     """Exact median of ``value`` per group, as a double, without gathering a group into one task.
 
-    Rows are globally range-sorted by (group, value, tiebreak) and numbered
-    densely, so each group is a contiguous run of numbers; its middle
-    positions follow from its first number and size. NULL values are ignored;
-    ``policies`` counts every row of the group. ``tiebreak`` must be unique.
+    All rows are globally range-sorted by (group, value with NULLs first,
+    tiebreak) and numbered densely, so each group is a contiguous run of
+    numbers whose non-NULL values come after its NULLs; the middle positions
+    follow from the run's first number and counts. ``policies`` counts every
+    row of the group. ``tiebreak`` must be unique.
     """
-    sized = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("policies"))
-    present = rows.filter(F.col(value).isNotNull()).select(*group, value, tiebreak)
-    numbered = number_rows(sorted_checkpoint(present, [*group, value, tiebreak]), {"_pos": None})["_pos"]
-    spans = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    spans = spans.select(*[F.col(g).alias(f"_s_{g}") for g in group], "_first", "_n")
-    rank = F.col("_pos") - F.col("_first") + 1
+    kept = rows.select(*group, value, tiebreak)
+    order = [*group, F.col(value).asc_nulls_first(), tiebreak]
+    numbered = number_rows(sorted_checkpoint(kept, order), {"_pos": None})["_pos"]
+    spans = numbered.groupBy(*group).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("policies"), F.count(value).alias("_n"),
+    )
+    spans = spans.select(*[F.col(g).alias(f"_s_{g}") for g in group], "_first", "policies", "_n")
+    # 1-based rank among the group's non-NULL values
+    rank = F.col("_pos") - F.col("_first") - (F.col("policies") - F.col("_n")) + 1
     middle = numbered.join(spans, _null_safe_on(group, "_s_")).filter(
-        (rank == F.floor((F.col("_n") + 1) / 2)) | (rank == F.floor(F.col("_n") / 2) + 1)
+        F.col(value).isNotNull()
+        & ((rank == F.floor((F.col("_n") + 1) / 2)) | (rank == F.floor(F.col("_n") / 2) + 1))
     )
     medians = middle.groupBy(*group).agg(F.avg(F.col(value).cast("double")).alias("median_charge"))
     medians = medians.select(*[F.col(g).alias(f"_m_{g}") for g in group], "median_charge")
+    sized = spans.select(*[F.col(f"_s_{g}").alias(g) for g in group], "policies")
     return sized.join(medians, _null_safe_on(group, "_m_"), "left").select(*group, "policies", "median_charge")

@@ -62,3 +62,27 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
             assert prev is None or prev <= v
             prev = v
+
+
+def test_exact_median_brute_force(spark):
+    import random
+    import statistics
+    from decimal import Decimal
+
+    from memberstar.operators import reports as ops
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(2000):
+        group = rnd.choice(["a", "b", "c", None])
+        value = None if rnd.random() < 0.05 else Decimal(rnd.randint(0, 500)) / 4
+        rows.append((group, value, i))
+    rows.append(("solo", Decimal("7.25"), 5000))
+    rows.append(("empty", None, 5001))
+    df = spark.createDataFrame(rows, "g string, v decimal(12,2), id bigint")
+    got = {r["g"]: (r["policies"], r["median_charge"]) for r in ops.exact_median(df, ["g"], "v", "id").collect()}
+    for group in {r[0] for r in rows}:
+        values = [float(r[1]) for r in rows if r[0] == group and r[1] is not None]
+        size = sum(1 for r in rows if r[0] == group)
+        expected = statistics.median(values) if values else None
+        assert got[group] == (size, expected), group
