@@ -3,7 +3,7 @@
 Training rows are priced policies whose holder has a person and a health
 profile with every attribute present. Categories are indexed (unseen or odd
 values get their own slot), numeric attributes are used as they are, and the
-fitted pipeline is deterministic, so equal attributes always get equal
+fitted model is deterministic, so equal attributes always get equal
 predictions.
 """
 
@@ -51,7 +51,7 @@ def _features() -> list:
     return [*indexers, assembler]
 
 
-def charge_pipeline(max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def charge_estimator(max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> Pipeline:
     """Gradient-boosted trees on the six attributes; trees capture the smoker-by-BMI jump in charges."""
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="predicted_charge",
                        maxIter=max_iter, maxDepth=max_depth, seed=seed, maxBins=64)
@@ -59,7 +59,7 @@ def charge_pipeline(max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> Pi
 
 
 def fit_charge_model(rows: DataFrame, **params) -> PipelineModel:
-    return charge_pipeline(**params).fit(rows)
+    return charge_estimator(**params).fit(rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
