@@ -104,6 +104,11 @@ def policy_starts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.policy_starts_by_weekday(star_rows(spark, data_dir))
 
 
+def charge_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and mean charge per age band (0-17, 18-24, ..., 65+) and smoker value."""
+    return reports.charge_by_age_band(star_rows(spark, data_dir))
+
+
 def charge_by_bmi_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charge by BMI band and smoker, from the core tables (BMI never reaches the warehouse)."""
     return reports.charge_by_bmi_band(

@@ -161,6 +161,20 @@ def reject_rate_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reject_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows, rejected rows and reject rate per month of the file date in the path: the quality trend."""
+    rows = intake_labelled(spark, data_dir)
+    month = F.trunc(intake.path_date("file_name"), "month").alias("file_month")
+    return (
+        rows.groupBy(month)
+        .agg(
+            F.count(F.lit(1)).alias("staged_rows"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"),
+        )
+        .withColumn("reject_rate", (F.col("rejected_rows") / F.col("staged_rows")).cast("double"))
+    )
+
+
 def intake_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines with their reasons, unnumbered: totals need no row ids."""
     return label_lines(landed_lines(spark, data_dir))

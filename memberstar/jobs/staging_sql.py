@@ -164,3 +164,10 @@ FROM labelled WHERE reject_reason IS NOT NULL"""
 LATEST_REJECTS_SQL = REJECT_ENTRIES_SQL + "\nORDER BY reject_id DESC LIMIT 10"
 
 EXACT_DISTINCT_LINES_SQL = "SELECT feed, count(*) AS lines, count(DISTINCT line) AS distinct_lines FROM intake_lines GROUP BY feed"
+
+REJECT_RATE_BY_MONTH_SQL = f"""WITH {STAGED_CTE}
+SELECT CAST(date_trunc('month', CAST(strptime(regexp_extract(file_name, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+                                             '%Y/%m/%d') AS DATE)) AS DATE) AS file_month,
+       count(*) AS staged_rows, count(reject_reason) AS rejected_rows,
+       CAST(count(reject_reason) AS DOUBLE) / count(*) AS reject_rate
+FROM labelled GROUP BY 1"""

@@ -253,3 +253,10 @@ FROM policy_charge GROUP BY currency_code"""
 SEGMENT_MEDIANS_SQL = "WITH " + STAR_CTE + """
 SELECT region, sex, smoker, count(*) AS policies, median(CAST(annual_charge AS DOUBLE)) AS median_charge
 FROM star GROUP BY region, sex, smoker"""
+
+AGE_BANDS_SQL = "WITH " + STAR_CTE + f"""
+SELECT CASE WHEN age < 18 THEN '0-17' WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34'
+            WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54' WHEN age < 65 THEN '55-64'
+            WHEN age IS NOT NULL THEN '65+' END AS age_band,
+       smoker, count(*) AS policies, {_AVG} AS avg_charge
+FROM star GROUP BY 1, 2"""

@@ -166,6 +166,26 @@ def bmi_band(bmi: str | Column = "bmi") -> Column:
     )
 
 
+# Lower bounds of the age bands, in years; a band runs to the next bound.
+AGE_BAND_STARTS = (0, 18, 25, 35, 45, 55, 65)
+
+
+def age_band(age: str | Column = "age") -> Column:
+    """'0-17', '18-24', ... '55-64', '65+' from an age in years; NULL stays NULL."""
+    a = F.col(age) if isinstance(age, str) else age
+    expr = None
+    for lo, hi in zip(AGE_BAND_STARTS, AGE_BAND_STARTS[1:]):
+        cond = a < hi
+        label = F.lit(f"{lo}-{hi - 1}")
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr.when(a.isNotNull(), F.lit(f"{AGE_BAND_STARTS[-1]}+"))
+
+
+def charge_by_age_band(star: DataFrame) -> DataFrame:
+    """Policies and mean charge per age band and smoker value."""
+    return star.groupBy(age_band("age").alias("age_band"), "smoker").agg(_policies(), _avg())
+
+
 def charge_by_bmi_band(policy: DataFrame, charge: DataFrame, health_profile: DataFrame) -> DataFrame:
     """Mean charge per BMI band and smoker, over priced policies whose holder has a profile."""
     rows = (

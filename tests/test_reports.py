@@ -25,6 +25,7 @@ CASES = [
     (reports.charge_by_bmi_band, sql.BMI_BANDS_SQL),
     (reports.policy_status_summary, sql.STATUS_SUMMARY_SQL),
     (reports.currency_totals, sql.CURRENCY_TOTALS_SQL),
+    (reports.charge_by_age_band, sql.AGE_BANDS_SQL),
     (reports.median_charge_by_segment, sql.SEGMENT_MEDIANS_SQL),
 ]
 

@@ -20,6 +20,7 @@ CASES = [
     (staging.file_manifest, staging_sql.FILE_MANIFEST_SQL),
     (staging.preview_staging, staging_sql.PREVIEW_SQL),
     (staging.feed_delivery_health, staging_sql.FEED_HEALTH_SQL),
+    (staging.reject_rate_by_month, staging_sql.REJECT_RATE_BY_MONTH_SQL),
 ]
 
 
