@@ -30,7 +30,12 @@ SEQUENCES = {
 
 
 class AppendStore:
-    """Tables as a list of published loads: ``root/<table>/load=<id>/`` plus ``root/_commits``."""
+    """Tables as a list of published loads: ``root/<table>/load=<id>/`` plus ``root/_commits``.
+
+    Each commit row also records the largest id of every sequence after that
+    load, so the next load finds where to continue from the small commit log
+    instead of scanning the tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,12 +44,18 @@ class AppendStore:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
+    def commits(self, before: str | None = None) -> DataFrame | None:
+        if not path_exists(self.spark, self._commits()):
+            return None
+        log = self.spark.read.parquet(self._commits())
+        return log if before is None else log.filter(F.col("load") < before)
+
     def loads(self, before: str | None = None) -> list[str]:
         """Published load ids in order (only those sorting below ``before`` when given)."""
-        if not path_exists(self.spark, self._commits()):
+        log = self.commits(before)
+        if log is None:
             return []
-        ids = {r["load"] for r in self.spark.read.parquet(self._commits()).select("load").collect()}
-        return sorted(i for i in ids if before is None or i < before)
+        return sorted({r["load"] for r in log.select("load").collect()})
 
     def read(self, table: str, before: str | None = None) -> DataFrame | None:
         """The rows of the published loads of ``table``; None before the first load."""
@@ -56,12 +67,14 @@ class AppendStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def publish(self, load: str) -> None:
-        """Commit ``load``; committing it again changes nothing."""
+    def publish(self, load: str, high_marks: dict[str, int]) -> None:
+        """Commit ``load`` with the sequences' largest ids after it; committing it again changes nothing."""
         if load in self.loads():
             return
-        row = self.spark.createDataFrame([(load, _dt.datetime.now(_dt.timezone.utc))], "load string, published_at timestamp")
-        row.coalesce(1).write.mode("append").parquet(self._commits())
+        cols = ", ".join(f"{c} bigint" for c in SEQUENCES.values())
+        row = (load, _dt.datetime.now(_dt.timezone.utc), *[high_marks[c] for c in SEQUENCES.values()])
+        log = self.spark.createDataFrame([row], f"load string, published_at timestamp, {cols}")
+        log.coalesce(1).write.mode("append").parquet(self._commits())
 
 
 def files_landed(lines: DataFrame, before: _dt.datetime | None = None, since: _dt.datetime | None = None) -> DataFrame:
@@ -76,12 +89,9 @@ def files_landed(lines: DataFrame, before: _dt.datetime | None = None, since: _d
 
 def _next_ids(store: AppendStore, before: str | None = None) -> dict[str, int]:
     """1 + the largest id of each sequence over the published loads before ``before`` (1 when empty)."""
-    nxt = {}
-    for table, col in SEQUENCES.items():
-        existing = store.read(table, before)
-        top = existing.agg(F.max(col)).first()[0] if existing is not None else None
-        nxt[table] = (top or 0) + 1
-    return nxt
+    log = store.commits(before)
+    tops = log.agg(*[F.max(c).alias(c) for c in SEQUENCES.values()]).first() if log is not None else None
+    return {table: ((tops[col] if tops is not None else None) or 0) + 1 for table, col in SEQUENCES.items()}
 
 
 def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.datetime) -> dict[str, DataFrame]:
@@ -98,5 +108,7 @@ def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.dat
     )
     written = {t: store.write(df, load, t) for t, df in core.tables.items()}
     check_core(written)
-    store.publish(load)
+    counts = {t: written[t].count() for t in SEQUENCES}
+    marks = {col: nxt[t] - 1 + counts[t] for t, col in SEQUENCES.items()}
+    store.publish(load, marks)
     return {t: store.read(t) for t in APPENDED_TABLES}
