@@ -4,9 +4,9 @@ from memberstar.jobs import reports, staging, warehouse
 from memberstar.operators.keys import assign_dense_keys
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(mode)
     )
 
 
@@ -22,7 +22,26 @@ def test_flagship_plan(spark, sf001):
     # the policy scan reads only the three columns the star needs, and pushes the date filter down
     assert "ReadSchema: struct<policy_id:bigint,person_id:bigint,policy_start_dt:date>" in text
     assert "IsNotNull(policy_start_dt)" in text
-    assert "Window" not in text
+    # windows are per person, never over the whole table in one task
+    assert "SinglePartition" not in text
+
+
+def test_merged_persons_are_shuffled_once(spark, sf001):
+    """Without broadcasts (as for large tables) the merged person rows reach the policy join unshuffled.
+
+    The person side is exchanged by person_id for the core person/profile join
+    (two exchanges) and once more for the merge with the dimension; the policy
+    side is exchanged once. A merge by full outer join would add a fifth
+    exchange of the merged rows on a coalesced key.
+    """
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(reports.avg_charge_by_segment(spark, sf001), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    person_exchanges = [ln for ln in text.splitlines() if "Exchange" in ln and "hashpartitioning(person_id" in ln]
+    assert len(person_exchanges) == 4
 
 
 def test_report_plans_stay_in_the_jvm(spark, sf001):
