@@ -203,11 +203,12 @@ def width_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]]
     return _union(parts).filter(F.col("violations") > 0)
 
 
-def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def violation_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Same rows as :func:`violation_report`, counted with one aggregate per table for row rules.
 
-    NOT NULL and domain checks of a table are counted in a single scan with no
-    shuffle of rows; uniqueness and foreign keys aggregate as in the report.
+    NOT NULL and domain checks of a table, and the text widths given in
+    ``widths`` (as in :func:`width_counts`), are counted in a single scan with
+    no shuffle of rows; uniqueness and foreign keys aggregate as in the report.
     """
     parts = []
     rules = domain_rules()
@@ -217,16 +218,20 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
             counted += [(f"NN_{t}_{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[t][1]]
         if t in rules:
             counted += [(n, ~F.coalesce(p, F.lit(True))) for n, p in rules[t][1]]
+        if widths and t in widths:
+            counted += [(f"WD_{t}_{c}", F.char_length(c) > n) for c, n in widths[t].items()]
         if not counted:
             continue
         agg = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(counted)])
         pairs = ", ".join(f"'{name}', _c{i}" for i, (name, _) in enumerate(counted))
         parts.append(agg.selectExpr(f"stack({len(counted)}, {pairs}) AS (check_name, violations)"))
-    parts.append(all_orphans(tables).groupBy(F.col("constraint_name").alias("check_name")).agg(
-        F.count(F.lit(1)).alias("violations")))
-    parts.append(all_duplicate_values(tables).groupBy(
-        F.concat(F.lit("UQ_"), "table_name", F.lit("_"), "column_name").alias("check_name")
-    ).agg(F.sum("copies").cast("bigint").alias("violations")))
+    if any(child in tables and parent in tables for _, child, _, _, parent, _ in FOREIGN_KEYS):
+        parts.append(all_orphans(tables).groupBy(F.col("constraint_name").alias("check_name")).agg(
+            F.count(F.lit(1)).alias("violations")))
+    if any(t in tables for t, _ in UNIQUE_COLUMNS):
+        parts.append(all_duplicate_values(tables).groupBy(
+            F.concat(F.lit("UQ_"), "table_name", F.lit("_"), "column_name").alias("check_name")
+        ).agg(F.sum("copies").cast("bigint").alias("violations")))
     if "person" in tables:
         parts.append(repeated_where_present(tables["person"], "stg_row_id").agg(
             F.sum("copies").cast("bigint").alias("violations")

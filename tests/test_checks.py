@@ -48,6 +48,21 @@ def test_planted_violations(spark):
     assert counted == expected
 
 
+def test_width_checks_fold_into_the_table_scan(spark):
+    ts = dt.datetime(2024, 1, 1)
+    person = spark.createDataFrame([(1, 30, "m" * 11, "northeast", 1, None, ts), (2, 40, "female", "r" * 21, 0, None, ts)],
+                                   "person_id bigint, age tinyint, sex string, region string, children tinyint, stg_row_id bigint, created_at timestamp")
+    charge = spark.createDataFrame([(10, Decimal("5.00"), "USDX"), (11, Decimal("1.00"), "USD")],
+                                   "policy_id bigint, annual_charge decimal(12,2), currency_code string")
+    tables = {"person": person, "policy_charge": charge}
+    separate = {r["check_name"]: r["violations"] for r in constraints.width_counts(tables).collect()}
+    folded = {r["check_name"]: r["violations"]
+              for r in constraints.violation_counts(tables, constraints.CORE_WIDTHS).collect()
+              if r["check_name"].startswith("WD_")}
+    assert separate == {"WD_person_sex": 1, "WD_person_region": 1, "WD_policy_charge_currency_code": 1}
+    assert folded == separate
+
+
 def test_filtered_uniqueness(spark):
     ok = spark.createDataFrame([(None,), (None,), (7,)], "stg_row_id bigint")
     bad = spark.createDataFrame([(7,), (7,)], "stg_row_id bigint")
