@@ -109,6 +109,19 @@ def charge_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.charge_by_age_band(star_rows(spark, data_dir))
 
 
+def charge_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and mean charge per region and start year."""
+    return reports.charge_trend_by_region(star_rows(spark, data_dir))
+
+
+def policies_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many persons hold no policy, one policy, two policies and so on (core tables)."""
+    return reports.policies_per_person(
+        read_table(spark, data_dir, "person", ["person_id"]),
+        read_table(spark, data_dir, "insurance_policy", ["person_id"]),
+    )
+
+
 def charge_by_bmi_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charge by BMI band and smoker, from the core tables (BMI never reaches the warehouse)."""
     return reports.charge_by_bmi_band(

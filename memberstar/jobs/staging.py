@@ -7,7 +7,7 @@ write a new snapshot under the output root and return the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES
@@ -175,6 +175,27 @@ def reject_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reject_reasons_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and validation reason: rejected rows and their share of the sender's staged rows.
+
+    One scan and one aggregate by (feed, reason), passing rows included as a
+    NULL reason; the sender totals are summed over that small aggregate, so a
+    sender holding a large share of the lines adds no extra pass.
+    """
+    counted = intake_labelled(spark, data_dir).groupBy("feed", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    staged_rows = F.sum("rows").over(Window.partitionBy("feed"))
+    return (
+        counted.select("feed", "reject_reason", "rows", staged_rows.alias("staged_rows"))
+        .filter(F.col("reject_reason").isNotNull())
+        .select(
+            "feed", "reject_reason", F.col("rows").alias("rejected_rows"), F.col("staged_rows").cast("bigint"),
+            (F.col("rows") / F.col("staged_rows")).cast("double").alias("reject_share"),
+        )
+    )
+
+
 def intake_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines with their reasons, unnumbered: totals need no row ids."""
     return label_lines(landed_lines(spark, data_dir))

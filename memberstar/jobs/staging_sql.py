@@ -171,3 +171,11 @@ SELECT CAST(date_trunc('month', CAST(strptime(regexp_extract(file_name, '/([0-9]
        count(*) AS staged_rows, count(reject_reason) AS rejected_rows,
        CAST(count(reject_reason) AS DOUBLE) / count(*) AS reject_rate
 FROM labelled GROUP BY 1"""
+
+REJECT_REASONS_BY_FEED_SQL = f"""WITH {STAGED_CTE},
+per_feed AS (SELECT feed, count(*) AS staged_rows FROM labelled GROUP BY feed)
+SELECT l.feed, l.reject_reason, count(*) AS rejected_rows, f.staged_rows,
+       CAST(count(*) AS DOUBLE) / f.staged_rows AS reject_share
+FROM labelled l JOIN per_feed f ON l.feed = f.feed
+WHERE l.reject_reason IS NOT NULL
+GROUP BY l.feed, l.reject_reason, f.staged_rows"""

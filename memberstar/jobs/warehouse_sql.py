@@ -260,3 +260,13 @@ SELECT CASE WHEN age < 18 THEN '0-17' WHEN age < 25 THEN '18-24' WHEN age < 35 T
             WHEN age IS NOT NULL THEN '65+' END AS age_band,
        smoker, count(*) AS policies, {_AVG} AS avg_charge
 FROM star GROUP BY 1, 2"""
+
+REGION_TREND_SQL = "WITH " + STAR_CTE + f"""
+SELECT region, year, count(*) AS policies, {_AVG} AS avg_charge
+FROM star GROUP BY region, year"""
+
+POLICIES_PER_PERSON_SQL = """
+SELECT CAST(coalesce(h.held, 0) AS INTEGER) AS policies_held, count(*) AS persons
+FROM person p LEFT JOIN (SELECT person_id, count(*) AS held FROM insurance_policy GROUP BY person_id) h
+  ON h.person_id = p.person_id
+GROUP BY 1"""

@@ -186,6 +186,25 @@ def charge_by_age_band(star: DataFrame) -> DataFrame:
     return star.groupBy(age_band("age").alias("age_band"), "smoker").agg(_policies(), _avg())
 
 
+def charge_trend_by_region(star: DataFrame) -> DataFrame:
+    """Policies and mean charge per region and policy start year: how each region's cost moves over time."""
+    return star.groupBy("region", "year").agg(_policies(), _avg())
+
+
+def policies_per_person(person: DataFrame, policy: DataFrame) -> DataFrame:
+    """Persons by the number of policies they hold, zero included.
+
+    Policies are counted per holder with a partial aggregate, so a holder with
+    many policies costs one partial row per task; the per-holder counts then
+    meet the persons on person_id, both sides unique by then.
+    """
+    held = policy.groupBy("person_id").agg(F.count(F.lit(1)).alias("_held"))
+    rows = person.select("person_id").join(held, "person_id", "left")
+    return rows.groupBy(F.coalesce(F.col("_held"), F.lit(0)).cast("int").alias("policies_held")).agg(
+        F.count(F.lit(1)).alias("persons")
+    )
+
+
 def charge_by_bmi_band(policy: DataFrame, charge: DataFrame, health_profile: DataFrame) -> DataFrame:
     """Mean charge per BMI band and smoker, over priced policies whose holder has a profile."""
     rows = (

@@ -26,6 +26,8 @@ CASES = [
     (reports.policy_status_summary, sql.STATUS_SUMMARY_SQL),
     (reports.currency_totals, sql.CURRENCY_TOTALS_SQL),
     (reports.charge_by_age_band, sql.AGE_BANDS_SQL),
+    (reports.charge_trend_by_region, sql.REGION_TREND_SQL),
+    (reports.policies_per_person, sql.POLICIES_PER_PERSON_SQL),
     (reports.median_charge_by_segment, sql.SEGMENT_MEDIANS_SQL),
 ]
 

@@ -21,6 +21,7 @@ CASES = [
     (staging.preview_staging, staging_sql.PREVIEW_SQL),
     (staging.feed_delivery_health, staging_sql.FEED_HEALTH_SQL),
     (staging.reject_rate_by_month, staging_sql.REJECT_RATE_BY_MONTH_SQL),
+    (staging.reject_reasons_by_feed, staging_sql.REJECT_REASONS_BY_FEED_SQL),
 ]
 
 
