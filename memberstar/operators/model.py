@@ -67,10 +67,15 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def r_squared(predictions: DataFrame, label: str = LABEL, prediction: str = "predicted_charge") -> DataFrame:
-    """One row: 1 - SSE / SST over the given rows, in one pass (SST = sum y^2 - (sum y)^2 / n)."""
+    """One row: 1 - SSE / SST over the given rows, in one pass.
+
+    SST is n times the population variance, which Spark accumulates as merged
+    central moments; the shortcut sum(y^2) - sum(y)^2 / n cancels badly when
+    n is large.
+    """
     y = F.col(label)
     sse = F.sum((y - F.col(prediction)) ** 2)
-    sst = F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(y)
+    sst = F.var_pop(y) * F.count(y)
     return predictions.agg((F.lit(1.0) - sse / sst).alias("r2"))
 
 

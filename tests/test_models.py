@@ -1,5 +1,6 @@
 """Learned charge model: held-in accuracy, determinism, saved model; learned driver ranking."""
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -41,3 +42,14 @@ def test_charge_model_holds_out(spark, sf01):
     row = models.charge_model_holdout(spark, sf01).first()
     assert row["test_rows"] > 0 and row["train_rows"] > row["test_rows"]
     assert row["test_r2"] >= 0.70
+
+
+def test_r_squared_matches_a_direct_computation(spark):
+    # large, nearly equal labels: the case where sum(y^2) - sum(y)^2 / n loses its digits
+    ys = [1e9 + v for v in (0.5, 1.5, 2.0, 4.0, 7.25, 7.25, 11.0)]
+    preds = [1e9 + v for v in (1.0, 1.0, 2.5, 3.5, 6.0, 8.0, 10.0)]
+    rows = spark.createDataFrame(list(zip(ys, preds)), "label double, predicted_charge double")
+    mean = sum(ys) / len(ys)
+    sse = sum((y - p) ** 2 for y, p in zip(ys, preds))
+    sst = sum((y - mean) ** 2 for y in ys)
+    assert model.r_squared(rows).first()["r2"] == pytest.approx(1 - sse / sst, rel=1e-6)
