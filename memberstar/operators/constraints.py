@@ -203,12 +203,68 @@ def width_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]]
     return _union(parts).filter(F.col("violations") > 0)
 
 
+def key_domains(tables: dict[str, DataFrame]) -> list[list[tuple[str, str]]]:
+    """Groups of (table, column) whose uniqueness and foreign-key rules compare the same values.
+
+    Columns joined by a foreign key fall in one group; a unique column with no
+    foreign key forms a group of its own. Only tables present are included.
+    """
+    edges = [((child, ccol), (parent, pcol)) for _, child, ccol, _, parent, pcol in FOREIGN_KEYS
+             if child in tables and parent in tables]
+    nodes = [n for n in UNIQUE_COLUMNS if n[0] in tables]
+    for a, b in edges:
+        nodes += [a, b]
+    group = {n: n for n in nodes}
+
+    def root(n):
+        while group[n] != n:
+            n = group[n]
+        return n
+
+    for a, b in edges:
+        group[root(a)] = root(b)
+    domains: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for n in dict.fromkeys(nodes):
+        domains.setdefault(root(n), []).append(n)
+    return list(domains.values())
+
+
+def key_domain_counts(tables: dict[str, DataFrame], domain: Sequence[tuple[str, str]]) -> DataFrame:
+    """(check_name, violations) of the uniqueness and foreign-key rules on one group of key columns.
+
+    The non-null values of every column in the group are tagged with their
+    column and counted per value in one shuffle (partially aggregated, so a
+    value held by many rows costs one partial row per task). A unique column
+    violates on every row whose value has two or more rows in that column; a
+    child column violates on every row whose value has no row in its parent.
+    """
+    tagged = None
+    for i, (t, c) in enumerate(domain):
+        part = tables[t].select(F.col(c).alias("_v"), F.lit(i).alias("_n")).filter(F.col("_v").isNotNull())
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_value = tagged.groupBy("_v").agg(*[F.count_if(F.col("_n") == i).alias(f"_c{i}") for i in range(len(domain))])
+    index = {n: i for i, n in enumerate(domain)}
+    checks = []
+    for t, c in UNIQUE_COLUMNS:
+        if (t, c) in index:
+            i = index[(t, c)]
+            checks.append((f"UQ_{t}_{c}", F.sum(F.when(F.col(f"_c{i}") > 1, F.col(f"_c{i}")))))
+    for name, child, ccol, _, parent, pcol in FOREIGN_KEYS:
+        if (child, ccol) in index and (parent, pcol) in index:
+            i, j = index[(child, ccol)], index[(parent, pcol)]
+            checks.append((name, F.sum(F.when(F.col(f"_c{j}") == 0, F.col(f"_c{i}")))))
+    totals = per_value.agg(*[F.coalesce(e, F.lit(0)).cast("bigint").alias(f"_k{k}") for k, (_, e) in enumerate(checks)])
+    pairs = ", ".join(f"'{name}', _k{k}" for k, (name, _) in enumerate(checks))
+    return totals.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, violations)")
+
+
 def violation_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Same rows as :func:`violation_report`, counted with one aggregate per table for row rules.
 
     NOT NULL and domain checks of a table, and the text widths given in
     ``widths`` (as in :func:`width_counts`), are counted in a single scan with
-    no shuffle of rows; uniqueness and foreign keys aggregate as in the report.
+    no shuffle of rows; uniqueness and foreign-key rules that compare the same
+    key values share one shuffle per group of key columns (:func:`key_domains`).
     """
     parts = []
     rules = domain_rules()
@@ -225,13 +281,7 @@ def violation_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, i
         agg = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(counted)])
         pairs = ", ".join(f"'{name}', _c{i}" for i, (name, _) in enumerate(counted))
         parts.append(agg.selectExpr(f"stack({len(counted)}, {pairs}) AS (check_name, violations)"))
-    if any(child in tables and parent in tables for _, child, _, _, parent, _ in FOREIGN_KEYS):
-        parts.append(all_orphans(tables).groupBy(F.col("constraint_name").alias("check_name")).agg(
-            F.count(F.lit(1)).alias("violations")))
-    if any(t in tables for t, _ in UNIQUE_COLUMNS):
-        parts.append(all_duplicate_values(tables).groupBy(
-            F.concat(F.lit("UQ_"), "table_name", F.lit("_"), "column_name").alias("check_name")
-        ).agg(F.sum("copies").cast("bigint").alias("violations")))
+    parts += [key_domain_counts(tables, domain) for domain in key_domains(tables)]
     if "person" in tables:
         parts.append(repeated_where_present(tables["person"], "stg_row_id").agg(
             F.sum("copies").cast("bigint").alias("violations")

@@ -63,6 +63,30 @@ def test_width_checks_fold_into_the_table_scan(spark):
     assert folded == separate
 
 
+def test_key_rules_sharing_a_column_match_the_per_rule_report(spark):
+    ts = dt.datetime(2024, 1, 1)
+    # person 1 twice; profiles and policies of the missing person 9, one of them twice; person 2 holds many policies
+    person = spark.createDataFrame([(1, 30, "male", "northeast", 1, None, ts), (1, 31, "male", "northeast", 1, None, ts),
+                                    (2, 40, "female", "southeast", 0, None, ts)],
+                                   "person_id bigint, age tinyint, sex string, region string, children tinyint, stg_row_id bigint, created_at timestamp")
+    profile = spark.createDataFrame([(1, Decimal("20.00"), "no", ts), (9, Decimal("21.00"), "no", ts),
+                                     (9, Decimal("22.00"), "yes", ts)],
+                                    "person_id bigint, bmi decimal(5,2), smoker string, updated_at timestamp")
+    policy = spark.createDataFrame([(10 + i, 2, f"POL-{i}", dt.date(2024, 1, 1), "active", ts) for i in range(50)]
+                                   + [(100, 9, "POL-100", dt.date(2024, 1, 1), "active", ts),
+                                      (101, 9, "POL-101", dt.date(2024, 1, 1), "active", ts)],
+                                   "policy_id bigint, person_id bigint, policy_number string, policy_start_dt date, policy_status string, created_at timestamp")
+    tables = {"person": person, "health_profile": profile, "insurance_policy": policy}
+    domains = constraints.key_domains(tables)
+    assert sorted(("person", "person_id") in d and ("health_profile", "person_id") in d
+                  and ("insurance_policy", "person_id") in d for d in domains)[-1]
+    expected = {"UQ_person_person_id": 2, "UQ_health_profile_person_id": 2, "FK_health_person": 2, "FK_policy_person": 2}
+    report = {r["check_name"]: r["violations"] for r in constraints.violation_report(tables).collect()}
+    counted = {r["check_name"]: r["violations"] for r in constraints.violation_counts(tables).collect()}
+    assert report == expected
+    assert counted == expected
+
+
 def test_filtered_uniqueness(spark):
     ok = spark.createDataFrame([(None,), (None,), (7,)], "stg_row_id bigint")
     bad = spark.createDataFrame([(7,), (7,)], "stg_row_id bigint")
