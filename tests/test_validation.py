@@ -6,6 +6,7 @@ import pytest
 
 from memberstar.operators.validate import typed_columns, validate
 
+# Made-up member fields for the test, deliberately dirty variants included; none describes a real person.
 BASE = {"age": "30", "sex": "male", "bmi": "25.5", "children": "1", "smoker": "no", "region": "northeast",
         "charges": "1000.00"}
 FIELDS = ("age", "sex", "bmi", "children", "smoker", "region", "charges")
