@@ -8,7 +8,7 @@ file is skipped by position, whatever it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The delimited layout of a member line, in field order.
@@ -72,6 +72,9 @@ def path_date(file_name: str | Column = "file_name") -> Column:
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per delivery: size, header state, whether staging uses it, lateness.
 
+    The lines are read once: the per-delivery aggregate also gives each file's
+    earliest delivery, by a window over its deliveries.
+
     The header test removes one trailing CR and compares case-sensitively, so a
     byte-order mark or upper-cased header counts as missing.
     """
@@ -81,10 +84,10 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.coalesce(F.max(F.when(F.col("line_no") == 1, header)), F.lit(False)).alias("header_ok"),
     )
-    earliest = first_deliveries(lines).withColumnRenamed("landed_at", "_first_landed")
+    # one row per delivery here, so the window by file is small whatever a file's size
+    first_landed = F.min("landed_at").over(Window.partitionBy("file_name"))
     return (
-        per_delivery.join(earliest, "file_name")
-        .withColumn("staged", F.col("landed_at") == F.col("_first_landed"))
+        per_delivery.withColumn("staged", F.col("landed_at") == first_landed)
         .withColumn("file_date", path_date("file_name"))
         .withColumn("days_late", F.datediff(utc_date("landed_at"), F.col("file_date")))
         .select("file_name", "landed_at", "feed", "line_count", "header_ok", "staged", "file_date", "days_late")
