@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberstar.operators import model
-from memberstar.session import new_run_id, output_root
+from memberstar.session import checkpoint_dir, new_run_id, output_root
 from memberstar.sources.tables import read_table
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete priced policies with their holder's attributes, checkpointed once.
+
+    Fitting reads its input several times (category indexing, the first
+    boosting pass, scoring, counts); the reliable checkpoint lets each read
+    start from the joined rows rather than joining the four tables again, and
+    survives lost executors.
+    """
+    checkpoint_dir(spark)
     return model.training_rows(
         read_table(spark, data_dir, "insurance_policy", ["policy_id", "person_id"]),
         read_table(spark, data_dir, "policy_charge", ["policy_id", "annual_charge"]),
         read_table(spark, data_dir, "person", ["person_id", "age", "sex", "children", "region"]),
         read_table(spark, data_dir, "health_profile", ["person_id", "bmi", "smoker"]),
-    )
+    ).checkpoint(eager=True)
 
 
 def charge_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +36,9 @@ def charge_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_model_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 11) -> DataFrame:
-    """Accuracy of the charge model on policies it did not see: R^2 on a seeded held-out share."""
+    """Accuracy of the charge model on policies it did not see: R^2 on a seeded, hash-chosen held-out share."""
     rows = _training_rows(spark, data_dir)
-    train, test = rows.randomSplit([1.0 - test_share, test_share], seed=seed)
+    train, test = model.holdout_split(rows, test_share, seed)
     fitted = model.fit_charge_model(train)
     scored = {name: model.r_squared(fitted.transform(part)).first()["r2"] for name, part in (("train", train), ("test", test))}
     counts = {name: part.count() for name, part in (("train", train), ("test", test))}

@@ -43,12 +43,19 @@ def training_rows(policy: DataFrame, charge: DataFrame, person: DataFrame, healt
     )
 
 
+def holdout_split(rows: DataFrame, test_share: float, seed: int, key: str = "policy_id") -> tuple[DataFrame, DataFrame]:
+    """(train, test) by a seeded hash of ``key``: the same rows fall in the same part however they are partitioned."""
+    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(10_000))
+    is_test = bucket < F.lit(int(round(test_share * 10_000)))
+    return rows.filter(~is_test), rows.filter(is_test)
+
+
 def _features() -> list:
-    """Index the categories (alphabetical, odd values kept) and assemble them with the numbers."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-                for c in CATEGORIES]
+    """Index the categories (alphabetical, odd values kept; one pass for all three) and assemble them with the numbers."""
+    indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_idx" for c in CATEGORIES],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=[*NUMBERS, *[f"{c}_idx" for c in CATEGORIES]], outputCol="features")
-    return [*indexers, assembler]
+    return [indexer, assembler]
 
 
 def charge_estimator(max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> Pipeline:

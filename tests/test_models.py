@@ -28,7 +28,8 @@ def test_charge_model_is_saved(spark, sf001):
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     saved = sorted(s.getPath().toString() for s in fs.listStatus(p))
     loaded = PipelineModel.load(saved[-1])
-    assert len(loaded.stages) == 5
+    kinds = [type(stage).__name__ for stage in loaded.stages]
+    assert kinds == ["StringIndexerModel", "VectorAssembler", "GBTRegressionModel"]
 
 
 def test_cost_driver_model_ranks_smoker_first(spark, sf01):
@@ -53,3 +54,16 @@ def test_r_squared_matches_a_direct_computation(spark):
     sse = sum((y - p) ** 2 for y, p in zip(ys, preds))
     sst = sum((y - mean) ** 2 for y in ys)
     assert model.r_squared(rows).first()["r2"] == pytest.approx(1 - sse / sst, rel=1e-6)
+
+
+def test_holdout_split_is_disjoint_complete_and_stable(spark):
+    rows = spark.range(0, 5000).withColumnRenamed("id", "policy_id")
+    parts = []
+    for n in (1, 7):
+        train, test = model.holdout_split(rows.repartition(n), 0.2, 11)
+        parts.append(({r[0] for r in train.collect()}, {r[0] for r in test.collect()}))
+    (train, test), again = parts[0], parts[1]
+    assert not train & test
+    assert train | test == set(range(5000))
+    assert (train, test) == again
+    assert 800 < len(test) < 1200
