@@ -134,7 +134,7 @@ WITH first_delivery AS (
   SELECT file_name, min(landed_at) AS first_landed FROM intake_lines GROUP BY file_name
 ),
 deliveries AS (
-  SELECT file_name, landed_at, any_value(feed) AS feed, count(*) AS line_count,
+  SELECT file_name, landed_at, min(feed) AS feed, count(*) AS line_count,
          coalesce(bool_or(line_no = 1 AND line IN ('age,sex,bmi,children,smoker,region,charges',
                                                  'age,sex,bmi,children,smoker,region,charges' || chr(13))), false)
            AS header_ok

@@ -121,7 +121,7 @@ def merged_attributes(target: DataFrame, source: DataFrame, key: str = "person_i
         source.select(key, *attributes, F.lit(1).alias(side))
     )
     per_key = Window.partitionBy(key)
-    src = F.first(F.when(F.col(side) == 1, F.struct(*attributes)), ignorenulls=True).over(per_key)
+    src = F.max(F.when(F.col(side) == 1, F.struct(*attributes))).over(per_key)
     has_target = F.min(side).over(per_key) == 0
     marked = rows.select(key, *attributes, side, src.alias("_ms_src"), has_target.alias("_ms_has_target"))
     kept = marked.filter((F.col(side) == 0) | ~F.col("_ms_has_target"))

@@ -80,7 +80,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     """
     header = F.col("line").isin(HEADER_LINE, HEADER_LINE + "\r")
     per_delivery = lines.groupBy("file_name", "landed_at").agg(
-        F.first("feed", ignorenulls=True).alias("feed"),
+        F.min("feed").alias("feed"),
         F.count(F.lit(1)).alias("line_count"),
         F.coalesce(F.max(F.when(F.col("line_no") == 1, header)), F.lit(False)).alias("header_ok"),
     )
