@@ -23,6 +23,7 @@ from memberstar.streaming.batches import BatchOutputs, stream_path
 from memberstar.streaming.intake import run_until_drained
 
 _VERSION = "_version"
+_MARKS = "key_marks"
 
 
 def read_person_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,6 +48,18 @@ def latest(versions: DataFrame) -> DataFrame:
         *dimensions.PERSON_DIM_COLUMNS)
 
 
+def _top_key(initial: DataFrame, outputs: BatchOutputs, batch_id: int) -> int:
+    """The largest person key before ``batch_id``.
+
+    Every batch records the largest key after it as a one-row output, so a
+    batch reads those small marks instead of scanning the dimension and the
+    whole log; only the first batch takes the maximum of the given table.
+    """
+    if outputs.batches(_MARKS, batch_id):
+        return outputs.read(_MARKS, "top_key bigint", batch_id).agg(F.max("top_key")).first()[0] or 0
+    return initial.agg(F.max("person_key")).first()[0] or 0
+
+
 def merge_person_stream(stream: DataFrame, outputs: BatchOutputs, initial: DataFrame, health_profile: DataFrame,
                         dim_sex: DataFrame, dim_smoker: DataFrame, dim_region: DataFrame,
                         run_ts: _dt.datetime) -> DataFrame:
@@ -57,9 +70,11 @@ def merge_person_stream(stream: DataFrame, outputs: BatchOutputs, initial: DataF
         source = dimensions.merge_source(attrs, dim_sex, dim_smoker, dim_region).persist()
         versions = _versions(initial, outputs, batch_id)
         touched = latest(versions.join(source.select("person_id"), "person_id", "left_semi"))
-        top = versions.agg(F.max("person_key")).first()[0] or 0
+        top = _top_key(initial, outputs, batch_id)
         merged = dimensions.merge_type1(touched, source, run_ts, first_key=top + 1)
         outputs.write(merged.withColumn(_VERSION, F.lit(batch_id).cast("bigint")), "dim_person", batch_id)
+        written = outputs.spark.read.parquet(outputs.batch_path("dim_person", batch_id))
+        outputs.write(written.agg(F.greatest(F.max("person_key"), F.lit(top)).alias("top_key")), _MARKS, batch_id)
         source.unpersist()
 
     run_until_drained(stream, per_batch, outputs.root + "/_checkpoint")

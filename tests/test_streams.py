@@ -84,3 +84,6 @@ def test_merge_person_stream(spark, sf001):
     new = out.join(given.select("person_id"), "person_id", "left_anti")
     assert new.filter(F.col("person_key") <= top).count() == 0
     assert new.select("person_key").distinct().count() == new.count()
+    # keys continue across micro-batches without gaps
+    keys = sorted(r[0] for r in new.select("person_key").collect())
+    assert keys == list(range(top + 1, top + 1 + len(keys)))
