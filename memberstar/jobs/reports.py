@@ -122,6 +122,11 @@ def policies_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def charge_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all charges carried by the most expensive 1, 10 and 20 percent of policies."""
+    return reports.charge_concentration(star_rows(spark, data_dir))
+
+
 def charge_by_bmi_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charge by BMI band and smoker, from the core tables (BMI never reaches the warehouse)."""
     return reports.charge_by_bmi_band(

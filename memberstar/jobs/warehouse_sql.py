@@ -270,3 +270,21 @@ SELECT CAST(coalesce(h.held, 0) AS INTEGER) AS policies_held, count(*) AS person
 FROM person p LEFT JOIN (SELECT person_id, count(*) AS held FROM insurance_policy GROUP BY person_id) h
   ON h.person_id = p.person_id
 GROUP BY 1"""
+
+CHARGE_CONCENTRATION_SQL = "WITH " + STAR_CTE + f""",
+ranked AS (
+  SELECT annual_charge, row_number() OVER (ORDER BY annual_charge DESC, policy_id) AS rk, count(*) OVER () AS n
+  FROM star
+),
+cuts(top_pct) AS (VALUES (1), (10), (20)),
+totals AS (
+  SELECT c.top_pct, CAST(ceil((SELECT count(*) FROM star) * c.top_pct / 100.0) AS BIGINT) AS policies,
+         (SELECT {total2('annual_charge')} FROM star) AS total_charge
+  FROM cuts c
+)
+SELECT t.top_pct, t.policies,
+       coalesce((SELECT {total2('r.annual_charge')} FROM ranked r WHERE r.rk <= t.policies), 0) AS top_charge,
+       t.total_charge,
+       CAST((SELECT sum(r.annual_charge) FROM ranked r WHERE r.rk <= t.policies) AS DOUBLE)
+         / CAST(t.total_charge AS DOUBLE) AS charge_share
+FROM totals t"""

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberstar.functions.calendar import day_of_week
+from memberstar.functions.money import TOTAL_TYPE as CHARGE_TOTAL
 from memberstar.functions.money import exact_mean, exact_total, mean_difference
-from memberstar.operators.keys import number_rows, sorted_checkpoint
+from memberstar.operators.keys import assign_dense_keys, number_rows, sorted_checkpoint
 
 CHARGE = "annual_charge"
 SEGMENT = ("region", "sex", "smoker")
@@ -205,6 +206,41 @@ def policies_per_person(person: DataFrame, policy: DataFrame) -> DataFrame:
     )
 
 
+# Shares of the most expensive policies (percent of policies) whose part of all charges is reported.
+CONCENTRATION_SHARES = (1, 10, 20)
+
+
+def charge_concentration(star: DataFrame, shares: Sequence[int] = CONCENTRATION_SHARES) -> DataFrame:
+    """Part of the total annual charge carried by the most expensive ``s`` percent of policies, per ``s``.
+
+    Policies are ranked by charge, highest first (policy_id breaks ties), with
+    the dense-key operator: a range sort and per-partition offsets, never a
+    window over all rows. The top ``s`` percent are the first ceil(n * s / 100)
+    ranks; n comes in as a scalar subquery, so no side is cross-joined.
+    """
+    ranked = assign_dense_keys(star.select("policy_id", CHARGE), [F.desc(CHARGE), "policy_id"], "_rank")
+    n = star.agg(F.count(F.lit(1))).scalar()
+    cut = {s: F.ceil(n * F.lit(s) / F.lit(100)) for s in shares}
+    sums = ranked.agg(
+        exact_total(CHARGE).alias("_all"),
+        *[exact_total(F.when(F.col("_rank") <= cut[s], F.col(CHARGE))).alias(f"_top{s}") for s in shares],
+    )
+    rows = [
+        sums.select(
+            F.lit(s).alias("top_pct"),
+            cut[s].cast("bigint").alias("policies"),
+            F.coalesce(F.col(f"_top{s}"), F.lit(0).cast(CHARGE_TOTAL)).alias("top_charge"),
+            F.col("_all").alias("total_charge"),
+            (F.col(f"_top{s}") / F.col("_all")).cast("double").alias("charge_share"),
+        )
+        for s in shares
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def charge_by_bmi_band(policy: DataFrame, charge: DataFrame, health_profile: DataFrame) -> DataFrame:
     """Mean charge per BMI band and smoker, over priced policies whose holder has a profile."""
     rows = (

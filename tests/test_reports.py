@@ -28,6 +28,7 @@ CASES = [
     (reports.charge_by_age_band, sql.AGE_BANDS_SQL),
     (reports.charge_trend_by_region, sql.REGION_TREND_SQL),
     (reports.policies_per_person, sql.POLICIES_PER_PERSON_SQL),
+    (reports.charge_concentration, sql.CHARGE_CONCENTRATION_SQL),
     (reports.median_charge_by_segment, sql.SEGMENT_MEDIANS_SQL),
 ]
 
@@ -89,3 +90,26 @@ def test_exact_median_brute_force(spark):
         size = sum(1 for r in rows if r[0] == group)
         expected = statistics.median(values) if values else None
         assert got[group] == (size, expected), group
+
+
+def test_charge_concentration_by_brute_force(spark):
+    from decimal import Decimal
+    import math
+
+    from memberstar.operators import reports as ops
+
+    # made-up policies: ties at the cut, a negative charge, 23 policies so cuts round up
+    charges = [Decimal(v) for v in ("500.00", "500.00", "500.00", "120.50", "99.99", "-5.00")] + \
+        [Decimal("10.00") + i for i in range(17)]
+    star = spark.createDataFrame([(i, c) for i, c in enumerate(charges)], "policy_id bigint, annual_charge decimal(12,2)")
+    got = {r["top_pct"]: r for r in ops.charge_concentration(star).collect()}
+    total = sum(charges)
+    ordered = sorted(charges, reverse=True)
+    for s in (1, 10, 20):
+        k = math.ceil(len(charges) * s / 100)
+        assert got[s]["policies"] == k
+        assert got[s]["top_charge"] == sum(ordered[:k])
+        assert got[s]["total_charge"] == total
+        assert abs(got[s]["charge_share"] - float(sum(ordered[:k]) / total)) < 1e-12
+    text = ops.charge_concentration(star)._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
