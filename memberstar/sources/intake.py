@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberstar.session import checkpoint_dir
+
 # The delimited layout of a member line, in field order.
 INTAKE_FIELDS = ("age", "sex", "bmi", "children", "smoker", "region", "charges")
 # The exact header line a well-formed file starts with.
@@ -43,10 +45,27 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
 
 
-def staged_lines(lines: DataFrame) -> DataFrame:
-    """Lines that staging keeps: earliest delivery of each file, line 1 skipped."""
+# Largest earliest-delivery table (estimated bytes of file names and times) that staging broadcasts.
+FILE_TABLE_BROADCAST_BYTES = 256 * 1024 * 1024
+# Estimated bytes per file row besides the name: the timestamp and hash-table overhead.
+_FILE_ROW_OVERHEAD = 48
+
+
+def staged_lines(lines: DataFrame, broadcast_bytes: int = FILE_TABLE_BROADCAST_BYTES) -> DataFrame:
+    """Lines that staging keeps: earliest delivery of each file, line 1 skipped.
+
+    The earliest deliveries hold one row per file. They are checkpointed and
+    measured; when their estimated size is within ``broadcast_bytes`` they are
+    broadcast, so the lines are not shuffled for this filter (the staging sort
+    shuffles them once anyway). A larger file table is joined by shuffle.
+    """
+    checkpoint_dir(lines.sparkSession)
     body = lines.filter(F.col("line_no") != 1)
-    return body.join(first_deliveries(lines), ["file_name", "landed_at"], "left_semi")
+    firsts = first_deliveries(lines).checkpoint(eager=True)
+    size = firsts.agg(F.sum(F.octet_length("file_name") + F.lit(_FILE_ROW_OVERHEAD))).first()[0] or 0
+    if size <= broadcast_bytes:
+        firsts = F.broadcast(firsts)
+    return body.join(firsts, ["file_name", "landed_at"], "left_semi")
 
 
 def utc_date(ts: str | Column) -> Column:

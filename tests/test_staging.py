@@ -80,3 +80,23 @@ def test_approx_distinct_lines_within_five_percent(spark, sf01):
     for feed, (lines, distinct) in exact.items():
         assert got[feed]["lines"] == lines
         assert abs(got[feed]["distinct_lines"] - distinct) <= 0.05 * distinct
+
+
+def test_earliest_delivery_filter_broadcasts_only_within_its_bound(spark, sf001):
+    from memberstar.sources.intake import staged_lines
+
+    lines = spark.read.parquet(f"{sf001}/intake_lines.parquet")
+    small = staged_lines(lines)
+    large = staged_lines(lines, broadcast_bytes=0)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "Exchange hashpartitioning(file_name" not in plan
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # beyond the bound nothing is forced; with Spark's own size-based choice off, the filter is a shuffle join
+        fallback = staged_lines(lines, broadcast_bytes=0)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in fallback
+    assert sorted(r[0] for r in small.select("line_id").collect()) == sorted(r[0] for r in large.select("line_id").collect())
