@@ -110,23 +110,14 @@ def merged_attributes(target: DataFrame, source: DataFrame, key: str = "person_i
     """Type-1 merge without surrogate keys: per key, the source's attributes if present, else the target's.
 
     Reports need only the attribute values, so they skip numbering inserts.
-    The rows of both sides are shuffled once by ``key`` and matched in a
-    window over each key, which returns what a full outer join would (every
-    target row, source-only rows added) while leaving the result partitioned
-    by ``key``: a later join on ``key`` reuses that partitioning instead of
-    shuffling the merged rows again, as a join on a coalesced key would.
+    The merged rows are exchanged again on the coalesced key before they meet
+    the policies; that keeps both sides of the star join plain shuffle stages,
+    which adaptive execution needs to split a holder with a large share of
+    the policies across tasks.
     """
-    side = "_ms_side"
-    rows = target.select(key, *attributes, F.lit(0).alias(side)).unionByName(
-        source.select(key, *attributes, F.lit(1).alias(side))
-    )
-    per_key = Window.partitionBy(key)
-    src = F.max(F.when(F.col(side) == 1, F.struct(*attributes))).over(per_key)
-    has_target = F.min(side).over(per_key) == 0
-    marked = rows.select(key, *attributes, side, src.alias("_ms_src"), has_target.alias("_ms_has_target"))
-    kept = marked.filter((F.col(side) == 0) | ~F.col("_ms_has_target"))
-    in_source = F.col("_ms_src").isNotNull()
-    return kept.select(key, *[F.when(in_source, F.col(f"_ms_src.{a}")).otherwise(F.col(a)).alias(a) for a in attributes])
+    j = _matched(target, source, key, attributes)
+    in_source = F.col("_in_source").isNotNull()
+    return j.select(key, *[F.when(in_source, F.col(f"_src_{a}")).otherwise(F.col(a)).alias(a) for a in attributes])
 
 
 def merged_values(target: DataFrame, attributes: DataFrame, dim_sex: DataFrame, dim_smoker: DataFrame,

@@ -26,22 +26,38 @@ def test_flagship_plan(spark, sf001):
     assert "SinglePartition" not in text
 
 
-def test_merged_persons_are_shuffled_once(spark, sf001):
-    """Without broadcasts (as for large tables) the merged person rows reach the policy join unshuffled.
-
-    The person side is exchanged by person_id for the core person/profile join
-    (two exchanges) and once more for the merge with the dimension; the policy
-    side is exchanged once. A merge by full outer join would add a fifth
-    exchange of the merged rows on a coalesced key.
-    """
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_hot_policy_holder_is_split_across_tasks(spark, sf01):
+    """A holder with every policy: adaptive execution splits that person_id's join partition."""
+    from pyspark.sql import functions as F
+
+    from memberstar.plans import warehouse as wh
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        text = plan_text(reports.avg_charge_by_segment(spark, sf001), "simple")
+        t = wh.read_inputs(spark, sf01)
+        # made-up hot key: person 1 holds every policy
+        t["insurance_policy"] = t["insurance_policy"].withColumn("person_id", F.lit(1).cast("bigint"))
+        report = wh.star(t).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+        total = sum(r["n"] for r in report.collect())
+        plan = report._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    person_exchanges = [ln for ln in text.splitlines() if "Exchange" in ln and "hashpartitioning(person_id" in ln]
-    assert len(person_exchanges) == 4
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert total > 0
 
 
 def test_report_plans_stay_in_the_jvm(spark, sf001):
