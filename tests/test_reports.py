@@ -113,3 +113,17 @@ def test_charge_concentration_by_brute_force(spark):
         assert abs(got[s]["charge_share"] - float(sum(ordered[:k]) / total)) < 1e-12
     text = ops.charge_concentration(star)._jdf.queryExecution().toString()
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_policies_per_person_counts_persons_without_policies(spark):
+    from memberstar.operators import reports as ops
+
+    # made-up ids: persons 2 and 3 hold nothing, policy 13 points at a person that does not exist
+    person = spark.createDataFrame([(1,), (2,), (3,), (4,)], "person_id bigint")
+    policy = spark.createDataFrame([(1,), (1,), (4,), (1,), (9,)], "person_id bigint")
+    got = {r["policies_held"]: r["persons"] for r in ops.policies_per_person(person, policy).collect()}
+    held = {p: sum(1 for (q,) in [(1,), (1,), (4,), (1,), (9,)] if q == p) for p in (1, 2, 3, 4)}
+    expected = {}
+    for n in held.values():
+        expected[n] = expected.get(n, 0) + 1
+    assert got == expected == {3: 1, 0: 2, 1: 1}
