@@ -2,8 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
-
 from memberstar.jobs import runs, runs_sql
 from memberstar.jobs.staging import landed_lines
 from memberstar.plans import file_to_warehouse as f2w
