@@ -100,3 +100,18 @@ def test_earliest_delivery_filter_broadcasts_only_within_its_bound(spark, sf001)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in fallback
     assert sorted(r[0] for r in small.select("line_id").collect()) == sorted(r[0] for r in large.select("line_id").collect())
+
+
+def test_reject_reasons_add_up_to_each_feeds_reject_rate(spark, sf001):
+    rates = {r["feed"]: r for r in staging.reject_rate_by_feed(spark, sf001).collect()}
+    reasons = staging.reject_reasons_by_feed(spark, sf001).collect()
+    summed = {}
+    for r in reasons:
+        assert r["staged_rows"] == rates[r["feed"]]["staged_rows"]
+        summed[r["feed"]] = summed.get(r["feed"], 0) + r["rejected_rows"]
+    assert summed == {f: r["rejected_rows"] for f, r in rates.items() if r["rejected_rows"] > 0}
+    shares = {}
+    for r in reasons:
+        shares[r["feed"]] = shares.get(r["feed"], 0.0) + r["reject_share"]
+    for f, share in shares.items():
+        assert abs(share - rates[f]["reject_rate"]) < 1e-12
