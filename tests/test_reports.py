@@ -1,5 +1,7 @@
 """Report jobs over the star rows against their reference SQL."""
 
+from decimal import Decimal
+
 import pytest
 
 from memberstar.jobs import reports, warehouse_sql as sql
@@ -93,7 +95,6 @@ def test_exact_median_brute_force(spark):
 
 
 def test_charge_concentration_by_brute_force(spark):
-    from decimal import Decimal
     import math
 
     from memberstar.operators import reports as ops
@@ -127,3 +128,12 @@ def test_policies_per_person_counts_persons_without_policies(spark):
     for n in held.values():
         expected[n] = expected.get(n, 0) + 1
     assert got == expected == {3: 1, 0: 2, 1: 1}
+
+
+def test_region_trend_adds_up_to_the_headline(spark, sf001):
+    head = reports.average_charge(spark, sf001).first()
+    trend = reports.charge_trend_by_region(spark, sf001).collect()
+    assert sum(r["policies"] for r in trend) == head["policies"]
+    # each group mean is rounded to six places, so the rebuilt total is within half a micro-dollar per policy
+    rebuilt = sum(r["avg_charge"] * r["policies"] for r in trend)
+    assert abs(rebuilt - head["total_charge"]) <= head["policies"] * Decimal("0.0000005")
