@@ -48,8 +48,8 @@ class BatchOutputs:
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(name, batch_id))
 
-    def batches(self, name: str, before: int | None = None) -> list[str]:
-        """Finished batch folders of ``name`` (ids below ``before`` when given), in batch order."""
+    def batches(self, name: str, before: int | None = None, after: int | None = None) -> list[str]:
+        """Finished batch folders of ``name`` (ids below ``before`` and above ``after`` when given), in batch order."""
         base = self._dir(name)
         if not path_exists(self.spark, base):
             return []
@@ -62,14 +62,20 @@ class BatchOutputs:
             bid = int(leaf.split("=", 1)[1])
             if before is not None and bid >= before:
                 continue
+            if after is not None and bid <= after:
+                continue
             full = f"{base}/{leaf}"
             if path_exists(self.spark, full + "/_SUCCESS"):
                 found.append((bid, full))
         return [f for _, f in sorted(found)]
 
-    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+    @staticmethod
+    def batch_id_of(path: str) -> int:
+        return int(path.rstrip("/").rsplit("=", 1)[1])
+
+    def read(self, name: str, schema: str, before: int | None = None, after: int | None = None) -> DataFrame:
         """Union of the finished batches of ``name``; empty with ``schema`` when there are none."""
-        paths = self.batches(name, before)
+        paths = self.batches(name, before, after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

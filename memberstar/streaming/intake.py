@@ -21,6 +21,9 @@ from memberstar.sources.tables import TABLE_SCHEMAS
 from memberstar.streaming.batches import BatchOutputs, stream_path
 
 SEEN_SCHEMA = "file_name string, first_landed timestamp"
+# Output holding the whole set of seen files, written every SEEN_COMPACT_EVERY batches.
+SEEN_ALL = "seen_all"
+SEEN_COMPACT_EVERY = 100
 
 
 def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,9 +45,25 @@ def run_until_drained(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def first_delivery_lines(batch: DataFrame, outputs: BatchOutputs, batch_id: int) -> DataFrame:
-    """Lines of ``batch`` that belong to their file's earliest delivery; records newly seen files."""
-    seen = outputs.read("seen", SEEN_SCHEMA, before=batch_id)
+def seen_before(outputs: BatchOutputs, batch_id: int) -> DataFrame:
+    """Files first seen in batches before ``batch_id``: the newest compacted set plus the batches after it."""
+    compacted = outputs.batches(SEEN_ALL, before=batch_id)
+    if not compacted:
+        return outputs.read("seen", SEEN_SCHEMA, before=batch_id)
+    base = outputs.spark.read.schema(SEEN_SCHEMA).parquet(compacted[-1])
+    later = outputs.read("seen", SEEN_SCHEMA, before=batch_id, after=BatchOutputs.batch_id_of(compacted[-1]))
+    return base.unionByName(later)
+
+
+def first_delivery_lines(batch: DataFrame, outputs: BatchOutputs, batch_id: int,
+                         compact_every: int = SEEN_COMPACT_EVERY) -> DataFrame:
+    """Lines of ``batch`` that belong to their file's earliest delivery; records newly seen files.
+
+    Every ``compact_every``-th batch also writes the whole set of seen files,
+    so later batches read that one set and the few batches after it rather
+    than every earlier batch's folder.
+    """
+    seen = seen_before(outputs, batch_id)
     here = batch.groupBy("file_name").agg(F.min("landed_at").alias("_batch_first"))
     firsts = here.join(seen, "file_name", "left").select(
         "file_name",
@@ -52,6 +71,9 @@ def first_delivery_lines(batch: DataFrame, outputs: BatchOutputs, batch_id: int)
         F.col("first_landed").isNull().alias("_new"),
     )
     outputs.write(firsts.filter("_new").select("file_name", "first_landed"), "seen", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        mine = outputs.spark.read.schema(SEEN_SCHEMA).parquet(outputs.batch_path("seen", batch_id))
+        outputs.write(seen.unionByName(mine), SEEN_ALL, batch_id)
     return batch.join(firsts.select("file_name", "first_landed"), "file_name").filter(
         F.col("landed_at") == F.col("first_landed")
     ).drop("first_landed")

@@ -87,3 +87,31 @@ def test_merge_person_stream(spark, sf001):
     # keys continue across micro-batches without gaps
     keys = sorted(r[0] for r in new.select("person_key").collect())
     assert keys == list(range(top + 1, top + 1 + len(keys)))
+
+
+def test_seen_files_compaction_keeps_the_same_lines(spark):
+    import datetime as dt
+
+    t = [dt.datetime(2024, 1, d) for d in range(1, 8)]
+    # made-up deliveries per micro-batch: (file_name, landed_at, line_no)
+    batches = [
+        [("a", t[0], 1), ("a", t[0], 2)],
+        [("b", t[1], 1), ("a", t[2], 1)],   # a delivered again later: dropped
+        [("a", t[0], 3), ("c", t[3], 1)],   # a late line of a's first delivery: kept
+        [("b", t[4], 1), ("c", t[3], 2)],   # b delivered again: dropped
+        [("d", t[5], 1), ("a", t[0], 4), ("c", t[6], 1)],
+    ]
+    expected = [
+        {("a", 1), ("a", 2)},
+        {("b", 1)},
+        {("a", 3), ("c", 1)},
+        {("c", 2)},
+        {("d", 1), ("a", 4)},
+    ]
+    for every in (2, 1000):
+        outputs = _outputs(spark)
+        for bid, rows in enumerate(batches):
+            batch = spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no int")
+            kept = intake.first_delivery_lines(batch, outputs, bid, compact_every=every)
+            assert {(r["file_name"], r["line_no"]) for r in kept.collect()} == expected[bid], (every, bid)
+        assert bool(outputs.batches(intake.SEEN_ALL)) == (every == 2)
