@@ -217,7 +217,8 @@ def read_records(shards: DataFrame) -> DataFrame:
                     raise ValueError(f"the index of {row['path']} lacks keys of its own shard")
                 yield _record_rows(row, shard, keys, shard.has_key[part], records)
 
-    return shards.repartition("shard").mapInArrow(read, RECORD_SCHEMA)
+    # a list of shards is tiny, so its number of partitions must be given: one task a shard
+    return shards.repartition(max(1, shards.count())).mapInArrow(read, RECORD_SCHEMA)
 
 
 def look_up(shards: DataFrame, keys: DataFrame) -> DataFrame:
