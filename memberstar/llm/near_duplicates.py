@@ -120,9 +120,9 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(read, FINGERPRINT_SCHEMA)
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents named in ``ids``, which is broadcast when it is small."""
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents named in ``ids`` (with ``left_anti`` the others); the ids are broadcast when they are few."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
 def confirm_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -256,6 +256,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     return prints.join(roots, "content", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
+def remove_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``docs`` with only the document of smallest doc_id of each group; all its columns are kept."""
+    groups = near_duplicate_groups(docs, words, percent)
+    others = write_scratch(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    return _only(docs, others, "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies by shingles of four words, and whether it is the one to keep."""
     groups = near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")), words=4)
