@@ -119,14 +119,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     A document of which nothing but white space is left goes; one that had no text stays.
     """
     spans = write_scratch(
-        passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans")).withColumnRenamed("doc_id", "_span_id"),
+        passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_spans")).withColumnRenamed("doc_id", "_span_id"),
         "repeated-spans",
     )
     if spans.count() <= BROADCAST_DOCUMENTS:
         spans = F.broadcast(spans)
     text = F.col("text")
     kept = F.aggregate(
-        "spans",
+        "_spans",
         F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda s, x: F.struct(
             F.concat(s["text"], F.substring(text, s["at"] + 1, x["start"] - s["at"])).alias("text"),
@@ -134,8 +134,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         ),
         lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))),
     )
-    joined = docs.join(spans, docs.doc_id == spans._span_id, "left").withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(kept))
-    return joined.filter(F.col("spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    joined = docs.join(spans, docs.doc_id == spans._span_id, "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(kept))
+    return joined.filter(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 # The published word pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces kept in memory by one Python worker, about 200 bytes each.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
+# Texts encoded before their ids are handed back, which bounds a worker's memory.
+ROWS_AT_ONCE = 500
 
 
 def default_tokenizer_file() -> str:
@@ -116,7 +118,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = TextEncoder(definition), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = [encoder.encode(t) + end for t in batch.column(1).to_pylist()]
             counts = [len(x) // 4 for x in ids]
             starts = []

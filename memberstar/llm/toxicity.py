@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from memberstar.llm.language import held_out
 from memberstar.sources.scratch import write_scratch
@@ -195,21 +194,6 @@ def _fit(rows: list[tuple[list[int], int, int]], rounds: int = 30) -> tuple[floa
     return float(w[0]), [max(0.0, float(v)) for v in w[1:]]
 
 
-def _with_counts(docs: DataFrame, insults: list[str], hints: list[str], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs``, and the pattern counts of its text as ``_offences``."""
-    rows = docs.select(*keep, *[c for c in ["text"] if c not in keep])
-    at = rows.columns.index("text")
-    schema = T.StructType([*rows.schema.fields[: len(keep)], T.StructField("_offences", T.ArrayType(T.IntegerType()))])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = ClauseReader(insults, hints)
-        for batch in batches:
-            counts = pa.array([reader.count(t) for t in batch.column(at).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], counts], names=[*keep, "_offences"])
-
-    return rows.mapInArrow(read, schema)
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Learn stems and pattern weights from about ``sample_texts`` labelled texts, chosen by a hash of doc_id.
 
@@ -223,31 +207,47 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     sure, hints = learned_stems(sample.dropna())
     insults = sorted({*INSULTS, *sure})
     hints = sorted({*hints} - {*insults})
-    groups = _with_counts(sample, insults, hints, ["toxic"]).groupBy("_offences").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).collect()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = ClauseReader(insults, hints)
+        for batch in batches:
+            counts = pa.array([reader.count(t) for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts], names=["toxic", "counts"])
+
+    counted = sample.select("toxic", "text").mapInArrow(count, "toxic int, counts array<int>")
+    groups = counted.groupBy("counts").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).collect()
     if not sum(r.t for r in groups):
         return ToxicityModel(insults, hints, -4.0, [2.5, 4.0, 0.5, 0.0, 4.0])
-    intercept, weights = _fit(sorted((r[0], r.t, r.n) for r in groups))
+    intercept, weights = _fit(sorted((r.counts, r.t, r.n) for r in groups))
     return ToxicityModel(insults, hints, intercept, weights)
 
 
-def _scored(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    terms = [F.get("_offences", F.lit(i)) * F.lit(w) for i, w in enumerate(model.weights)]
-    counted = _with_counts(docs, model.insults, model.hints, keep)
-    return counted.withColumn("_score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document doc_id and its ``score`` from 0 to 1.
 
     Whole texts are read. Null and empty texts get the score of a text without
     offences. Repeated rows are scored alike; an empty table gives no rows.
     """
-    return _scored(docs, model, ["doc_id"]).select("doc_id", F.col("_score").alias("score"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = ClauseReader(model.insults, model.hints)
+        for batch in batches:
+            scores = [model.score(reader.count(t)) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, score double")
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    return _scored(docs, model, docs.columns).filter(F.col("_score") < threshold).select(*docs.columns)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = ClauseReader(model.insults, model.hints)
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(reader.count(t)) < threshold for t in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
