@@ -58,15 +58,23 @@ def _features() -> list:
     return [indexer, assembler]
 
 
-def charge_estimator(max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> Pipeline:
-    """Gradient-boosted trees on the six attributes; trees capture the smoker-by-BMI jump in charges."""
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="predicted_charge",
-                       maxIter=max_iter, maxDepth=max_depth, seed=seed, maxBins=64)
-    return Pipeline(stages=[*_features(), gbt])
+# Split candidates of a numeric attribute; a category needs one for each of its values.
+NUMERIC_BINS = 64
+
 
+def fit_with_features(regressor: GBTRegressor | RandomForestRegressor, rows: DataFrame) -> PipelineModel:
+    """Fit the feature steps, then ``regressor`` with a bin for every category value seen (and one for unseen ones)."""
+    features = Pipeline(stages=_features()).fit(rows)
+    values = max(len(labels) for labels in features.stages[0].labelsArray)
+    fitted = regressor.setMaxBins(max(NUMERIC_BINS, values + 1)).fit(features.transform(rows))
+    return PipelineModel(stages=[*features.stages, fitted])
 
-def fit_charge_model(rows: DataFrame, **params) -> PipelineModel:
-    return charge_estimator(**params).fit(rows)
+
+def fit_charge_model(rows: DataFrame, max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+    """Gradient-boosted trees on the six attributes; trees capture the smoker-by-BMI jump in charges."""
+    return fit_with_features(
+        GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="predicted_charge",
+                     maxIter=max_iter, maxDepth=max_depth, seed=seed), rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -89,10 +97,8 @@ def r_squared(predictions: DataFrame, label: str = LABEL, prediction: str = "pre
 def attribute_importance(rows: DataFrame, num_trees: int = 60, max_depth: int = 6, seed: int = 7,
                          attributes: Sequence[str] = ATTRIBUTES) -> list[tuple[str, float]]:
     """Impurity-based importance of each attribute in a random forest of the charge, summed per attribute."""
-    stages = _features()
-    forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=num_trees,
-                                   maxDepth=max_depth, seed=seed, maxBins=64)
-    model = Pipeline(stages=[*stages, forest]).fit(rows)
+    forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth, seed=seed)
+    model = fit_with_features(forest, rows)
     importances = model.stages[-1].featureImportances.toArray()
     inputs = [*NUMBERS, *CATEGORIES]
     by_input = dict(zip(inputs, importances))

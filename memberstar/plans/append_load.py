@@ -98,8 +98,12 @@ def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.dat
     """Stage and load ``lines`` after the rows already in ``store``; publish the load.
 
     New ids start after the largest published ones, so keys stay unique
-    across loads by construction; the checks run on the new load's rows.
+    across loads by construction; the checks run on the new load's rows. A load
+    that is published already is left as it is, so a replay changes no file that
+    readers may have open.
     """
+    if load in store.loads():
+        return {t: store.read(t) for t in APPENDED_TABLES}
     nxt = _next_ids(store, before=load)
     core = build_core_tables(
         lines, run_ts,

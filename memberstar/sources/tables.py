@@ -121,11 +121,11 @@ class SnapshotStore:
         return self.spark.read.parquet(self.commits_path)
 
     def current(self) -> str | None:
-        """The newest published snapshot, or None."""
+        """The snapshot published last, or None; a run that was resumed late counts from its publication."""
         if not path_exists(self.spark, self.commits_path):
             return None
-        row = self.commits().agg(F.max("snapshot").alias("s")).first()
-        return row["s"] if row else None
+        row = self.commits().agg(F.max(F.struct("published_at", "snapshot")).alias("last")).first()
+        return row["last"]["snapshot"] if row and row["last"] else None
 
     def is_published(self, snapshot: str) -> bool:
         if not path_exists(self.spark, self.commits_path):

@@ -5,7 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from memberstar.jobs.staging import landed_lines
 from memberstar.plans import warehouse as wh
+from memberstar.plans.append_load import AppendStore, append_load
 from memberstar.plans.core_load import LoadCheckError
 from memberstar.session import new_run_id, run_timestamp
 from memberstar.sources.tables import SnapshotStore
@@ -56,3 +58,21 @@ def test_load_without_policy_dates_writes_nothing(spark, sf001):
         wh.load_warehouse(undated, store, snap, run_timestamp())
     assert store.current() is None
     assert not any(store.is_complete(snap, n) for n in DIMS)
+
+
+def test_a_resumed_run_that_is_published_last_is_read(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    older, newer = new_run_id(), new_run_id()
+    for run in (newer, older):  # the older run was stopped, overtaken and then resumed
+        store.write(spark.createDataFrame([(run,)], "run string"), run, "t")
+        store.publish(run, ["t"])
+    assert store.read("t").first()["run"] == older
+
+
+def test_replaying_a_published_load_changes_no_file(spark, sf001, tmp_path):
+    store, lines = AppendStore(spark, str(tmp_path)), landed_lines(spark, sf001)
+    lines = lines.filter("file_name = '" + lines.agg(F.min("file_name")).first()[0] + "'")
+    append_load(lines, store, "load-1", run_timestamp())
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    append_load(lines, store, "load-1", run_timestamp())
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")} == before

@@ -67,3 +67,15 @@ def test_holdout_split_is_disjoint_complete_and_stable(spark):
     assert train | test == set(range(5000))
     assert (train, test) == again
     assert 800 < len(test) < 1200
+
+
+@pytest.mark.parametrize("regions", [70, 1000])
+def test_any_number_of_categories_can_be_learned(spark, regions):
+    # made-up members whose charge depends on smoking alone
+    rows = spark.range(4 * regions).selectExpr(
+        "id AS policy_id", "cast(20 + id % 40 AS double) AS age", "25D AS bmi", "0D AS children", "'male' AS sex",
+        "if(id % 3 = 0, 'yes', 'no') AS smoker", f"concat('region ', id % {regions}) AS region",
+        "if(id % 3 = 0, 30000D, 8000D) AS annual_charge",
+    )
+    scored = rows.join(model.predict(model.fit_charge_model(rows, max_iter=3), rows), "policy_id")
+    assert model.r_squared(scored).first()["r2"] >= 0.70
