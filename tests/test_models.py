@@ -75,7 +75,7 @@ def test_any_number_of_categories_can_be_learned(spark, regions):
     rows = spark.range(4 * regions).selectExpr(
         "id AS policy_id", "cast(20 + id % 40 AS double) AS age", "25D AS bmi", "0D AS children", "'male' AS sex",
         "if(id % 3 = 0, 'yes', 'no') AS smoker", f"concat('region ', id % {regions}) AS region",
-        "if(id % 3 = 0, 30000D, 8000D) AS annual_charge",
+        "if(id % 3 = 0, 30000D, 8000D) AS label",
     )
     scored = rows.join(model.predict(model.fit_charge_model(rows, max_iter=3), rows), "policy_id")
     assert model.r_squared(scored).first()["r2"] >= 0.70
