@@ -61,7 +61,9 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/memberstar-tables"
+    # The folder as configured: Spark's own checkpoint folder below it is a new one for every application.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/memberstar-tables"
 
 
 def new_run_id() -> str:

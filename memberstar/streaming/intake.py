@@ -1,17 +1,19 @@
 """Continuous intake: landing volume, data-quality counts and validation into the core tables.
 
-Landed lines arrive as a Structured Streaming file source. A file counts only
-from its earliest delivery: the first landed_at seen for each file name is
-kept as per-batch state, and a later delivery of a known file adds nothing,
-however late it arrives. Lines of the first delivery that arrive in a later
-micro-batch still count, so results do not depend on where batches are cut.
+Landed lines arrive as a Structured Streaming file source, and a file counts
+only from its earliest delivery. The hourly counts keep one row per delivery
+and choose each file's earliest one when they are read, so neither the order of
+arrival nor the cut of the batches matters. The load into the core tables has
+to decide at once: it keeps the first landed_at seen for each file name as
+state, and a later delivery of a known file adds nothing, however late it
+arrives; lines of the first delivery in a later micro-batch still count.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberstar.plans.append_load import AppendStore, append_load
@@ -24,9 +26,11 @@ SEEN_SCHEMA = "file_name string, first_landed timestamp"
 # Output holding the whole set of seen files, written every SEEN_COMPACT_EVERY batches.
 SEEN_ALL = "seen_all"
 SEEN_COMPACT_EVERY = 100
+# Landing files a micro-batch takes at most, so that a backlog is worked off in bounded steps.
+MAX_FILES_PER_BATCH = 1000
 
 
-def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Landed lines under ``path`` (a folder of landing files, or one file) as a stream."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["intake_lines"])
     if max_files_per_trigger is not None:
@@ -97,19 +101,21 @@ def reject_counts_by_hour(stream: DataFrame, outputs: BatchOutputs) -> DataFrame
     """Staged and rejected rows per feed and landing hour, from each file's earliest delivery."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        staged = first_delivery_lines(batch, outputs, batch_id).filter(F.col("line_no") != 1)
-        labelled = type_and_label(staged.select("feed", "landed_at", *field_columns("line")))
-        partial = labelled.groupBy("feed", utc_hour("landed_at").alias("landing_hour")).agg(
-            F.count(F.lit(1)).alias("staged_rows"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"),
+        labelled = type_and_label(batch.select("feed", "file_name", "landed_at", "line_no", *field_columns("line")))
+        member = F.col("line_no") != 1
+        partial = labelled.groupBy("feed", "file_name", "landed_at").agg(
+            F.count_if(member).alias("staged_rows"),
+            F.count_if(member & F.col("reject_reason").isNotNull()).alias("rejected_rows"),
         )
-        outputs.write(partial, "counts", batch_id)
-        batch.unpersist()
+        outputs.write(partial, "delivery_counts", batch_id)
 
     run_until_drained(stream, per_batch, outputs.root + "/_checkpoint")
-    schema = "feed string, landing_hour timestamp, staged_rows bigint, rejected_rows bigint"
-    return outputs.read("counts", schema).groupBy("feed", "landing_hour").agg(
+    schema = "feed string, file_name string, landed_at timestamp, staged_rows bigint, rejected_rows bigint"
+    # A file has one row per delivery and batch, so the window is small.
+    earliest = F.min("landed_at").over(Window.partitionBy("file_name"))
+    deliveries = outputs.read("delivery_counts", schema).withColumn("_earliest", earliest)
+    staged = deliveries.filter((F.col("landed_at") == F.col("_earliest")) & (F.col("staged_rows") > 0))
+    return staged.groupBy("feed", utc_hour("landed_at").alias("landing_hour")).agg(
         F.sum("staged_rows").cast("bigint").alias("staged_rows"),
         F.sum("rejected_rows").cast("bigint").alias("rejected_rows"),
     )

@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.operators import dimensions
+from memberstar.plans.warehouse import require_unique_source
 from memberstar.sources.tables import TABLE_SCHEMAS
 from memberstar.streaming.batches import BatchOutputs, stream_path
-from memberstar.streaming.intake import run_until_drained
+from memberstar.streaming.intake import MAX_FILES_PER_BATCH, run_until_drained
 
 _VERSION = "_version"
 _MARKS = "key_marks"
 
 
-def read_person_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_person_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS["person"])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -63,11 +64,15 @@ def _top_key(initial: DataFrame, outputs: BatchOutputs, batch_id: int) -> int:
 def merge_person_stream(stream: DataFrame, outputs: BatchOutputs, initial: DataFrame, health_profile: DataFrame,
                         dim_sex: DataFrame, dim_smoker: DataFrame, dim_region: DataFrame,
                         run_ts: _dt.datetime) -> DataFrame:
-    """Upsert arriving persons into ``initial``; returns the dimension after the last batch."""
+    """Upsert arriving persons into ``initial``; returns the dimension after the last batch.
+
+    A batch that holds a person more than once stops the stream before it writes anything.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         attrs = dimensions.person_attributes(batch, health_profile)
         source = dimensions.merge_source(attrs, dim_sex, dim_smoker, dim_region).persist()
+        require_unique_source(source)
         versions = _versions(initial, outputs, batch_id)
         touched = latest(versions.join(source.select("person_id"), "person_id", "left_semi"))
         top = _top_key(initial, outputs, batch_id)

@@ -1,8 +1,10 @@
 """Streaming jobs converge to the batch result, however the stream is cut into batches."""
 
+import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from memberstar.jobs import streams, streams_sql
@@ -90,8 +92,6 @@ def test_merge_person_stream(spark, sf001):
 
 
 def test_seen_files_compaction_keeps_the_same_lines(spark):
-    import datetime as dt
-
     t = [dt.datetime(2024, 1, d) for d in range(1, 8)]
     # made-up deliveries per micro-batch: (file_name, landed_at, line_no)
     batches = [
@@ -115,3 +115,47 @@ def test_seen_files_compaction_keeps_the_same_lines(spark):
             kept = intake.first_delivery_lines(batch, outputs, bid, compact_every=every)
             assert {(r["file_name"], r["line_no"]) for r in kept.collect()} == expected[bid], (every, bid)
         assert bool(outputs.batches(intake.SEEN_ALL)) == (every == 2)
+
+
+def _land(spark, folder, rows):
+    """Append one landing file; the members and file names in these tests are made up."""
+    schema = "line_id bigint, feed string, file_name string, line_no int, line string, landed_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _delivery(file_name, landed_at, first_id):
+    lines = ["age,sex,bmi,children,smoker,region,charges", "30,male,25.5,1,no,northwest,1200.50", "x,male,25.5,1,no,northwest,9.50"]
+    return [(first_id + i, "PX1", file_name, i + 1, line, landed_at) for i, line in enumerate(lines)]
+
+
+def test_called_again_a_job_goes_on_and_takes_the_earliest_delivery(spark):
+    data_dir = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    source = data_dir + "/intake_lines.parquet"
+    again, original = dt.datetime(2024, 1, 3, 9, 30), dt.datetime(2024, 1, 1, 5, 10)
+    _land(spark, source, _delivery("a.csv", again, 1))
+    hours = [tuple(r) for r in streams.stream_reject_counts_by_hour(spark, data_dir).collect()]
+    assert hours == [("PX1", dt.datetime(2024, 1, 3, 9), 2, 1)]
+    assert streams.stream_intake_to_core(spark, data_dir).count() == 2
+    _land(spark, source, _delivery("a.csv", original, 4))
+    hours = [tuple(r) for r in streams.stream_reject_counts_by_hour(spark, data_dir).collect()]
+    assert hours == [("PX1", dt.datetime(2024, 1, 1, 5), 2, 1)]
+    outputs = streams.stream_outputs(spark, "reject_counts", source)
+    second = spark.read.parquet(outputs.batches("delivery_counts")[1])
+    assert [r["landed_at"] for r in second.collect()] == [original]
+    _land(spark, source, _delivery("b.csv", again, 7))
+    assert streams.stream_intake_to_core(spark, data_dir).count() == 4
+
+
+def test_person_stream_refuses_a_repeated_person(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="persons-", dir="/tmp") + "/p"
+    one = spark.read.parquet(f"{sf001}/person.parquet").join(
+        spark.read.parquet(f"{sf001}/health_profile.parquet").select("person_id"), "person_id", "left_semi"
+    ).filter("sex = 'male' and region = 'southeast'").orderBy("person_id").limit(1)
+    one.unionByName(one).write.parquet(folder)
+    t = wh.read_inputs(spark, sf001)
+    d = wh.extend_dimensions(t)
+    outputs = _outputs(spark)
+    with pytest.raises(StreamingQueryException, match="more than once"):
+        persons.merge_person_stream(persons.read_person_stream(spark, folder), outputs, t["dim_person"],
+                                    t["health_profile"], d.dim_sex, d.dim_smoker, d.dim_region, run_timestamp())
+    assert outputs.batches("dim_person") == []
