@@ -33,15 +33,20 @@ def exact_mean(c: str | Column) -> Column:
     NULL values are skipped; the mean over no values is NULL.
     """
     x = _col(c)
-    cents = (F.sum(x) * F.lit(100)).cast(_WIDE)
-    n = F.count(x).cast(_WIDE)
+    return mean_of(F.sum(x), F.count(x))
+
+
+def mean_of(total: Column, count: Column, mean_type: DecimalType = MEAN_TYPE) -> Column:
+    """The same mean from a two-decimal total and the number of values in it."""
+    cents = (total * F.lit(100)).cast(_WIDE)
+    n = count.cast(_WIDE)
     # |mean| in millionths, rounded half up: floor((2 * |cents| * 10^4 + n) / (2 * n)).
     a = (F.abs(cents) * F.lit(20000) + n).cast(_WIDE)
     b = (n * F.lit(2)).cast(_WIDE)
     whole = ((a - a % b) / b).cast(_WIDE)
     micro = F.when(cents < 0, -whole).otherwise(whole)
-    scaled = (micro * F.lit("0.000001").cast(DecimalType(7, 6))).cast(MEAN_TYPE)
-    return F.when(n > 0, scaled).otherwise(F.lit(None).cast(MEAN_TYPE))
+    scaled = (micro * F.lit("0.000001").cast(DecimalType(7, 6))).cast(mean_type)
+    return F.when(n > 0, scaled).otherwise(F.lit(None).cast(mean_type))
 
 
 def mean_difference(a: str | Column, b: str | Column) -> Column:

@@ -122,6 +122,14 @@ def policies_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def renewal_charge_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How annual charges move when a person's policy is followed by the next one, per year of renewal."""
+    return reports.renewal_charge_change(
+        read_table(spark, data_dir, "insurance_policy", ["policy_id", "person_id", "policy_start_dt"]),
+        read_table(spark, data_dir, "policy_charge", ["policy_id", "annual_charge"]),
+    )
+
+
 def charge_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all charges carried by the most expensive 1, 10 and 20 percent of policies."""
     return reports.charge_concentration(star_rows(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.functions.calendar import CALENDAR_COLUMNS
-from memberstar.operators import dimensions, facts
+from memberstar.operators import constraints, dimensions, facts, reports
 from memberstar.plans import warehouse as wh
 from memberstar.session import new_run_id, output_root, run_timestamp
 from memberstar.sources.tables import SnapshotStore
@@ -80,7 +80,6 @@ def merge_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-1 upsert of the person dimension, written as a new snapshot."""
     t = wh.read_inputs(spark, data_dir)
     d = wh.extend_dimensions(t)
-    wh.require_unique_source(d.source)
     merged = wh.merged_person_dimension(d, run_timestamp())
     return _publish_one(spark, merged.select(*dimensions.PERSON_DIM_COLUMNS), "dim_person")
 
@@ -97,7 +96,6 @@ def load_fact_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     t = wh.read_inputs(spark, data_dir)
     wh.require_policy_dates(t)
     d = wh.extend_dimensions(t)
-    wh.require_unique_source(d.source)
     ts = run_timestamp()
     person_dim = wh.merged_person_dimension(d, ts)
     fact = facts.load_fact(t["insurance_policy"], t["policy_charge"], person_dim, d.dim_date, ts)
@@ -124,3 +122,15 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     t = wh.read_inputs(spark, data_dir)
     written = wh.load_warehouse(t, _store(spark, "warehouse"), new_run_id(), run_timestamp())
     return wh.warehouse_counts(written)
+
+
+def check_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next warehouse snapshot and list its missing required values and over-long texts."""
+    t = wh.read_inputs(spark, data_dir)
+    written = wh.load_warehouse(t, _store(spark, "warehouse"), new_run_id(), run_timestamp())
+    return constraints.warehouse_column_problems(written)
+
+
+def publish_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish policies and charges per region, sex, smoker and year with all subtotals, for slicers."""
+    return _publish_one(spark, reports.dashboard_cube(wh.star(wh.read_inputs(spark, data_dir))), "dashboard_cube")

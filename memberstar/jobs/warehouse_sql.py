@@ -288,3 +288,21 @@ SELECT t.top_pct, t.policies,
        CAST((SELECT sum(r.annual_charge) FROM ranked r WHERE r.rk <= t.policies) AS DOUBLE)
          / CAST(t.total_charge AS DOUBLE) AS charge_share
 FROM totals t"""
+
+DASHBOARD_CUBE_SQL = "WITH " + STAR_CTE + f"""
+SELECT region, sex, smoker, year, count(*) AS policies, {total2("annual_charge")} AS total_charge, {_AVG} AS avg_charge
+FROM star GROUP BY CUBE (region, sex, smoker, year)"""
+
+RENEWAL_CHANGES_SQL = f"""
+WITH priced AS (
+  SELECT p.person_id, p.policy_id, p.policy_start_dt, c.annual_charge
+  FROM insurance_policy p LEFT JOIN policy_charge c ON c.policy_id = p.policy_id
+  WHERE p.person_id IS NOT NULL AND p.policy_start_dt IS NOT NULL
+),
+placed AS (
+  SELECT policy_start_dt, row_number() OVER w AS place, annual_charge - lag(annual_charge) OVER w AS change
+  FROM priced WINDOW w AS (PARTITION BY person_id ORDER BY policy_start_dt, policy_id)
+)
+SELECT CAST(year(policy_start_dt) AS SMALLINT) AS year, count(*) AS renewals, count(change) AS compared,
+       count(*) FILTER (change > 0) AS increases, count(*) FILTER (change < 0) AS decreases, {avg6("change")} AS avg_change
+FROM placed WHERE place > 1 GROUP BY 1"""

@@ -289,6 +289,39 @@ def violation_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, i
     return _union(parts).filter(F.col("violations") > 0)
 
 
+# Key column of each warehouse table; every column of these tables is required.
+WAREHOUSE_KEYS = {
+    "dim_date": "date_key",
+    "dim_sex": "sex_key",
+    "dim_smoker": "smoker_key",
+    "dim_region": "region_key",
+    "dim_person": "person_key",
+    "fact_insurance_charge": "policy_id",
+}
+
+# Declared text widths of the warehouse tables' columns.
+WAREHOUSE_WIDTHS = {
+    "dim_date": {"month_name": 10, "day_name": 10},
+    "dim_sex": {"sex": 10},
+    "dim_smoker": {"smoker": 3},
+    "dim_region": {"region": 20},
+    "fact_insurance_charge": {"currency_code": 3},
+}
+
+
+def warehouse_column_problems(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, key_value, problem) for NULLs ('missing') and texts over their width ('too long')."""
+    parts = []
+    for t, key in WAREHOUSE_KEYS.items():
+        found = [(c, "missing", F.col(c).isNull()) for c in tables[t].columns]
+        found += [(c, "too long", F.char_length(c) > n) for c, n in WAREHOUSE_WIDTHS.get(t, {}).items()]
+        problems = F.array_compact(F.array(*[
+            F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"))) for c, p, cond in found]))
+        rows = tables[t].select(F.col(key).cast("bigint").alias("key_value"), F.explode(problems).alias("_p"))
+        parts.append(rows.select(F.lit(t).alias("table_name"), "_p.column_name", "key_value", "_p.problem"))
+    return _union(parts)
+
+
 def fit_violations(df: DataFrame, key: str, types: dict[str, str] | None = None,
                    widths: dict[str, int] | None = None) -> DataFrame:
     """(column_name, key_value) for values that do not fit their declared type or text width.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from memberstar.functions.calendar import day_of_week
 from memberstar.functions.money import TOTAL_TYPE as CHARGE_TOTAL
-from memberstar.functions.money import exact_mean, exact_total, mean_difference
+from memberstar.functions.money import DIFF_TYPE, exact_mean, exact_total, mean_difference, mean_of
 from memberstar.operators.keys import assign_dense_keys, number_rows, sorted_checkpoint
 
 CHARGE = "annual_charge"
@@ -206,6 +206,57 @@ def policies_per_person(person: DataFrame, policy: DataFrame) -> DataFrame:
     )
 
 
+# Attributes a dashboard slices by.
+SLICERS = (*SEGMENT, "year")
+
+
+def dashboard_cube(star: DataFrame) -> DataFrame:
+    """Policies, total and mean charge for every combination of the slicers, with all subtotals.
+
+    NULL in a slicer column means all its values. Policies are first counted per
+    full combination, so the 16 groupings expand those few rows and not the
+    policies. The row over everything exists without policies too.
+    """
+    cells = star.groupBy(*SLICERS).agg(
+        _policies(), exact_total(CHARGE).alias("total_charge"), F.count(CHARGE).alias("_charges"))
+    nothing = star.sparkSession.range(1).select(
+        *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in SLICERS],
+        F.lit(0).cast("bigint").alias("policies"), F.lit(None).cast(CHARGE_TOTAL).alias("total_charge"),
+        F.lit(0).cast("bigint").alias("_charges"),
+    )
+    cube = cells.unionByName(nothing).cube(*SLICERS).agg(
+        F.sum("policies").alias("policies"), exact_total("total_charge").alias("total_charge"),
+        mean_of(F.sum("total_charge"), F.sum("_charges")).alias("avg_charge"), F.grouping_id(*SLICERS).alias("_grouping"),
+    )
+    everything = (1 << len(SLICERS)) - 1
+    return cube.filter((F.col("policies") > 0) | (F.col("_grouping") == everything)).drop("_grouping")
+
+
+def renewal_charge_change(policy: DataFrame, charge: DataFrame) -> DataFrame:
+    """Per year of renewal, how the annual charge moved from a person's previous policy.
+
+    Policies with a start date are numbered in the order of person, start date
+    and policy id; a renewal meets its predecessor on the number before its own.
+    A person with very many policies is thus spread over tasks, which a window
+    per person would not do.
+    """
+    dated = policy.filter(F.col("person_id").isNotNull() & F.col("policy_start_dt").isNotNull()).select(
+        "policy_id", "person_id", "policy_start_dt")
+    priced = dated.join(charge.select("policy_id", CHARGE), "policy_id", "left")
+    placed = assign_dense_keys(priced, ["person_id", "policy_start_dt", "policy_id"], "_place")
+    previous = placed.select("person_id", (F.col("_place") + 1).alias("_place"), F.col(CHARGE).alias("_previous"))
+    change = F.col("change")
+    return (
+        placed.join(previous, ["person_id", "_place"])
+        .select(F.year("policy_start_dt").cast("smallint").alias("year"), (F.col(CHARGE) - F.col("_previous")).alias("change"))
+        .groupBy("year").agg(
+            F.count(F.lit(1)).alias("renewals"), F.count(change).alias("compared"),
+            F.count_if(change > 0).alias("increases"), F.count_if(change < 0).alias("decreases"),
+            mean_of(F.sum(change), F.count(change), DIFF_TYPE).alias("avg_change"),
+        )
+    )
+
+
 # Shares of the most expensive policies (percent of policies) whose part of all charges is reported.
 CONCENTRATION_SHARES = (1, 10, 20)
 

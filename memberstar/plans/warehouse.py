@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from memberstar.operators import constraints, dimensions, facts
 from memberstar.plans.core_load import LoadCheckError, RunStopped, counts
 from memberstar.sources.intake import utc_date
-from memberstar.sources.tables import SnapshotStore, read_table
+from memberstar.sources.scratch import write_scratch
+from memberstar.sources.tables import LOOKUP_TABLES, SnapshotStore, read_table
 
 # Columns each input table contributes to a warehouse load.
 INPUT_COLUMNS = {
@@ -57,16 +58,31 @@ class Dimensions:
     target: DataFrame
 
 
-def extend_dimensions(t: dict[str, DataFrame], week_start: str = "monday") -> Dimensions:
-    """Extended calendar and lookups, the merge source, and the previous person dimension."""
+def extended_calendar(t: dict[str, DataFrame], week_start: str = "monday") -> DataFrame:
+    """The given calendar with the missing days of the policy date range."""
     calendar = dimensions.build_calendar(dimensions.date_bounds(t["insurance_policy"]), week_start)
-    dim_date = dimensions.extend_dim_date(t["dim_date"], calendar)
-    dim_sex = dimensions.extend_lookup(t["dim_sex"], t["person"], "sex", "sex_key")
-    dim_smoker = dimensions.extend_lookup(t["dim_smoker"], t["health_profile"], "smoker", "smoker_key")
-    dim_region = dimensions.extend_lookup(t["dim_region"], t["person"], "region", "region_key")
+    return dimensions.extend_dim_date(t["dim_date"], calendar)
+
+
+def extended_lookups(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three given lookups with the values of the core tables that they lack."""
+    return {
+        "dim_sex": dimensions.extend_lookup(t["dim_sex"], t["person"], "sex", "sex_key"),
+        "dim_smoker": dimensions.extend_lookup(t["dim_smoker"], t["health_profile"], "smoker", "smoker_key"),
+        "dim_region": dimensions.extend_lookup(t["dim_region"], t["person"], "region", "region_key"),
+    }
+
+
+def extend_dimensions(t: dict[str, DataFrame], week_start: str = "monday") -> Dimensions:
+    """Extended calendar and lookups, the merge source, and the previous person dimension.
+
+    The lookups are written and read back: Spark then knows how small they are
+    and does not shuffle every person by sex, smoker and region to join them.
+    """
+    lookups = {name: write_scratch(df, name) for name, df in extended_lookups(t).items()}
     attrs = dimensions.person_attributes(t["person"], t["health_profile"])
-    source = dimensions.merge_source(attrs, dim_sex, dim_smoker, dim_region)
-    return Dimensions(dim_date, dim_sex, dim_smoker, dim_region, source, t["dim_person"])
+    source = dimensions.merge_source(attrs, *[lookups[n] for n in LOOKUP_TABLES])
+    return Dimensions(extended_calendar(t, week_start), *[lookups[n] for n in LOOKUP_TABLES], source, t["dim_person"])
 
 
 def star(t: dict[str, DataFrame]) -> DataFrame:
@@ -96,8 +112,15 @@ def require_unique_source(source: DataFrame) -> None:
         raise LoadCheckError(f"merge source holds person_id more than once: {[r['person_id'] for r in repeated]}")
 
 
+def checked_source(source: DataFrame) -> DataFrame:
+    """The merge source, computed once for all its uses; fails when a person_id repeats."""
+    written = write_scratch(source, "merge-source")
+    require_unique_source(written)
+    return written
+
+
 def merged_person_dimension(d: Dimensions, run_ts: _dt.datetime) -> DataFrame:
-    return dimensions.merge_type1(d.target, d.source, run_ts)
+    return dimensions.merge_type1(d.target, checked_source(d.source), run_ts)
 
 
 def replay_monthly_merges(t: dict[str, DataFrame], person_created: DataFrame, run_ts: _dt.datetime) -> DataFrame:
@@ -113,20 +136,21 @@ def replay_monthly_merges(t: dict[str, DataFrame], person_created: DataFrame, ru
     d = extend_dimensions(t)
     months = person_created.select("person_id", F.trunc(utc_date("created_at"), "month").alias("_order_month"))
     attrs = dimensions.person_attributes(t["person"], t["health_profile"]).join(months, "person_id")
-    source = dimensions.merge_source(attrs, d.dim_sex, d.dim_smoker, d.dim_region)
-    require_unique_source(source)
+    source = checked_source(dimensions.merge_source(attrs, d.dim_sex, d.dim_smoker, d.dim_region))
     merged = dimensions.merge_type1(d.target, source, run_ts, insert_order=["_order_month", "person_id"])
     return merged.select(*dimensions.PERSON_DIM_COLUMNS)
 
 
 def load_warehouse(t: dict[str, DataFrame], store: SnapshotStore, snapshot: str, run_ts: _dt.datetime,
                    reuse_complete: bool = False, publish: bool = True,
-                   stop_after: str | None = None) -> dict[str, DataFrame]:
+                   stop_after: str | None = None, require_columns: bool = False) -> dict[str, DataFrame]:
     """Extend, merge and rebuild the warehouse into ``snapshot``; check and publish it.
 
     Lookups and the calendar are written first and read back, so the person
     merge and the fact use the stored keys. ``stop_after`` stops the load
-    after writing the named table with :class:`RunStopped`.
+    after writing the named table with :class:`RunStopped`. ``require_columns``
+    refuses missing values and over-long texts too, which a warehouse built from
+    unconstrained core tables may hold.
     """
     def write(df: DataFrame, name: str) -> DataFrame:
         out = store.write(df, snapshot, name, reuse_complete)
@@ -135,28 +159,27 @@ def load_warehouse(t: dict[str, DataFrame], store: SnapshotStore, snapshot: str,
         return out
 
     require_policy_dates(t)
-    d = extend_dimensions(t)
-    written = {name: write(getattr(d, name), name) for name in ("dim_date", "dim_sex", "dim_smoker", "dim_region")}
-    source = dimensions.merge_source(
+    written = {"dim_date": write(extended_calendar(t), "dim_date")}
+    for name, df in extended_lookups(t).items():
+        written[name] = write(df, name)
+    source = checked_source(dimensions.merge_source(
         dimensions.person_attributes(t["person"], t["health_profile"]),
         written["dim_sex"], written["dim_smoker"], written["dim_region"],
-    )
-    require_unique_source(source)
-    written["dim_person"] = write(dimensions.merge_type1(d.target, source, run_ts), "dim_person")
+    ))
+    written["dim_person"] = write(dimensions.merge_type1(t["dim_person"], source, run_ts), "dim_person")
     fact = facts.load_fact(t["insurance_policy"], t["policy_charge"], written["dim_person"], written["dim_date"], run_ts)
     written["fact_insurance_charge"] = write(fact, "fact_insurance_charge")
-    check_warehouse(written)
+    check_warehouse(written, require_columns)
     if publish:
         store.publish(snapshot, tuple(written))
     return written
 
 
-def check_warehouse(written: dict[str, DataFrame]) -> None:
-    """Foreign keys of the person dimension and the fact, and the fact's policy grain."""
-    orphans = constraints.all_orphans(written)
+def check_warehouse(written: dict[str, DataFrame], require_columns: bool = False) -> None:
+    """Unique keys of every dimension, all foreign keys, the fact's policy grain and, if asked, its columns."""
     fact = written["fact_insurance_charge"]
     checks = [
-        orphans.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("n")),
+        constraints.violation_counts(written).select(F.col("check_name").alias("constraint_name"), F.col("violations").alias("n")),
         fact.join(written["dim_person"].select("person_key"), "person_key", "left_anti")
         .agg(F.count(F.lit(1)).alias("n")).select(F.lit("FK_fact_person").alias("constraint_name"), "n"),
         fact.withColumnRenamed("policy_start_date_key", "date_key")
@@ -165,6 +188,10 @@ def check_warehouse(written: dict[str, DataFrame]) -> None:
         constraints.duplicate_values(fact, "fact_insurance_charge", "policy_id")
         .agg(F.count(F.lit(1)).alias("n")).select(F.lit("UQ_fact_policy_id").alias("constraint_name"), "n"),
     ]
+    if require_columns:
+        name = F.concat_ws("_", F.lit("NN"), "table_name", "column_name")
+        checks.append(constraints.warehouse_column_problems(written).groupBy(name.alias("constraint_name")).agg(
+            F.count(F.lit(1)).alias("n")))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)

@@ -126,3 +126,16 @@ def test_reset_publishes_empty_typed_tables(spark):
     assert store.current() == "s1"
     assert written["dim_person"].count() == 0
     assert store.read("dim_sex").schema.simpleString() == "struct<sex_key:bigint,sex:string>"
+
+
+def test_warehouse_columns(spark, sf001):
+    """Long lookup values and missing currencies are found, and nothing else in these tables."""
+    from memberstar.jobs import warehouse, warehouse_sql
+
+    query = f"""
+    SELECT 'dim_smoker' AS table_name, 'smoker' AS column_name, smoker_key AS key_value, 'too long' AS problem
+    FROM ({warehouse_sql.EXTENDED_SMOKER_SQL}) WHERE length(smoker) > 3
+    UNION ALL
+    SELECT 'fact_insurance_charge', 'currency_code', s.policy_id, 'missing'
+    FROM ({warehouse_sql.STAR_VIEW_SQL}) s JOIN policy_charge c ON c.policy_id = s.policy_id WHERE c.currency_code IS NULL"""
+    assert_same_rows(warehouse.check_warehouse_columns(spark, sf001), query, sf001)

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from memberstar.jobs import reports, warehouse_sql as sql
+from memberstar.jobs import reports, warehouse, warehouse_sql as sql
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -31,6 +31,8 @@ CASES = [
     (reports.charge_trend_by_region, sql.REGION_TREND_SQL),
     (reports.policies_per_person, sql.POLICIES_PER_PERSON_SQL),
     (reports.charge_concentration, sql.CHARGE_CONCENTRATION_SQL),
+    (reports.renewal_charge_change, sql.RENEWAL_CHANGES_SQL),
+    (warehouse.publish_dashboard_cube, sql.DASHBOARD_CUBE_SQL),
     (reports.median_charge_by_segment, sql.SEGMENT_MEDIANS_SQL),
 ]
 
@@ -137,3 +139,11 @@ def test_region_trend_adds_up_to_the_headline(spark, sf001):
     # each group mean is rounded to six places, so the rebuilt total is within half a micro-dollar per policy
     rebuilt = sum(r["avg_charge"] * r["policies"] for r in trend)
     assert abs(rebuilt - head["total_charge"]) <= head["policies"] * Decimal("0.0000005")
+
+
+def test_dashboard_cube_without_policies_has_the_portfolio_row(spark):
+    from memberstar.operators import reports as ops
+
+    star = spark.createDataFrame(
+        [], "region string, sex string, smoker string, year smallint, annual_charge decimal(12,2)")
+    assert [tuple(r) for r in ops.dashboard_cube(star).collect()] == [(None, None, None, None, 0, None, None)]

@@ -2,10 +2,12 @@
 
 import tempfile
 
+import pytest
+
 from memberstar.jobs import runs, runs_sql
 from memberstar.jobs.staging import landed_lines
 from memberstar.plans import file_to_warehouse as f2w
-from memberstar.plans.core_load import RunStopped
+from memberstar.plans.core_load import LoadCheckError, RunStopped
 from memberstar.session import new_run_id, run_timestamp
 from memberstar.sources.tables import SnapshotStore
 from tests.oracle import assert_same_rows
@@ -50,3 +52,19 @@ def test_restart_publishes_same_tables(spark, sf001):
         cols = [c for c in df.columns if c not in audit]
         a, b = df.select(*cols), resumed.tables[name].select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_repeated_dimension_key_blocks_publication(spark, sf001):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="runs-", dir="/tmp"))
+    lines = landed_lines(spark, sf001)
+    before = f2w.run_file_to_warehouse(lines, store, new_run_id(), run_timestamp()).snapshot
+    snap = new_run_id()
+    with pytest.raises(RunStopped):
+        f2w.run_file_to_warehouse(lines, store, snap, run_timestamp(), stop_after="dim_region")
+    regions = [tuple(r) for r in store.read("dim_region", snap).collect()]
+    # a made-up region that takes the key of another one
+    planted = spark.createDataFrame([*regions, (regions[0][0], "nowhere")], "region_key bigint, region string")
+    store.write(planted, snap, "dim_region")
+    with pytest.raises(LoadCheckError, match="UQ_dim_region_region_key"):
+        f2w.run_file_to_warehouse(lines, store, snap, run_timestamp())
+    assert store.current() == before
