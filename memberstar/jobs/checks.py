@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.operators import constraints
+from memberstar.plans.enforcement import enforce_schema
 from memberstar.session import new_run_id, output_root
 from memberstar.sources.tables import CORE_TABLES, SnapshotStore, read_table
 
@@ -72,3 +73,9 @@ def cascade_delete_persons(spark: SparkSession, data_dir: str, age_above: int =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def enforce_core_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the core tables with only the rows that meet every constraint; the quarantined rows with their reasons."""
+    store = SnapshotStore(spark, f"{output_root(spark)}/core-enforced")
+    return enforce_schema(_tables(spark, data_dir, CORE_TABLES), store, new_run_id())

@@ -80,3 +80,53 @@ SELECT 'person' AS table_name, CAST(count(*) AS BIGINT) AS rows_deleted FROM per
 UNION ALL SELECT 'health_profile', count(*) FROM health_profile WHERE person_id IN (SELECT person_id FROM doomed)
 UNION ALL SELECT 'insurance_policy', count(*) FROM insurance_policy WHERE person_id IN (SELECT person_id FROM doomed)
 UNION ALL SELECT 'policy_charge', count(*) FROM policy_charge WHERE policy_id IN (SELECT policy_id FROM doomed_policies)"""
+
+# Core rows that the declared constraints refuse, with the first reason that applies.
+QUARANTINED_ROWS_SQL = """
+WITH person_rows AS (
+  SELECT *, CASE
+    WHEN age IS NULL OR sex IS NULL OR region IS NULL OR children IS NULL OR created_at IS NULL THEN 'missing value'
+    WHEN length(sex) > 10 OR length(region) > 20 THEN 'too long'
+    WHEN age NOT BETWEEN 0 AND 120 OR children NOT BETWEEN 0 AND 20 OR sex NOT IN ('male', 'female')
+      OR region NOT IN ('northeast', 'northwest', 'southeast', 'southwest') THEN 'check failed'
+  END AS own FROM person
+),
+first_rows AS (SELECT stg_row_id, min(person_id) AS first_id FROM person_rows WHERE own IS NULL GROUP BY stg_row_id),
+persons AS (
+  SELECT p.person_id, coalesce(own, CASE WHEN p.person_id > f.first_id THEN 'repeated value' END) AS reason
+  FROM person_rows p LEFT JOIN first_rows f ON f.stg_row_id = p.stg_row_id
+),
+profiles AS (
+  SELECT person_id, CASE
+    WHEN bmi IS NULL OR smoker IS NULL OR updated_at IS NULL THEN 'missing value'
+    WHEN length(smoker) > 3 THEN 'too long'
+    WHEN bmi NOT BETWEEN 10 AND 80 OR smoker NOT IN ('yes', 'no') THEN 'check failed'
+    WHEN person_id NOT IN (SELECT person_id FROM persons WHERE reason IS NULL) THEN 'no parent'
+  END AS reason FROM health_profile
+),
+policy_rows AS (
+  SELECT *, CASE
+    WHEN person_id IS NULL OR policy_number IS NULL OR policy_start_dt IS NULL OR policy_status IS NULL
+      OR created_at IS NULL THEN 'missing value'
+    WHEN length(policy_number) > 30 OR length(policy_status) > 10 THEN 'too long'
+    WHEN policy_status NOT IN ('active', 'expired', 'cancelled') THEN 'check failed'
+    WHEN person_id NOT IN (SELECT person_id FROM persons WHERE reason IS NULL) THEN 'no parent'
+  END AS own FROM insurance_policy
+),
+first_policies AS (SELECT policy_number, min(policy_id) AS first_id FROM policy_rows WHERE own IS NULL GROUP BY policy_number),
+policies AS (
+  SELECT p.policy_id, coalesce(own, CASE WHEN p.policy_id > f.first_id THEN 'repeated value' END) AS reason
+  FROM policy_rows p LEFT JOIN first_policies f ON f.policy_number = p.policy_number
+),
+charges AS (
+  SELECT policy_id, CASE
+    WHEN annual_charge IS NULL OR currency_code IS NULL THEN 'missing value'
+    WHEN length(currency_code) > 3 THEN 'too long'
+    WHEN annual_charge < 0 THEN 'check failed'
+    WHEN policy_id NOT IN (SELECT policy_id FROM policies WHERE reason IS NULL) THEN 'no parent'
+  END AS reason FROM policy_charge
+)
+SELECT 'person' AS table_name, person_id AS key_value, reason FROM persons WHERE reason IS NOT NULL
+UNION ALL SELECT 'health_profile', person_id, reason FROM profiles WHERE reason IS NOT NULL
+UNION ALL SELECT 'insurance_policy', policy_id, reason FROM policies WHERE reason IS NOT NULL
+UNION ALL SELECT 'policy_charge', policy_id, reason FROM charges WHERE reason IS NOT NULL"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from memberstar.jobs import staging
 from memberstar.operators import model
 from memberstar.session import checkpoint_dir, new_run_id, output_root
 from memberstar.sources.tables import read_table
@@ -27,12 +29,27 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).checkpoint(eager=True)
 
 
+def _save_charge_model(rows: DataFrame) -> str:
+    """Fit the charge model on ``rows`` and save it; the folder it is in."""
+    path = f"{output_root(rows.sparkSession)}/models/charge_model/{new_run_id()}"
+    model.fit_charge_model(rows).write().save(path)
+    return path
+
+
 def charge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a charge model on all complete priced policies; each policy's predicted charge."""
     rows = _training_rows(spark, data_dir)
-    fitted = model.fit_charge_model(rows)
-    fitted.write().overwrite().save(f"{output_root(spark)}/models/charge_model/{new_run_id()}")
-    return model.predict(fitted, rows)
+    return model.predict(PipelineModel.load(_save_charge_model(rows)), rows)
+
+
+def score_staged_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each valid staged charge lies from what the saved charge model expects, to find wrong charges.
+
+    The model learns from the core tables alone. A category that no core person
+    has counts as unseen and still gets an expected charge.
+    """
+    saved = PipelineModel.load(_save_charge_model(_training_rows(spark, data_dir)))
+    return model.charge_deviations(saved, staging.valid_rows(spark, data_dir))
 
 
 def charge_model_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 11) -> DataFrame:

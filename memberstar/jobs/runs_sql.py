@@ -23,18 +23,43 @@ SELECT 'staged_valid' AS layer, count(*) AS rows, CAST(sum(charges_d) AS DECIMAL
 UNION ALL SELECT 'core', count(*), CAST(sum(charges_d) AS DECIMAL(22,2)) FROM valid
 UNION ALL SELECT 'fact', count(*), CAST(sum(charges_d) AS DECIMAL(22,2)) FROM valid"""
 
-APPENDED_PERSONS_SQL = f"""WITH {STAGED_CTE},
+# Valid rows of the files landed before 2023, then those of the others, numbered on.
+_TWO_LOADS = f"""WITH {STAGED_CTE},
 loads AS (
   SELECT file_name, CASE WHEN min(landed_at) < TIMESTAMPTZ '2023-01-01 00:00:00+00' THEN 1 ELSE 2 END AS load
   FROM intake_lines GROUP BY file_name
 ),
 valid AS (
-  SELECT row_number() OVER (ORDER BY o.load, l.file_name, l.line_no, l.line_id) AS person_id, l.*
+  SELECT row_number() OVER (ORDER BY o.load, l.file_name, l.line_no, l.line_id) AS person_id, o.load, l.*
   FROM labelled l JOIN loads o ON o.file_name = l.file_name WHERE l.reject_reason IS NULL
-)
+)"""
+
+APPENDED_PERSONS_SQL = _TWO_LOADS + """
 SELECT person_id, file_name, line_no, CAST(age_i AS TINYINT) AS age, sex_txt AS sex, region_txt AS region,
        CAST(children_i AS TINYINT) AS children FROM valid"""
 
+REFRESHED_FACTS_SQL = _TWO_LOADS + """
+SELECT person_id AS policy_id, file_name, line_no, load AS load_no, person_id AS person_key,
+       CAST(strftime(DATE '2024-01-01' + CAST(person_id % 365 AS INTEGER), '%Y%m%d') AS INTEGER) AS policy_start_date_key,
+       charges_d AS annual_charge FROM valid"""
+
+# Rows that files without the exact header brought to each table, and all others.
+WITHDRAWN_ROWS_SQL = f"""WITH {STAGED_CTE},
+headers AS (
+  SELECT file_name, coalesce(bool_or(line_no = 1 AND line IN ('age,sex,bmi,children,smoker,region,charges',
+                                                            'age,sex,bmi,children,smoker,region,charges' || chr(13))), false) AS ok
+  FROM intake_lines JOIN first_delivery USING (file_name, landed_at) GROUP BY file_name
+),
+members AS (SELECT l.reject_reason, h.ok FROM labelled l JOIN headers h USING (file_name)),
+layers (table_name, valid, rejected) AS (VALUES
+  ('insurance_raw', true, true), ('insurance_rejects', false, true), ('person', true, false), ('health_profile', true, false),
+  ('insurance_policy', true, false), ('policy_charge', true, false), ('dim_person', true, false),
+  ('fact_insurance_charge', true, false)
+)
+SELECT table_name, count(*) FILTER (WHERE NOT ok) AS rows_removed, count(*) FILTER (WHERE ok) AS rows_left
+FROM layers JOIN members ON CASE WHEN reject_reason IS NULL THEN valid ELSE rejected END
+GROUP BY table_name"""
+
 # The replayed person dimension without the run-time column of inserted rows.
 REPLAYED_PERSONS_SQL = "WITH " + DIMENSIONS_CTE + """,
 months AS (SELECT person_id, date_trunc('month', timezone('UTC', created_at)) AS m FROM person),

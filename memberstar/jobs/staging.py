@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from memberstar.operators.keys import assign_dense_keys
 from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES
-from memberstar.plans.staging import StagedRows, label_lines, stage_rows
+from memberstar.plans.staging import STAGING_ORDER, StagedRows, label_lines, split_staged, stage_rows
 from memberstar.session import new_run_id, output_root, run_timestamp
 from memberstar.sources import intake
 from memberstar.sources.intake import INTAKE_FIELDS
@@ -19,6 +20,7 @@ from memberstar.sources.tables import SnapshotStore, read_table
 
 # Width of every staged text field.
 STAGING_FIELD_WIDTH = 50
+PREVIEW_ROWS = 10
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def stage_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense lineage id of every staged line, in file path then line order."""
-    return staged(spark, data_dir).rows.select("row_id", "line_id", "file_name", "line_no")
+    lines = intake.staged_lines(landed_lines(spark, data_dir)).select("line_id", "file_name", "line_no")
+    return assign_dense_keys(lines, STAGING_ORDER, "row_id").select("row_id", "line_id", "file_name", "line_no")
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,9 @@ def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten staged rows, for a visual alignment check."""
-    return staged(spark, data_dir).raw().orderBy("row_id").limit(10)
+    first = split_staged(landed_lines(spark, data_dir)).orderBy(*STAGING_ORDER).limit(PREVIEW_ROWS)
+    place = F.row_number().over(Window.orderBy(*STAGING_ORDER)).cast("bigint")
+    return first.select(place.alias("row_id"), *INTAKE_FIELDS)
 
 
 def check_field_widths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,18 @@ def build_calendar(bounds: DataFrame, week_start: str = "monday") -> DataFrame:
     return days.select(*calendar_attributes("date", week_start))
 
 
+def missing_days(existing: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Calendar rows for dates that the existing calendar lacks."""
+    return calendar.join(existing.select("date"), "date", "left_anti").select(*CALENDAR_COLUMNS)
+
+
 def extend_dim_date(existing: DataFrame, calendar: DataFrame) -> DataFrame:
     """Existing calendar rows unchanged, plus calendar rows for dates it lacks."""
-    missing = calendar.join(existing.select("date"), "date", "left_anti")
-    return existing.select(*CALENDAR_COLUMNS).unionByName(missing.select(*CALENDAR_COLUMNS))
+    return existing.select(*CALENDAR_COLUMNS).unionByName(missing_days(existing, calendar))
 
 
-def extend_lookup(existing: DataFrame, candidates: DataFrame, value_col: str, key_col: str) -> DataFrame:
-    """Existing lookup rows plus unseen non-null values, keyed after the largest key in value order.
+def new_members(existing: DataFrame, candidates: DataFrame, value_col: str, key_col: str) -> DataFrame:
+    """Non-null values that the lookup lacks, keyed after its largest key in value order.
 
     New members are distinct category values, so the numbering window sees at
     most one row per new value, not one per data row.
@@ -63,10 +67,14 @@ def extend_lookup(existing: DataFrame, candidates: DataFrame, value_col: str, ke
         .join(existing.select(value_col), value_col, "left_anti")
     )
     top = F.coalesce(existing.agg(F.max(key_col)).scalar(), F.lit(0))
-    keyed = new.select(
+    return new.select(
         (top + F.row_number().over(Window.orderBy(value_col))).cast("bigint").alias(key_col), value_col
     )
-    return existing.select(key_col, value_col).unionByName(keyed)
+
+
+def extend_lookup(existing: DataFrame, candidates: DataFrame, value_col: str, key_col: str) -> DataFrame:
+    """Existing lookup rows plus those of :func:`new_members`."""
+    return existing.select(key_col, value_col).unionByName(new_members(existing, candidates, value_col, key_col))
 
 
 def person_attributes(person: DataFrame, health_profile: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

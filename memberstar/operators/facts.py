@@ -43,10 +43,10 @@ def fact_rows(policy: DataFrame, charge: DataFrame, dim_person: DataFrame, dim_d
 
 
 def load_fact(policy: DataFrame, charge: DataFrame, dim_person: DataFrame, dim_date: DataFrame,
-              run_ts: _dt.datetime) -> DataFrame:
+              run_ts: _dt.datetime, first_fact_id: int = 1) -> DataFrame:
     """The fact at policy grain, ``fact_id`` dense in policy id order."""
     rows = fact_rows(policy, charge, dim_person, dim_date, run_ts)
-    return assign_dense_keys(rows, ["policy_id"], "fact_id").select(*FACT_COLUMNS)
+    return assign_dense_keys(rows, ["policy_id"], "fact_id", start=first_fact_id).select(*FACT_COLUMNS)
 
 
 def star_rows_by_value(policy: DataFrame, charge: DataFrame, people: DataFrame, dim_date: DataFrame) -> DataFrame:

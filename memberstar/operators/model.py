@@ -81,6 +81,19 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("policy_id", F.col("predicted_charge").cast("double").alias("predicted_charge"))
 
 
+def charge_deviations(model: PipelineModel, valid: DataFrame) -> DataFrame:
+    """Per valid staged row its charge, the one that the model expects for its attributes, and the difference."""
+    rows = valid.select(
+        "row_id", "charges_d",
+        F.col("age_i").cast("double").alias("age"), F.col("bmi_d").cast("double").alias("bmi"),
+        F.col("children_i").cast("double").alias("children"),
+        F.col("sex_txt").alias("sex"), F.col("smoker_txt").alias("smoker"), F.col("region_txt").alias("region"),
+    )
+    expected = F.col("predicted_charge")
+    return model.transform(rows).select(
+        "row_id", "charges_d", expected.alias("expected_charge"), (F.col("charges_d").cast("double") - expected).alias("deviation"))
+
+
 def r_squared(predictions: DataFrame, label: str = LABEL, prediction: str = "predicted_charge") -> DataFrame:
     """One row: 1 - SSE / SST over the given rows, in one pass.
 

@@ -18,6 +18,7 @@ from memberstar.functions.calendar import day_of_week
 from memberstar.functions.money import TOTAL_TYPE as CHARGE_TOTAL
 from memberstar.functions.money import DIFF_TYPE, exact_mean, exact_total, mean_difference, mean_of
 from memberstar.operators.keys import assign_dense_keys, number_rows, sorted_checkpoint
+from memberstar.sources.scratch import write_scratch
 
 CHARGE = "annual_charge"
 SEGMENT = ("region", "sex", "smoker")
@@ -270,14 +271,14 @@ def charge_concentration(star: DataFrame, shares: Sequence[int] = CONCENTRATION_
     ranks; n comes in as a scalar subquery, so no side is cross-joined.
     """
     ranked = assign_dense_keys(star.select("policy_id", CHARGE), [F.desc(CHARGE), "policy_id"], "_rank")
-    n = star.agg(F.count(F.lit(1))).scalar()
+    n = ranked.agg(F.count(F.lit(1))).scalar()
     cut = {s: F.ceil(n * F.lit(s) / F.lit(100)) for s in shares}
     sums = ranked.agg(
         exact_total(CHARGE).alias("_all"),
         *[exact_total(F.when(F.col("_rank") <= cut[s], F.col(CHARGE))).alias(f"_top{s}") for s in shares],
     )
-    rows = [
-        sums.select(
+    return sums.select(F.inline(F.array(*[
+        F.struct(
             F.lit(s).alias("top_pct"),
             cut[s].cast("bigint").alias("policies"),
             F.coalesce(F.col(f"_top{s}"), F.lit(0).cast(CHARGE_TOTAL)).alias("top_charge"),
@@ -285,11 +286,7 @@ def charge_concentration(star: DataFrame, shares: Sequence[int] = CONCENTRATION_
             (F.col(f"_top{s}") / F.col("_all")).cast("double").alias("charge_share"),
         )
         for s in shares
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    ])))
 
 
 def charge_by_bmi_band(policy: DataFrame, charge: DataFrame, health_profile: DataFrame) -> DataFrame:
@@ -349,7 +346,8 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, tiebreak: st
     spans = numbered.groupBy(*group).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("policies"), F.count(value).alias("_n"),
     )
-    spans = spans.select(*[F.col(g).alias(f"_s_{g}") for g in group], "_first", "policies", "_n")
+    # one row a group, written so that Spark sees how small it is and does not shuffle the rows again by group
+    spans = write_scratch(spans.select(*[F.col(g).alias(f"_s_{g}") for g in group], "_first", "policies", "_n"), "group-spans")
     # 1-based rank among the group's non-NULL values
     rank = F.col("_pos") - F.col("_first") - (F.col("policies") - F.col("_n")) + 1
     middle = numbered.join(spans, _null_safe_on(group, "_s_")).filter(

@@ -19,7 +19,6 @@ from memberstar.plans.core_load import build_core_tables, check_core
 from memberstar.sources.intake import first_deliveries
 from memberstar.sources.tables import path_exists
 
-APPENDED_TABLES = ("insurance_raw", "insurance_rejects", "person", "health_profile", "insurance_policy", "policy_charge")
 # Id column of each appended table whose sequence continues across loads.
 SEQUENCES = {
     "insurance_raw": "row_id",
@@ -94,16 +93,13 @@ def _next_ids(store: AppendStore, before: str | None = None) -> dict[str, int]:
     return {table: ((tops[col] if tops is not None else None) or 0) + 1 for table, col in SEQUENCES.items()}
 
 
-def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.datetime) -> dict[str, DataFrame]:
-    """Stage and load ``lines`` after the rows already in ``store``; publish the load.
+def write_core_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.datetime) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Stage ``lines`` after the rows already in ``store`` and write the load's core tables, checked but not published.
 
-    New ids start after the largest published ones, so keys stay unique
-    across loads by construction; the checks run on the new load's rows. A load
-    that is published already is left as it is, so a replay changes no file that
-    readers may have open.
+    Also returns the largest id of each sequence, which publishing records. New
+    ids start after the largest published ones, so keys stay unique across loads
+    by construction; the checks run on the new load's rows.
     """
-    if load in store.loads():
-        return {t: store.read(t) for t in APPENDED_TABLES}
     nxt = _next_ids(store, before=load)
     core = build_core_tables(
         lines, run_ts,
@@ -112,7 +108,14 @@ def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.dat
     )
     written = {t: store.write(df, load, t) for t, df in core.tables.items()}
     check_core(written)
-    counts = {t: written[t].count() for t in SEQUENCES}
-    marks = {col: nxt[t] - 1 + counts[t] for t, col in SEQUENCES.items()}
-    store.publish(load, marks)
-    return {t: store.read(t) for t in APPENDED_TABLES}
+    return written, {col: nxt[t] - 1 + written[t].count() for t, col in SEQUENCES.items()}
+
+
+def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.datetime) -> None:
+    """Stage, load and publish ``lines`` after the rows already in ``store``.
+
+    A load that is published already is left as it is, so a replay changes no
+    file that readers may have open.
+    """
+    if load not in store.loads():
+        store.publish(load, write_core_load(lines, store, load, run_ts)[1])
