@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberstar.operators import constraints, normalize
-from memberstar.plans.staging import StagedRows, stage_rows
+from memberstar.plans.staging import StagedRows, stage_rows, write_keyed
 from memberstar.sources.intake import INTAKE_FIELDS
 from memberstar.sources.tables import SnapshotStore
 
@@ -48,7 +48,7 @@ class CoreTables:
 def build_core_tables(lines: DataFrame, run_ts: _dt.datetime, first_row_id: int = 1, first_person_id: int = 1,
                       first_reject_id: int = 1, first_policy_id: int = 1) -> CoreTables:
     """Every table of a core load, lazily, from one staged and keyed copy of the lines."""
-    staged = stage_rows(lines, first_row_id, first_person_id, first_reject_id)
+    staged = write_keyed(stage_rows(lines, first_row_id, first_person_id, first_reject_id))
     valid = staged.valid
     ts = F.lit(run_ts).cast("timestamp")
     tables = {

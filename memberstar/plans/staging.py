@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from memberstar.operators.keys import number_rows, sorted_checkpoint
 from memberstar.operators.validate import TYPED_COLUMNS, typed_columns, validate
 from memberstar.sources.intake import INTAKE_FIELDS, field_columns, staged_lines
+from memberstar.sources.scratch import write_scratch
 
 STAGING_ORDER = ("file_name", "line_no", "line_id")
 RAW_COLUMNS = ("row_id", *INTAKE_FIELDS)
@@ -38,6 +39,14 @@ class StagedRows:
         return self.rows.select(*RAW_COLUMNS)
 
 
+def write_keyed(staged: StagedRows) -> StagedRows:
+    """The same rows from one Parquet table, for loads that derive many tables from them and need few columns for each."""
+    nothing = F.lit(None).cast("bigint")
+    keyed = write_scratch(
+        staged.valid.withColumn("reject_id", nothing).unionByName(staged.rejects.withColumn("person_id", nothing)), "staged-rows")
+    return StagedRows(keyed.drop("person_id", "reject_id"), keyed.filter("person_id IS NOT NULL"), keyed.filter("reject_id IS NOT NULL"))
+
+
 def split_staged(lines: DataFrame) -> DataFrame:
     """Staged lines with their seven raw fields."""
     return staged_lines(lines).select("line_id", "feed", "file_name", "line_no", "landed_at", *field_columns("line"))

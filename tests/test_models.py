@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from memberstar.jobs import models
+from memberstar.jobs import models, staging
 from memberstar.operators import model
 from memberstar.session import output_root
 
@@ -79,3 +79,11 @@ def test_any_number_of_categories_can_be_learned(spark, regions):
     )
     scored = rows.join(model.predict(model.fit_charge_model(rows, max_iter=3), rows), "policy_id")
     assert model.r_squared(scored).first()["r2"] >= 0.70
+
+
+def test_deviations_of_staged_charges(spark, sf01):
+    valid = staging.valid_rows(spark, sf01)
+    scored = models.score_staged_members(spark, sf01)
+    middle = valid.agg(F.median(F.col("charges_d").cast("double"))).first()[0]
+    off = scored.agg(F.sum(F.abs("deviation")), F.sum(F.abs(F.col("charges_d") - middle)), F.count("expected_charge")).first()
+    assert off[0] <= off[1] / 2 and off[2] == valid.count()

@@ -3,11 +3,15 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberstar.jobs import runs, runs_sql
 from memberstar.jobs.staging import landed_lines
 from memberstar.plans import file_to_warehouse as f2w
+from memberstar.plans.append_load import AppendStore
 from memberstar.plans.core_load import LoadCheckError, RunStopped
+from memberstar.plans.refresh import refresh_warehouse
+from memberstar.plans.withdrawal import without_files
 from memberstar.session import new_run_id, run_timestamp
 from memberstar.sources.tables import SnapshotStore
 from tests.oracle import assert_same_rows
@@ -34,6 +38,31 @@ def test_replay_monthly_person_loads(spark, sf001):
     assert_same_rows(out, runs_sql.REPLAYED_PERSONS_SQL, sf001)
 
 
+def test_refresh_continues_the_warehouse(spark, sf001):
+    assert_same_rows(runs.refresh_warehouse_with_new_files(spark, sf001), runs_sql.REFRESHED_FACTS_SQL, sf001)
+
+
+def test_refresh_without_new_files_publishes_nothing(spark, sf001, tmp_path):
+    store, lines = AppendStore(spark, str(tmp_path)), landed_lines(spark, sf001)
+    few = lines.filter(F.crc32("file_name") % 20 == 0)
+    assert refresh_warehouse(few, store, "0001", run_timestamp())
+    assert not refresh_warehouse(few, store, "0002", run_timestamp())
+    assert store.loads() == ["0001"]
+
+
+def test_withdrawn_files_leave_every_layer(spark, sf001):
+    assert_same_rows(runs.withdraw_faulty_files(spark, sf001), runs_sql.WITHDRAWN_ROWS_SQL, sf001)
+
+
+def test_withdrawing_twice_removes_nothing(spark, sf001):
+    tables = f2w.run_file_to_warehouse(landed_lines(spark, sf001), runs._runs(spark), new_run_id(), run_timestamp()).tables
+    files = tables["insurance_raw"].select("file_name").distinct().orderBy("file_name").limit(3)
+    once = without_files(tables, files)
+    again = without_files({**tables, **once}, files)
+    for name in once:
+        assert 0 < once[name].count() == again[name].count() <= tables[name].count(), name
+
+
 def test_restart_publishes_same_tables(spark, sf001):
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="runs-", dir="/tmp"))
     lines = landed_lines(spark, sf001)
