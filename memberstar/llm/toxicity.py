@@ -45,9 +45,9 @@ WORD = re.compile(r"[\w'’-]+")
 SAMPLE_TEXTS = 12_000
 SAMPLE_SEED = 23
 STEM_LENGTHS = range(4, 10)
-MOST_STEMS = 2000
-# A learned stem is in at least so many toxic texts, in such a share of them, and so much more often there than in others.
-FEWEST_TOXIC, LEAST_SHARE, SURE_RATIO, HINT_RATIO = 5, 0.02, 30.0, 4.0
+# A learned stem is in at least so many toxic texts, and so much more often there than in others. The number is fixed:
+# a share of all toxic texts would keep out the words of languages that are rare among them.
+FEWEST_TOXIC, SURE_RATIO, HINT_RATIO = 5, 30.0, 4.0
 MOST_COUNTED = 6
 THRESHOLD = 0.3
 
@@ -172,13 +172,12 @@ def learned_stems(sample: DataFrame) -> tuple[list[str], list[str]]:
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")
     )
     ratio = ((F.col("t") + 0.5) / (one.toxic + 1)) / ((F.col("c") + 0.5) / (one.n - one.toxic + 1))
-    fewest = max(FEWEST_TOXIC, LEAST_SHARE * one.toxic)
-    rows = counts.filter(F.col("t") >= fewest).withColumn("ratio", ratio).filter(F.col("ratio") >= HINT_RATIO)
-    found = {r.stem: r for r in rows.orderBy(F.desc("t"), "stem").limit(MOST_STEMS * len(STEM_LENGTHS)).collect()}
+    rows = counts.filter(F.col("t") >= FEWEST_TOXIC).withColumn("ratio", ratio).filter(F.col("ratio") >= HINT_RATIO)
+    found = {r.stem: r for r in rows.collect()}
     extended = {stem[:-1] for stem, r in found.items() if stem[:-1] in found and r.t >= 0.9 * found[stem[:-1]].t}
     longest = [r for stem, r in found.items() if stem not in extended]
-    sure = [r.stem for r in longest if r.ratio >= SURE_RATIO][:MOST_STEMS]
-    return sure, [r.stem for r in longest if r.ratio < SURE_RATIO][:MOST_STEMS]
+    sure = [r.stem for r in longest if r.ratio >= SURE_RATIO]
+    return sure, [r.stem for r in longest if r.ratio < SURE_RATIO]
 
 
 def _fit(rows: list[tuple[list[int], int, int]], rounds: int = 30) -> tuple[float, list[float]]:

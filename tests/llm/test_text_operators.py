@@ -172,6 +172,12 @@ def test_clause_patterns():
     assert toxicity.clause_pattern("t") is None and toxicity.clause_pattern("toy") == "aimed threat"
 
 
+def test_words_of_a_rare_language_are_learned(spark):
+    rows = [("common blargo", 1)] * 500 + [("rare zorvek", 1)] * 6 + [("common rare words", 0)] * 1500
+    sure, _ = toxicity.learned_stems(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"blargo", "zorvek"} <= {*sure}
+
+
 def test_toxic_texts_are_removed(spark, docs, empty):
     def text(i):  # every sixth text insults somebody
         return prose(i, 30) + (" you idiot, worthless scum. stupid clown" if i % 6 == 0 else " good end")
