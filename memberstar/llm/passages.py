@@ -3,8 +3,9 @@
 A gear hash rolls over the bytes before every word. A chunk begins at the words
 where it is smallest among the words around, so where a text is cut depends on a
 few words there only: whatever is inserted before a passage, its chunks stay the
-same. Chunks are compared by digest; neighbouring chunks that an earlier document
-has too make up a repeated passage. Only the chunks at both ends of a passage,
+same. As many neighbouring chunks as make up the fewest words of a passage are
+compared by one digest, so phrases that come from different documents never add
+up to a passage. Only the chunks at both ends of a passage,
 about ten words each, may go unnoticed.
 """
 
@@ -26,7 +27,7 @@ LONG_WORD = 48  # longer words, as in scripts without spaces, may be cut at any
 FEWEST_WORDS = 16
 BROADCAST_DOCUMENTS = 200_000
 
-CHUNK_SCHEMA = "doc_id bigint, no int, start int, stop int, n_words int, digest bigint"
+SPAN_SCHEMA = "doc_id bigint, start int, stop int, word int, n_words int, digest bigint"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -39,12 +40,17 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each chunk in characters, its number of words, and its digest."""
+def chunk_spans(text: str, fewest_words: int = FEWEST_WORDS) -> tuple[np.ndarray, ...]:
+    """From each chunk on, and up to each chunk, the fewest chunks in a row that have ``fewest_words``.
+
+    So the spans inside any row of chunks with that many words overlap and cover it
+    all. Start and end of each span in characters, the number of words before it
+    and in it, and its digest.
+    """
     data = np.frombuffer(text.encode(), np.uint8)
     starts, ends = word_spans(data)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     is_character = (data & 0xC0) != 0x80
     places = starts
     long = np.flatnonzero(ends - starts > LONG_WORD)
@@ -63,54 +69,65 @@ def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     word_of_end = np.searchsorted(starts, after) - 1
     end = np.minimum(ends[word_of_end], after)
     words = np.maximum(1, np.searchsorted(starts, after) - np.searchsorted(starts, begin))
+    before = np.concatenate([[0], np.cumsum(words)])
+    every = np.arange(len(words))
+    onward = np.searchsorted(before, before[:-1] + fewest_words) - 1
+    back = np.searchsorted(before, before[1:] - fewest_words, "right") - 1
+    starts_one, ends_one = onward < len(words), (back >= 0) & (onward[back] != every)
+    # two chunks that are long enough alone are linked by a span over both
+    linked = np.flatnonzero((words[:-1] >= fewest_words) & (words[1:] >= fewest_words))
+    first = np.concatenate([every[starts_one], back[ends_one], linked])
+    last = np.concatenate([onward[starts_one], every[ends_one], linked + 1])
+    begin, end, word = begin[first], end[last], before[first]
     characters = np.concatenate([[0], np.cumsum(is_character)])
-    return characters[begin], characters[end], words, span_hashes(data, begin, end).view(np.int64)
+    return characters[begin], characters[end], word, before[last + 1] - word, span_hashes(data, begin, end).view(np.int64)
 
 
-def document_chunks(docs: DataFrame) -> DataFrame:
-    """All chunks of all texts, numbered within their document."""
+def document_spans(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
+    """The spans of all texts that :func:`chunk_spans` finds."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [chunks(t or "") for t in part.column(1).to_pylist()]
+                found = [chunk_spans(t or "", fewest_words) for t in part.column(1).to_pylist()]
                 counts = [len(x[0]) for x in found]
-                start, stop, words, digest = (np.concatenate(x) for x in zip(*found))
-                no = np.concatenate([np.arange(n) for n in counts])
+                *places, digest = (np.concatenate(x) for x in zip(*found))
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(x.astype(np.int32)) for x in (no, start, stop, words)), pa.array(digest.astype(np.int64))],
-                    names=["doc_id", "no", "start", "stop", "n_words", "digest"],
+                    [ids, *(pa.array(x.astype(np.int32)) for x in places), pa.array(digest.astype(np.int64))],
+                    names=["doc_id", "start", "stop", "word", "n_words", "digest"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").filter("doc_id IS NOT NULL")
-    return texts.mapInArrow(read, CHUNK_SCHEMA)
+    return texts.mapInArrow(read, SPAN_SCHEMA)
 
 
 def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
-    """Passages that a document shares with one of smaller doc_id.
+    """Passages that a document shares with documents of smaller doc_id.
 
     One row a passage: doc_id, start and length in characters, n_words, and
-    first_doc_id, the smallest doc_id that has a part of it. Passages of fewer
-    than ``fewest_words`` matched words, such as common phrases and notices, are
-    left out. Null, empty and unique texts have none. Rows that share a doc_id
-    count as one document, and rows without one take no part.
-
-    Digests have 64 bits; at a trillion chunks a few thousand pairs agree by
-    chance, but a passage needs neighbouring chunks that agree.
+    first_doc_id, the smallest doc_id that has a part of it. Every word of a passage
+    stands in ``fewest_words`` or more that one earlier document has in a row;
+    shorter matches, such as common phrases and notices, are left out. Null, empty
+    and unique texts have none. Rows that share a doc_id count as one document, and
+    rows without one take no part.
+
+    Digests have 64 bits; at a trillion spans a few tens of thousands of pairs
+    agree by chance.
     """
-    parts = document_chunks(docs)
-    shared = parts.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last")
-    again = parts.join(shared.drop("last"), "digest").filter("doc_id > first_doc_id")
-    run = F.col("no") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("no"))
-    runs = again.drop("digest").withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"),
-        F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
-    )
-    return runs.filter(F.col("n_words") >= fewest_words).select(
-        "doc_id", "start", (F.col("stop") - F.col("start")).alias("length"), "n_words", "first_doc_id"
-    )
+    spans = document_spans(docs, fewest_words)
+    shared = spans.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last")
+    again = spans.join(shared.drop("last"), "digest").filter("doc_id > first_doc_id").drop("digest")
+    # spans that overlap make up one passage
+    in_order = Window.partitionBy("doc_id").orderBy("word", "n_words", "start")
+    reached = F.max(F.col("word") + F.col("n_words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = again.withColumn("opens", F.when(F.col("word") < reached, 0).otherwise(1))
+    passages = opens.withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return passages.groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("length"),
+        (F.max(F.col("word") + F.col("n_words")) - F.min("word")).cast("bigint").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
+    ).drop("passage")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -151,6 +151,23 @@ def test_shared_passage_is_found_and_cut(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_spans_cover_and_link_all_chunks_of_a_text():
+    for text in [prose(i, 17 + i) for i in range(60)] + ["same line\n" * 30 + prose(1, 30) + " x" * 40 + " y" * 40]:
+        _, _, word, n_words, _ = passages.chunk_spans(text)
+        reached = 0
+        for at, n in sorted(zip(word.tolist(), n_words.tolist())):
+            assert n >= passages.FEWEST_WORDS and (at < reached or at == reached == 0)
+            reached = max(reached, at + n)
+        assert reached == len(text.split())
+
+
+def test_phrases_of_different_documents_are_no_passage(spark):
+    words = prose(200, 80).split()  # each earlier text has 15 of them in a row
+    texts = [f"{prose(300 + i, 30)} {' '.join(words[i : i + 15])} {prose(400 + i, 30)}" for i in range(66)] + [" ".join(words)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert found.collect() == []
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     def text(i):
         return " ".join(random.Random(i).choices(["the", "and", "house", "with"] if i % 2 else ["der", "und", "haus", "mit"], k=12))
