@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ REPORTS = frozenset("said says called wrote quoted reported alleged claimed sagt
 
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
 WORD = re.compile(r"[\w'’-]+")
+# What a word is made of, as "d" and "idiot" in "d'idiot"; an offence starts where a part does.
+PART = regex.compile(r"\p{L}+n't\b|\p{L}+")
 
 SAMPLE_TEXTS = 12_000
 SAMPLE_SEED = 23
@@ -89,6 +92,7 @@ NEGATED = Transducer(
     {s: s == 4 for s in range(5)},
 )
 REPORTED = Transducer({(0, "r"): 1, **{(1, x): 2 for x in "iht"}}, {0: False, 1: False, 2: True})
+WORD_SYMBOLS = {**dict.fromkeys(REPORTS, "r"), **dict.fromkeys(NEGATIONS, "n"), **dict.fromkeys(TARGETS, "y")}
 GRAMMAR = compose(OFFENCE, TARGET, NEGATED, REPORTED, symbols=SYMBOLS)
 
 # The patterns that a clause can match; a threat to nobody is none.
@@ -108,6 +112,12 @@ def clause_pattern(symbols: str) -> str | None:
     return offence or None
 
 
+def word_symbols(text: str, start: int, stop: int, offences: dict[int, str]) -> str:
+    """The symbols of a word's parts that have one, such as an insult after an article or a quote; other words are one "o"."""
+    parts = (offences.get(p.start()) or WORD_SYMBOLS.get(p[0], "") for p in PART.finditer(text, start, stop))
+    return "".join(parts) or "o"
+
+
 class ClauseReader:
     """Finds the clauses of a text that hold an offence, and counts the patterns they match."""
 
@@ -136,10 +146,7 @@ class ClauseReader:
             # a clause starts after the last mark before the offence; long runs without marks are read from 300 characters before
             before = [m.end() for m in CLAUSE_END.finditer(text, max(0, at - 300), at)]
             start = before[-1] if before else max(0, at - 300)
-            symbols = [
-                offences.get(w.start()) or ("y" if w[0] in TARGETS else "n" if w[0] in NEGATIONS else "r" if w[0] in REPORTS else "o")
-                for w in WORD.finditer(text, start, clause_end)
-            ]
+            symbols = "".join(word_symbols(text, *w.span(), offences) for w in WORD.finditer(text, start, clause_end))
             found[clause_pattern(symbols)] += sum(s in "iht" for s in symbols)
         return [min(found[p], MOST_COUNTED) for p in PATTERNS]
 

@@ -189,6 +189,14 @@ def test_clause_patterns():
     assert toxicity.clause_pattern("t") is None and toxicity.clause_pattern("toy") == "aimed threat"
 
 
+@pytest.mark.parametrize("word", ["d'idiot", "l\u2019imb\u00e9cile", "'idiot'", "_idiot_", "pseudo-idiot", "2idiot", "\u00b2idiot"])
+def test_insults_inside_a_word_count(word):
+    reader = toxicity.ClauseReader([*toxicity.INSULTS], [])
+    assert reader.count(f"so {word} there") == [1, 0, 0, 0, 0]
+    assert reader.count(f"'you' {word}") == [0, 1, 0, 0, 0]
+    assert reader.count(f"that isn't {word}") == [0, 0, 1, 0, 0]
+
+
 def test_words_of_a_rare_language_are_learned(spark):
     rows = [("common blargo", 1)] * 500 + [("rare zorvek", 1)] * 6 + [("common rare words", 0)] * 1500
     sure, _ = toxicity.learned_stems(spark.createDataFrame(rows, "text string, toxic int"))
