@@ -40,7 +40,8 @@ TARGETS = frozenset("you your yours yourself u he him she her they them their du
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't doesn't won't nicht kein keine nie pas jamais ni nunca jamás".split())
 REPORTS = frozenset("said says called wrote quoted reported alleged claimed sagte nannte schrieb dit appelé écrit dijo llamó".split())
 
-CLAUSE_END = re.compile(r"[.,;:!?\n]")
+CLAUSE_MARKS = ".,;:!?\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_MARKS}]")
 WORD = re.compile(r"[\w'’-]+")
 # What a word is made of, as "d" and "idiot" in "d'idiot"; an offence starts where a part does.
 PART = regex.compile(r"\p{L}+n't\b|\p{L}+")
@@ -137,15 +138,14 @@ class ClauseReader:
             at = end - length + 1
             if (at == 0 or not text[at - 1].isalpha()) and offences.get(at) != "i":
                 offences[at] = symbol
-        clause_end = -1
+        clause_end = 0
         for at in sorted(offences):
             if at < clause_end:
                 continue
+            # a clause starts after the last mark before the offence, which is at or after the end of the clause read last
+            start = max(text.rfind(mark, clause_end, at) for mark in CLAUSE_MARKS) + 1
             stop = CLAUSE_END.search(text, at)
             clause_end = stop.start() if stop else len(text)
-            # a clause starts after the last mark before the offence; long runs without marks are read from 300 characters before
-            before = [m.end() for m in CLAUSE_END.finditer(text, max(0, at - 300), at)]
-            start = before[-1] if before else max(0, at - 300)
             symbols = "".join(word_symbols(text, *w.span(), offences) for w in WORD.finditer(text, start, clause_end))
             found[clause_pattern(symbols)] += sum(s in "iht" for s in symbols)
         return [min(found[p], MOST_COUNTED) for p in PATTERNS]

@@ -197,6 +197,14 @@ def test_insults_inside_a_word_count(word):
     assert reader.count(f"that isn't {word}") == [0, 0, 1, 0, 0]
 
 
+def test_long_clauses_are_read_from_their_start():
+    reader = toxicity.ClauseReader([*toxicity.INSULTS], [])
+    far = " word" * 500
+    assert reader.count(f"you{far} kill") == [0, 0, 0, 0, 1]
+    assert reader.count(f"they said{far} idiot") == [0, 0, 1, 0, 0]
+    assert reader.count(f"idiot, you{far} idiot. idiot") == [2, 1, 0, 0, 0]
+
+
 def test_words_of_a_rare_language_are_learned(spark):
     rows = [("common blargo", 1)] * 500 + [("rare zorvek", 1)] * 6 + [("common rare words", 0)] * 1500
     sure, _ = toxicity.learned_stems(spark.createDataFrame(rows, "text string, toxic int"))
