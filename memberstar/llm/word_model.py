@@ -24,7 +24,7 @@ however large the vocabulary is.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +136,10 @@ def segment_bits(keys: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordModel:
-    """``words`` is sorted, with the ``counts`` and ``rests`` of each; ``complete`` if no other word was seen."""
+    """``words`` is sorted, with the ``counts`` and ``rests`` of each; ``complete`` if no other word was seen.
+
+    ``probed`` has the count that the filter gives for each, so that workers need not probe for frequent words.
+    """
 
     n_tokens: int
     n_words: int
@@ -146,6 +149,7 @@ class WordModel:
     rests: np.ndarray
     complete: bool
     segments: np.ndarray
+    probed: np.ndarray | None = None
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """The rounded count of each key."""
@@ -169,7 +173,10 @@ class WordModel:
 
         ``words`` is ``distinct[of]``, and ``found`` has the places of the distinct words in the table.
         """
-        alone = (self.probe(pair_keys(ANY, distinct)) + self.rest / (self.n_words + 1)) / (self.n_tokens + 1)
+        alone = np.zeros(len(distinct))
+        alone[found >= 0] = self.probed[found[found >= 0]]
+        alone[found < 0] = self.probe(pair_keys(ANY, distinct[found < 0]))
+        alone = (alone + self.rest / (self.n_words + 1)) / (self.n_tokens + 1)
         p, history = alone[of[1:]], found[of[:-1]]
         known = np.flatnonzero(history >= 0)
         history = history[known]
@@ -255,6 +262,7 @@ def train_word_model(
         total.n, total.v, float(total.n - (in_all.explained if in_all else 0) + 1), hashes[order],
         table.column("n").to_numpy()[order], table.column("rest").to_numpy()[order], sum(of_size.values()) <= most_words, segments,
     )
+    model = replace(model, probed=model.probe(pair_keys(ANY, model.words)))
     return TrainedWords(model, words.filter(~frequent))
 
 
