@@ -290,10 +290,11 @@ def score_texts(docs: DataFrame, trained: TrainedWords) -> DataFrame:
             logs[firsts] = log_counts[firsts] = is_found[firsts] = 0
             others = np.zeros(0, np.int64) if model.complete else np.flatnonzero(~is_found & (words != START))
             text_of = np.repeat(np.arange(len(texts)), sizes)[others]
-            pairs, n = np.unique(np.stack([text_of, of[others]]), axis=1, return_counts=True) if len(others) else (np.zeros((2, 0), int), others)
+            both, n = np.unique(text_of * len(distinct) + of[others], return_counts=True)
+            text_of, word = np.divmod(both, len(distinct))
             lists = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(pairs[0], np.arange(len(texts) + 1)).astype(np.int32)),
-                pa.StructArray.from_arrays([pa.array(distinct[pairs[1]].view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"]))
+                pa.array(np.searchsorted(text_of, np.arange(len(texts) + 1)).astype(np.int32)),
+                pa.StructArray.from_arrays([pa.array(distinct[word].view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"]))
             sums = (np.add.reduceat(x, firsts) for x in (is_found.astype(np.int64), log_counts, logs))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(len(texts))), batch.column(0), pa.array(sizes - 1), *map(pa.array, sums), lists],
