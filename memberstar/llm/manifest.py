@@ -149,6 +149,7 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
     height, deepest = tree_height(sizes.n), tree_height(sizes.largest)
     top = manifest.trees.sparkSession.range(1).select(
         F.lit(0).alias("tree"), F.lit(0).cast("bigint").alias("place"), F.lit(height).alias("height"), F.lit(manifest.root).alias("digest"), empty.alias("path"))
+    top = write_scratch(top, "manifest-top")  # joined on a constant, all records would be broadcast
     sources = _descend(top, manifest.records, height, 0).select(F.col("place").alias("tree_place"), "path")
     wanted = manifest.trees.join(requests.select(F.col("_tree").alias("tree")).distinct(), "tree", "left_semi").join(sources, "tree_place")
     starts = wanted.select("tree", F.lit(0).cast("bigint").alias("place"), _height(F.col("size"), deepest).alias("height"), "digest", "path")
