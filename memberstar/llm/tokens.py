@@ -24,8 +24,9 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 
 # The published word pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces kept in memory by one Python worker, about 200 bytes each.
+# Pieces kept in memory by one Python worker, about 200 bytes each. The half used last outlives a full memory.
 CACHED_PIECES = 400_000
+LONGEST_MARK, KEPT_MARKS = 4, 50_000
 # Texts encoded before their ids are handed back, which bounds a worker's memory.
 ROWS_AT_ONCE = 500
 
@@ -54,6 +55,8 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.cached_pieces = cached_pieces
+        self.earlier: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         spec = json.loads(tokenizer_json)
         split = spec.get("pre_tokenizer") or {}
         self.by_piece = (
@@ -69,14 +72,25 @@ class TextEncoder(dict):
         ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _mark(self, word: str) -> bytes:
+        """The ids of a word without a space before it, mostly a mark or a word's ending. Short ones are kept."""
+        ids = self._word(word)
+        if len(word) <= LONGEST_MARK and len(self.marks) < KEPT_MARKS:
+            self.marks[word] = ids
+        return ids
+
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.cached_pieces:
+        if 2 * len(self) >= self.cached_pieces:
+            self.earlier = dict(self)
             self.clear()
-        if piece.isalpha():
+        known = self.earlier.get(piece)
+        if known is not None:
+            ids = known
+        elif piece.isalpha():
             ids = self._word(" " + piece)
         else:
             ids = b"".join(
-                self[w[1:]] if w[0] == " " and len(w) > 1 and w[1:] != piece else self._word(w)
+                self[w[1:]] if w[0] == " " and len(w) > 1 and w[1:] != piece else self.marks.get(w) or self._mark(w)
                 for w in self.words.findall(" " + piece)
             )
         self[piece] = ids
@@ -95,6 +109,17 @@ class TextEncoder(dict):
         return b"".join(map(self._word, self.words.findall(first))) + b"".join(map(self.__getitem__, rest))
 
 
+_encoders: dict[str, TextEncoder] = {}
+
+
+def worker_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder that a Python worker keeps from task to task, since building one takes as long as encoding a few megabytes."""
+    if tokenizer_json not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer_json] = TextEncoder(tokenizer_json)
+    return _encoders[tokenizer_json]
+
+
 def read_tokenizer(tokenizer_file: str) -> str:
     """The tokenizer's definition, read where the job starts, so that executors need no copy of the file."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -117,7 +142,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     end = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_encoder(definition), TaskContext.get().partitionId(), 0
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = [encoder.encode(t) + end for t in batch.column(1).to_pylist()]
             counts = [len(x) // 4 for x in ids]
