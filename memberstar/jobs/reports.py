@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberstar.operators import reports
+from memberstar.operators import portfolio, reports
 from memberstar.plans import warehouse as wh
 from memberstar.sources.tables import read_table
 
@@ -165,3 +165,17 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_charge_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median charge per region, sex and smoker segment."""
     return reports.exact_median(star_rows(spark, data_dir), reports.SEGMENT, "annual_charge", "policy_id")
+
+
+def policies_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies in force and their total charge, per day and region."""
+    return portfolio.policies_in_force(
+        read_table(spark, data_dir, "insurance_policy", ["policy_id", "person_id", "policy_start_dt", "policy_status"]),
+        read_table(spark, data_dir, "policy_charge", ["policy_id", "annual_charge"]),
+        read_table(spark, data_dir, "person", ["person_id", "region"]),
+    )
+
+
+def charge_against_going_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's charge against its segment's mean charge in the latest month before it started."""
+    return portfolio.charge_against_going_rate(star_rows(spark, data_dir))

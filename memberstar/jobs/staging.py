@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from memberstar.operators import reject_shift
 from memberstar.operators.keys import assign_dense_keys
-from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES
-from memberstar.plans.staging import STAGING_ORDER, StagedRows, label_lines, split_staged, stage_rows
+from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES, all_failures
+from memberstar.plans.staging import STAGING_ORDER, StagedRows, label_lines, split_staged, stage_rows, type_and_label
 from memberstar.session import new_run_id, output_root, run_timestamp
 from memberstar.sources import intake
 from memberstar.sources.intake import INTAKE_FIELDS
@@ -223,3 +224,27 @@ def approx_distinct_records_by_feed(spark: SparkSession, data_dir: str) -> DataF
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("line", rsd=0.01).alias("distinct_lines"),
     )
+
+
+def reject_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender, the file date since which its reject rate has differed most from before."""
+    rows = label_lines(landed_lines(spark, data_dir)).select(
+        "feed", intake.path_date("file_name").alias("file_date"), F.col("reject_reason").isNotNull().alias("rejected"))
+    return reject_shift.reject_rate_shift(rows)
+
+
+RETURNED_SCHEMA = "feed string, file_name string, line_no int, line string, reasons array<string>"
+
+
+def return_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every sender's rejected lines, as delivered and with all reasons, into a folder of its own.
+
+    Lines are dealt by sender before they are written, and a sender with very many
+    is split, so a folder has a few files however many tasks read the lines.
+    """
+    lines = intake.staged_lines(landed_lines(spark, data_dir))
+    labelled = type_and_label(lines.select("feed", "file_name", "line_no", "line", *intake.field_columns("line")))
+    returned = labelled.filter("reject_reason IS NOT NULL").select("feed", "file_name", "line_no", "line", all_failures().alias("reasons"))
+    folder = f"{output_root(spark)}/returned_lines/{new_run_id()}"
+    returned.hint("rebalance", "feed").write.partitionBy("feed").parquet(folder)
+    return spark.read.schema(RETURNED_SCHEMA).parquet(folder).select("feed", "file_name", "line_no", "line", "reasons")

@@ -179,3 +179,37 @@ SELECT l.feed, l.reject_reason, count(*) AS rejected_rows, f.staged_rows,
 FROM labelled l JOIN per_feed f ON l.feed = f.feed
 WHERE l.reject_reason IS NOT NULL
 GROUP BY l.feed, l.reject_reason, f.staged_rows"""
+
+REJECT_SHIFTS_SQL = f"""WITH {STAGED_CTE},
+daily AS (
+  SELECT feed, CAST(strptime(regexp_extract(file_name, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1), '%Y/%m/%d') AS DATE) AS day,
+         count(*) AS n, count(reject_reason) AS bad
+  FROM labelled GROUP BY 1, 2
+),
+sums AS (
+  SELECT a.feed, a.day, sum(b.n) FILTER (b.day < a.day) AS n1, sum(b.bad) FILTER (b.day < a.day) AS bad1,
+         sum(b.n) FILTER (b.day >= a.day) AS n2, sum(b.bad) FILTER (b.day >= a.day) AS bad2
+  FROM daily a JOIN daily b ON b.feed = a.feed GROUP BY a.feed, a.day
+),
+scored AS (
+  SELECT feed, day, bad1 / n1 AS p1, bad2 / n2 AS p2, (bad1 + bad2) / (n1 + n2) AS p, n1, n2,
+         n1 * n2 * (p1 - p2) ** 2 / ((n1 + n2) * p * (1 - p)) AS score
+  FROM sums WHERE n1 > 0 AND bad1 + bad2 BETWEEN 1 AND n1 + n2 - 1
+),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY feed ORDER BY round(score, 6) DESC, day) = 1)
+SELECT f.feed, b.day AS change_date, b.p1 AS rate_before, b.p2 AS rate_after, coalesce(b.score, 0) AS score, coalesce(b.score, 0) >= 20 AS shifted
+FROM (SELECT DISTINCT feed FROM daily) f LEFT JOIN best b ON b.feed = f.feed"""
+
+_REASONS = ", ".join(f"CASE WHEN {test} THEN '{reason}' END" for reason, test in (
+    ("age not numeric", "age_i IS NULL"), ("age out of range", "age_i NOT BETWEEN 0 AND 120"),
+    ("invalid sex", "sex_txt NOT IN ('male', 'female')"), ("bmi not numeric", "bmi_d IS NULL"),
+    ("bmi out of range", "bmi_d NOT BETWEEN 10 AND 80"), ("children not numeric", "children_i IS NULL"),
+    ("children out of range", "children_i NOT BETWEEN 0 AND 20"), ("invalid smoker", "smoker_txt NOT IN ('yes', 'no')"),
+    ("invalid region", "region_txt NOT IN ('northeast', 'northwest', 'southeast', 'southwest')"),
+    ("charges not numeric", "charges_d IS NULL"), ("charges negative", "charges_d < 0"),
+    ("missing sex", "sex_txt IS NULL"), ("missing smoker", "smoker_txt IS NULL"), ("missing region", "region_txt IS NULL"),
+))
+
+RETURNED_LINES_SQL = f"""WITH {STAGED_CTE}
+SELECT t.feed, t.file_name, t.line_no, l.line, list_filter([{_REASONS}], lambda x: x IS NOT NULL) AS reasons
+FROM labelled t JOIN intake_lines l ON l.line_id = t.line_id WHERE reject_reason IS NOT NULL"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from memberstar.plans import warehouse as wh
 from memberstar.session import new_run_id, output_root, run_timestamp
 from memberstar.sources.tables import LOOKUP_TABLES, SnapshotStore, table_path
-from memberstar.streaming import intake, persons
+from memberstar.streaming import intake, persons, senders
 from memberstar.streaming.batches import BatchOutputs
 
 
@@ -61,3 +61,18 @@ def stream_merge_dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish(snapshot, LOOKUP_TABLES)
     return persons.merge_person_stream(
         persons.read_person_stream(spark, source), outputs, t["dim_person"], t["health_profile"], *lookups, run_timestamp())
+
+
+def stream_silent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders that delivered nothing for more than 14 days, and when they resumed.
+
+    What has landed since the last call is one batch, so that batches follow landing order.
+    """
+    source = table_path(data_dir, "intake_lines")
+    return senders.silent_senders(intake.read_landed_stream(spark, source, None), stream_outputs(spark, "silent_senders", source))
+
+
+def stream_redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines added and missing in every redelivery, against the file's earliest delivery."""
+    source = table_path(data_dir, "intake_lines")
+    return senders.redelivery_changes(intake.read_landed_stream(spark, source), stream_outputs(spark, "redelivery_changes", source))

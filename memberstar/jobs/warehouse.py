@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.functions.calendar import CALENDAR_COLUMNS
-from memberstar.operators import constraints, dimensions, facts, reports
+from memberstar.operators import constraints, cube, dimensions, facts, history, reports
 from memberstar.plans import warehouse as wh
 from memberstar.session import new_run_id, output_root, run_timestamp
-from memberstar.sources.tables import SnapshotStore
+from memberstar.sources.tables import LOOKUP_TABLES, SnapshotStore
 
 
 def _store(spark: SparkSession, area: str) -> SnapshotStore:
@@ -134,3 +136,37 @@ def check_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish policies and charges per region, sex, smoker and year with all subtotals, for slicers."""
     return _publish_one(spark, reports.dashboard_cube(wh.star(wh.read_inputs(spark, data_dir))), "dashboard_cube")
+
+
+def refresh_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the dashboard cube of the given warehouse up to date with the core tables and list every changed figure.
+
+    The cube of the given warehouse is published first. The refreshed one becomes
+    current only once it and the list of changes are written.
+    """
+    t = wh.read_inputs(spark, data_dir)
+    store = _store(spark, "refreshed_cube")
+    lookups = [t[n] for n in LOOKUP_TABLES]
+    known = cube.known_people(t["dim_person"], *lookups)
+    held = facts.star_rows_by_value(
+        t["insurance_policy"], t["policy_charge"], known.withColumns({c: F.lit(None).cast("tinyint") for c in ("age", "children")}), t["dim_date"]
+    ).join(t["dim_date"].select(F.col("date").alias("policy_start_date")), "policy_start_date", "left_semi")
+    snapshot = new_run_id()
+    current = store.write(reports.dashboard_cube(held), snapshot, "dashboard_cube")
+    store.publish(snapshot, ["dashboard_cube"])
+
+    people = dimensions.merged_values(t["dim_person"], dimensions.person_attributes(t["person"], t["health_profile"]), *lookups)
+    cells = cube.cell_changes(t["insurance_policy"], t["policy_charge"], known, people, t["dim_date"])
+    snapshot = new_run_id()
+    changes = store.write(cube.cube_changes(current, cells), snapshot, "cube_changes")
+    store.write(cube.refreshed_cube(current, changes), snapshot, "dashboard_cube")
+    store.publish(snapshot, ["dashboard_cube", "cube_changes"])
+    return changes
+
+
+def keep_person_history(
+    spark: SparkSession, data_dir: str, merged_at: _dt.datetime = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """Write all versions of persons: the given dimension, then what merging the core tables at ``merged_at`` changes."""
+    d = wh.extend_dimensions(wh.read_inputs(spark, data_dir))
+    return _publish_one(spark, history.merge_history(history.first_versions(d.target), d.source, merged_at), "person_history")

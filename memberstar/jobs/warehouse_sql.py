@@ -306,3 +306,57 @@ placed AS (
 SELECT CAST(year(policy_start_dt) AS SMALLINT) AS year, count(*) AS renewals, count(change) AS compared,
        count(*) FILTER (change > 0) AS increases, count(*) FILTER (change < 0) AS decreases, {avg6("change")} AS avg_change
 FROM placed WHERE place > 1 GROUP BY 1"""
+
+POLICIES_IN_FORCE_SQL = f"""
+WITH running AS (
+  SELECT p.policy_start_dt AS first_day, CAST(p.policy_start_dt + INTERVAL 1 YEAR AS DATE) AS anniversary, r.region, c.annual_charge
+  FROM insurance_policy p LEFT JOIN policy_charge c ON c.policy_id = p.policy_id LEFT JOIN person r ON r.person_id = p.person_id
+  WHERE p.policy_start_dt IS NOT NULL AND p.policy_status IS DISTINCT FROM 'cancelled'
+)
+SELECT CAST(day AS DATE) AS day, region, count(*) AS policies, {total2("annual_charge")} AS total_charge
+FROM (SELECT unnest(generate_series(first_day, anniversary - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS day, region, annual_charge FROM running)
+GROUP BY 1, 2"""
+
+GOING_RATES_SQL = "WITH " + STAR_CTE + f""",
+rates AS (
+  SELECT region, sex, smoker, CAST(date_trunc('month', policy_start_date) AS DATE) AS month, {_AVG} AS rate
+  FROM star GROUP BY 1, 2, 3, 4
+),
+known AS (
+  SELECT *, lag(month) OVER w AS rate_month, lag(rate) OVER w AS going_rate
+  FROM rates WINDOW w AS (PARTITION BY region, sex, smoker ORDER BY month)
+)
+SELECT s.policy_id, k.rate_month, k.going_rate, CAST(s.annual_charge - k.going_rate AS DECIMAL(17,6)) AS deviation
+FROM star s JOIN known k ON k.month = date_trunc('month', s.policy_start_date) AND k.region IS NOT DISTINCT FROM s.region
+  AND k.sex IS NOT DISTINCT FROM s.sex AND k.smoker IS NOT DISTINCT FROM s.smoker"""
+
+CUBE_CHANGES_SQL = "WITH " + STAR_CTE + f""",
+held AS (
+  SELECT r.region, sx.sex, sm.smoker, CAST(year(p.policy_start_dt) AS SMALLINT) AS year, c.annual_charge
+  FROM insurance_policy p JOIN dim_date d ON d.date = p.policy_start_dt JOIN policy_charge c ON c.policy_id = p.policy_id
+  JOIN dim_person m ON m.person_id = p.person_id LEFT JOIN dim_region r ON r.region_key = m.region_key
+  LEFT JOIN dim_sex sx ON sx.sex_key = m.sex_key LEFT JOIN dim_smoker sm ON sm.smoker_key = m.smoker_key
+),
+before AS (SELECT region, sex, smoker, year, count(*) AS n, {total2("annual_charge")} AS total FROM held GROUP BY CUBE (region, sex, smoker, year)),
+after AS (SELECT region, sex, smoker, year, count(*) AS n, {total2("annual_charge")} AS total FROM star GROUP BY CUBE (region, sex, smoker, year))
+SELECT coalesce(a.region, b.region) AS region, coalesce(a.sex, b.sex) AS sex, coalesce(a.smoker, b.smoker) AS smoker,
+       coalesce(a.year, b.year) AS year, coalesce(b.n, 0) AS policies_before, coalesce(a.n, 0) AS policies_after,
+       b.total AS total_before, a.total AS total_after
+FROM before b FULL OUTER JOIN after a ON coalesce(a.region, '') = coalesce(b.region, '') AND coalesce(a.sex, '') = coalesce(b.sex, '')
+  AND coalesce(a.smoker, '') = coalesce(b.smoker, '') AND coalesce(a.year, 0) = coalesce(b.year, 0)
+WHERE a.n IS DISTINCT FROM b.n OR a.total IS DISTINCT FROM b.total"""
+
+PERSON_HISTORY_SQL = "WITH " + DIMENSIONS_CTE + """,
+both_states AS (
+  SELECT m.*, t.age AS age0, t.children AS children0, t.sex_key AS sex0, t.smoker_key AS smoker0, t.region_key AS region0,
+         (m.age, m.children, m.sex_key, m.smoker_key, m.region_key)
+           IS DISTINCT FROM (t.age, t.children, t.sex_key, t.smoker_key, t.region_key) AS differs
+  FROM merged m LEFT JOIN dim_person t ON t.person_id = m.person_id
+)
+SELECT person_id, 1 AS version_no, age0 AS age, children0 AS children, sex0 AS sex_key, smoker0 AS smoker_key, region0 AS region_key,
+       created_utc AS valid_from, CASE WHEN differs THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS valid_to
+FROM both_states WHERE in_target
+UNION ALL
+SELECT person_id, CASE WHEN in_target THEN 2 ELSE 1 END, age, children, sex_key, smoker_key, region_key,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00', NULL
+FROM both_states WHERE differs OR NOT in_target"""

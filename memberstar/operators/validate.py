@@ -79,6 +79,12 @@ def first_failure(rules: Sequence[tuple[str, Column]] | None = None) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def all_failures(rules: Sequence[tuple[str, Column]] | None = None) -> Column:
+    """Reasons of all rules that hold, in rule order; the first is that of :func:`first_failure`."""
+    rules = rules if rules is not None else reject_rules()
+    return F.array_compact(F.array(*[F.when(predicate, F.lit(reason)) for reason, predicate in rules]))
+
+
 def validate(typed: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """Add ``reject_reason`` to typed rows."""
     return typed.withColumn("reject_reason", first_failure(rules))

@@ -33,6 +33,10 @@ CASES = [
     (reports.charge_concentration, sql.CHARGE_CONCENTRATION_SQL),
     (reports.renewal_charge_change, sql.RENEWAL_CHANGES_SQL),
     (warehouse.publish_dashboard_cube, sql.DASHBOARD_CUBE_SQL),
+    (reports.policies_in_force, sql.POLICIES_IN_FORCE_SQL),
+    (reports.charge_against_going_rate, sql.GOING_RATES_SQL),
+    (warehouse.refresh_dashboard_cube, sql.CUBE_CHANGES_SQL),
+    (warehouse.keep_person_history, sql.PERSON_HISTORY_SQL),
     (reports.median_charge_by_segment, sql.SEGMENT_MEDIANS_SQL),
 ]
 
@@ -42,7 +46,7 @@ def test_matches_reference(spark, sf001, job, query):
     assert_same_rows(job(spark, sf001), query, sf001)
 
 
-@pytest.mark.parametrize("job,query", CASES[:4] + CASES[-1:], ids=[c[0].__name__ for c in CASES[:4] + CASES[-1:]])
+@pytest.mark.parametrize("job,query", CASES[:4] + CASES[-5:], ids=[c[0].__name__ for c in CASES[:4] + CASES[-5:]])
 def test_matches_reference_on_odd_tables(spark, data_root, job, query):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), query, odd)

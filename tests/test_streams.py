@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from memberstar.jobs import streams, streams_sql
 from memberstar.plans import warehouse as wh
 from memberstar.session import run_timestamp
-from memberstar.streaming import intake, persons
+from memberstar.streaming import intake, persons, senders
 from memberstar.streaming.batches import BatchOutputs
 from tests.oracle import assert_same_rows
 
@@ -159,3 +159,44 @@ def test_person_stream_refuses_a_repeated_person(spark, sf001):
         persons.merge_person_stream(persons.read_person_stream(spark, folder), outputs, t["dim_person"],
                                     t["health_profile"], d.dim_sex, d.dim_smoker, d.dim_region, run_timestamp())
     assert outputs.batches("dim_person") == []
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_silences(spark, sf001, landing_dir, per_trigger):
+    outputs = _outputs(spark)
+    found = senders.silent_senders(intake.read_landed_stream(spark, _glob(landing_dir), per_trigger), outputs)
+    assert_same_rows(found, streams_sql.SILENCES_SQL, sf001)
+    again = senders.silent_senders(intake.read_landed_stream(spark, _glob(landing_dir), per_trigger), outputs)  # nothing new
+    assert_same_rows(again, streams_sql.SILENCES_SQL, sf001)
+
+
+def test_silence_is_reported_before_the_sender_resumes(spark, tmp_path):
+    def land(day, feed):  # made-up landings
+        row = [(day, feed, "f", 1, "x", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day))]
+        spark.createDataFrame(row, "line_id bigint, feed string, file_name string, line_no int, line string, landed_at timestamp").coalesce(
+            1).write.parquet(f"{tmp_path}/landed/part-{day:03d}-{feed}")
+        found = senders.silent_senders(intake.read_landed_stream(spark, f"{tmp_path}/landed/part-*"), outputs).collect()
+        return {(r.feed, r.last_landed_at.day, r.resumed_at and r.resumed_at.day) for r in found}
+
+    outputs = BatchOutputs(spark, f"{tmp_path}/out")
+    assert land(0, "a") == set() and land(1, "b") == set()
+    assert land(14, "b") == set()  # exactly 14 days after a's landing
+    assert land(15, "b") == {("a", 1, None)}
+    assert land(20, "a") == {("a", 1, 21)}
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_redelivery_changes(spark, sf001, landing_dir, per_trigger):
+    stream = intake.read_landed_stream(spark, _glob(landing_dir), per_trigger)
+    assert_same_rows(senders.redelivery_changes(stream, _outputs(spark)), streams_sql.REDELIVERY_CHANGES_SQL, sf001)
+
+
+def test_redeliveries_are_compared_line_by_line(spark, tmp_path):
+    deliveries = [(3, "a a b"), (1, "a b b c"), (2, "c b b a"), (5, "A b")]  # made-up files; the original arrives second
+    for i, (day, lines) in enumerate(deliveries):
+        rows = [(k, "s", "f", k + 1, t, dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)) for k, t in enumerate(lines.split())]
+        spark.createDataFrame(rows, "line_id bigint, feed string, file_name string, line_no int, line string, landed_at timestamp").write.parquet(
+            f"{tmp_path}/landed/part-{i}")
+    found = senders.redelivery_changes(intake.read_landed_stream(spark, f"{tmp_path}/landed/part-*", 1), BatchOutputs(spark, f"{tmp_path}/out"))
+    assert {(r.landed_at.day, r.original_landed_at.day, r.lines_added, r.lines_missing) for r in found.collect()} == {
+        (2, 1, 0, 0), (3, 1, 1, 2), (5, 1, 1, 3)}
