@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from memberstar.operators import reject_shift
 from memberstar.operators.keys import assign_dense_keys
-from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES, all_failures
-from memberstar.plans.staging import STAGING_ORDER, StagedRows, label_lines, split_staged, stage_rows, type_and_label
+from memberstar.operators.validate import REGIONS, SEXES, SMOKER_VALUES, all_failures, typed_columns
+from memberstar.plans.staging import STAGING_ORDER, StagedRows, label_lines, split_staged, stage_rows
 from memberstar.session import new_run_id, output_root, run_timestamp
 from memberstar.sources import intake
 from memberstar.sources.intake import INTAKE_FIELDS
@@ -243,8 +243,11 @@ def return_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     is split, so a folder has a few files however many tasks read the lines.
     """
     lines = intake.staged_lines(landed_lines(spark, data_dir))
-    labelled = type_and_label(lines.select("feed", "file_name", "line_no", "line", *intake.field_columns("line")))
-    returned = labelled.filter("reject_reason IS NOT NULL").select("feed", "file_name", "line_no", "line", all_failures().alias("reasons"))
+    columns = ("feed", "file_name", "line_no", "line")
+    typed = lines.select(*columns, *intake.field_columns("line")).select(*columns, *typed_columns())
+    judged = typed.select(*columns, all_failures().alias("reasons"))
+    # not a filter: Spark would push it down and type every field again for each rule
+    returned = judged.select(F.inline(F.when(F.size("reasons") > 0, F.array(F.struct(*columns, "reasons")))))
     folder = f"{output_root(spark)}/returned_lines/{new_run_id()}"
     returned.hint("rebalance", "feed").write.partitionBy("feed").parquet(folder)
     return spark.read.schema(RETURNED_SCHEMA).parquet(folder).select("feed", "file_name", "line_no", "line", "reasons")
