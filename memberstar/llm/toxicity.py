@@ -1,20 +1,21 @@
 """Toxicity by a weighted grammar of clauses.
 
 Small transducers read the words of a clause: one notes an insult or a threat,
-one a target (somebody addressed or spoken of), one a negation just before the
-offence, one reported speech. Composed, they read a clause once and name the
-pattern it matches: an insult or a threat, aimed at somebody or not, meant or
-only denied or reported. A text's score is a logistic sum over its matched
-clauses, so one word alone decides nothing.
-
-Word lists in a few languages start the insults. Labelled texts add the word
-stems that toxic texts have and others lack, and set the weight of each pattern.
+one a target (somebody addressed or spoken of), one whom a threat is aimed at, one
+a negation just before the offence, one reported speech. Composed, they read a
+clause once and name the pattern it matches: an insult or a threat, aimed at
+somebody or not, meant or only denied or reported. A text's score is a logistic
+sum over the different offences in its matched clauses, so one word that has a
+harmless sense too decides nothing, however often it stands there.
+
+Word lists in a few languages start the offences. Labelled texts add the word
+stems that toxic texts have and others lack, and adjust the weight of each pattern.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,18 +30,21 @@ from memberstar.llm.language import held_out
 from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import table_path
 
-# Stems: a word that starts with one belongs to the class.
-INSULTS = ("idiot", "moron", "stupid", "pathetic", "worthless", "disgusting", "loser", "scum", "trash", "clown",
-           "bastard", "imbecile", "vermin", "dumbass", "asshole", "bitch", "retard", "dummkopf", "arschloch", "abschaum",
+# Whole words. An insult may have one of the endings; words with a common harmless sense are not listed.
+INSULTS = ("idiot", "moron", "scum", "bastard", "imbecile", "dumbass", "asshole", "bitch", "dummkopf", "arschloch", "abschaum",
            "connard", "imbécile", "crétin", "estúpid", "imbécil", "gilipollas")
-THREATS = ("kill", "murder", "strangle", "stab", "shoot", "slaughter", "umbringen", "töten", "tuer", "égorger", "matar", "matare")
-# Whole words.
-TARGETS = frozenset("you your yours yourself u he him she her they them their du dich dir ihr euch sie tu toi vous ils eux "
+HINTS = ("stupid", "pathetic", "worthless", "disgusting", "loser", "vermin")
+ENDINGS = frozenset(("", "a", "as", "e", "en", "er", "es", "o", "os", "s"))
+THREATS = ("kill", "murder", "strangle", "stab", "shoot", "slaughter", "umbringen", "töten", "tuer", "égorger", "matar", "mataré")
+TARGETS = frozenset("you your yours yourself u he him she her they them their du dein ihr sie tu vous il elle ils elles eux "
                     "tú ti usted ustedes ellos".split())
+# Pronouns that can only be what a verb is done to, before or after it.
+OBJECTS = frozenset("dich euch te toi os".split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't doesn't won't nicht kein keine nie pas jamais ni nunca jamás".split())
 REPORTS = frozenset("said says called wrote quoted reported alleged claimed sagte nannte schrieb dit appelé écrit dijo llamó".split())
 
 CLAUSE_MARKS = ".,;:!?\n"
+LETTERS = regex.compile(r"\p{L}*")
 CLAUSE_END = re.compile(f"[{CLAUSE_MARKS}]")
 WORD = re.compile(r"[\w'’-]+")
 # What a word is made of, as "d" and "idiot" in "d'idiot"; an offence starts where a part does.
@@ -52,7 +56,8 @@ STEM_LENGTHS = range(4, 10)
 # A learned stem is in at least so many toxic texts, and so much more often there than in others. The number is fixed:
 # a share of all toxic texts would keep out the words of languages that are rare among them.
 FEWEST_TOXIC, SURE_RATIO, HINT_RATIO = 5, 30.0, 4.0
-MOST_COUNTED = 6
+# Of a text without offences, and of each offence in a clause of each of PATTERNS, as far as labels say nothing else.
+SET_INTERCEPT, SET_WEIGHTS = -4.0, (2.5, 4.0, 0.5, 0.5, 4.0)
 THRESHOLD = 0.3
 
 
@@ -83,18 +88,24 @@ def compose(*parts: Transducer, symbols: str) -> Transducer:
     return Transducer(arcs, {s: tuple(p.outputs[x] for p, x in zip(parts, s)) for s in seen}, start)
 
 
-# Symbols of words: insult, hint of an insult, threat, you (a target), negation, report, other.
-SYMBOLS = "ihtynro"
+# Symbols of words: insult, hint of an insult, threat, you (a target), a pronoun for an object, negation, report, other.
+SYMBOLS = "ihtyanro"
 OFFENCE = Transducer({(0, "h"): 1, (0, "t"): 2, (1, "t"): 2, **{(s, "i"): 3 for s in range(3)}}, {0: "", 1: "hint", 2: "threat", 3: "insult"})
-TARGET = Transducer({(0, "y"): 1}, {0: False, 1: True})
+TARGET = Transducer({(0, "y"): 1, (0, "a"): 1}, {0: False, 1: True})
+# a threat is aimed by an object anywhere, or by a target with at most two other words after the threat
+THREATENED = Transducer(
+    {(0, "a"): 4, (4, "t"): 5, **{(s, "t"): 1 for s in range(4)}, (1, "o"): 2, (2, "o"): 3, (3, "o"): 0,
+     **{(s, x): 5 for s in (1, 2, 3) for x in "ya"}},
+    {s: s == 5 for s in range(6)},
+)
 # a negation counts when at most two other words come between it and the offence
 NEGATED = Transducer(
     {**{(s, "n"): 1 for s in range(4)}, (1, "o"): 2, (2, "o"): 3, (3, "o"): 0, **{(s, x): 4 for s in (1, 2, 3) for x in "iht"}},
     {s: s == 4 for s in range(5)},
 )
 REPORTED = Transducer({(0, "r"): 1, **{(1, x): 2 for x in "iht"}}, {0: False, 1: False, 2: True})
-WORD_SYMBOLS = {**dict.fromkeys(REPORTS, "r"), **dict.fromkeys(NEGATIONS, "n"), **dict.fromkeys(TARGETS, "y")}
-GRAMMAR = compose(OFFENCE, TARGET, NEGATED, REPORTED, symbols=SYMBOLS)
+WORD_SYMBOLS = {**dict.fromkeys(REPORTS, "r"), **dict.fromkeys(NEGATIONS, "n"), **dict.fromkeys(TARGETS, "y"), **dict.fromkeys(OBJECTS, "a")}
+GRAMMAR = compose(OFFENCE, TARGET, THREATENED, NEGATED, REPORTED, symbols=SYMBOLS)
 
 # The patterns that a clause can match; a threat to nobody is none.
 PATTERNS = ("insult", "aimed insult", "denied insult", "hint", "aimed threat")
@@ -105,11 +116,11 @@ def clause_pattern(symbols: str) -> str | None:
     state = GRAMMAR.start
     for symbol in symbols:
         state = GRAMMAR.step(state, symbol)
-    offence, aimed, negated, reported = GRAMMAR.outputs[state]
+    offence, aimed, threatened, negated, reported = GRAMMAR.outputs[state]
     if offence == "insult":
         return "denied insult" if negated or reported else "aimed insult" if aimed else "insult"
     if offence == "threat":
-        return "aimed threat" if aimed and not negated and not reported else None
+        return "aimed threat" if threatened and not negated and not reported else None
     return offence or None
 
 
@@ -120,35 +131,55 @@ def word_symbols(text: str, start: int, stop: int, offences: dict[int, str]) ->
 
 
 class ClauseReader:
-    """Finds the clauses of a text that hold an offence, and counts the patterns they match."""
+    """Finds the clauses of a text that hold an offence, and counts the patterns they match.
+
+    Listed words must match up to an ending; of learned ``insults`` and ``hints``, the start of a word is enough.
+    """
 
-    def __init__(self, insults: list[str], hints: list[str]) -> None:
+    def __init__(self, insults: list[str] = [], hints: list[str] = []) -> None:
         self.stems = ahocorasick.Automaton()
-        for symbol, stems in (("h", hints), ("t", THREATS), ("i", insults)):
-            for stem in stems:
-                self.stems.add_word(stem, (symbol, len(stem)))
+        whole = (("h", HINTS, ENDINGS), ("t", THREATS, {""}), ("i", INSULTS, ENDINGS))
+        for symbol, words, endings in (*whole, ("h", hints, None), ("i", insults, None)):
+            for word in words:
+                self.stems.add_word(word, (symbol, word, endings))
         self.stems.make_automaton()
 
+    def _offences(self, text: str) -> dict[int, tuple[str, str]]:
+        """Symbol and whole word of each offence, by its start."""
+        found: dict[int, tuple[str, str]] = {}
+        for end, (symbol, word, endings) in self.stems.iter(text):
+            at = end - len(word) + 1
+            if at and text[at - 1].isalpha() or at in found and found[at][0] == "i":
+                continue
+            ending = LETTERS.match(text, end + 1)[0]
+            if endings is None or ending in endings:
+                found[at] = symbol, word + ending
+        return found
+
     def count(self, text: str | None) -> list[int]:
-        """How many offences stand in clauses that match each of ``PATTERNS``, at most ``MOST_COUNTED`` each."""
-        found: Counter = Counter()
+        """How many offences stand in clauses that match each of ``PATTERNS``; one word repeated counts once."""
+        found: dict[str | None, list[str]] = {}
         text = (text or "").lower()
-        offences: dict[int, str] = {}
-        for end, (symbol, length) in self.stems.iter(text):
-            at = end - length + 1
-            if (at == 0 or not text[at - 1].isalpha()) and offences.get(at) != "i":
-                offences[at] = symbol
-        clause_end = 0
-        for at in sorted(offences):
+        offences = self._offences(text)
+        symbol_at = {at: symbol for at, (symbol, _) in offences.items()}
+        clause_end, places = 0, sorted(offences)
+        for i, at in enumerate(places):
             if at < clause_end:
                 continue
             # a clause starts after the last mark before the offence, which is at or after the end of the clause read last
             start = max(text.rfind(mark, clause_end, at) for mark in CLAUSE_MARKS) + 1
             stop = CLAUSE_END.search(text, at)
             clause_end = stop.start() if stop else len(text)
-            symbols = "".join(word_symbols(text, *w.span(), offences) for w in WORD.finditer(text, start, clause_end))
-            found[clause_pattern(symbols)] += sum(s in "iht" for s in symbols)
-        return [min(found[p], MOST_COUNTED) for p in PATTERNS]
+            symbols = "".join(word_symbols(text, *w.span(), symbol_at) for w in WORD.finditer(text, start, clause_end))
+            inside = places[i : bisect_left(places, clause_end)]
+            found.setdefault(clause_pattern(symbols), []).extend(offences[p][1] for p in inside)
+        words = (found.get(p, []) for p in PATTERNS)
+        return [len(w) if len({*w}) > 1 else len({*w}) for w in words]
+
+
+def damped(counts: list[int]) -> np.ndarray:
+    """Each further offence adds less, without an end: 1 for one, 2 for three, 3 for seven."""
+    return np.log2(1.0 + np.array(counts))
 
 
 @dataclass(frozen=True)
@@ -159,7 +190,7 @@ class ToxicityModel:
     weights: list[float]
 
     def score(self, counts: list[int]) -> float:
-        return float(1 / (1 + np.exp(-self.intercept - np.dot(self.weights, counts))))
+        return float(1 / (1 + np.exp(-self.intercept - np.dot(self.weights, damped(counts)))))
 
 
 def learned_stems(sample: DataFrame) -> tuple[list[str], list[str]]:
@@ -187,17 +218,37 @@ def learned_stems(sample: DataFrame) -> tuple[list[str], list[str]]:
     return sure, [r.stem for r in longest if r.ratio < SURE_RATIO]
 
 
-def _fit(rows: list[tuple[list[int], int, int]], rounds: int = 30) -> tuple[float, list[float]]:
-    """Logistic regression over (counts, toxic texts, all texts), with a light pull to zero."""
-    x = np.array([[1.0, *counts] for counts, _, _ in rows])
+def _fit(rows: list[tuple[list[int], int, int]], rounds: int = 50) -> tuple[float, list[float]]:
+    """Logistic regression over (counts, toxic texts, all texts) with weights of zero or more and a light pull to the set ones.
+
+    So a pattern that few labelled texts have keeps about the weight that was set
+    for it. Few labels know threats, so an aimed one is never held for less than even
+    odds. One insult that is aimed at nobody may be meant otherwise, so it stays below the threshold.
+    """
+    x = np.array([[1.0, *damped(counts)] for counts, _, _ in rows])
     toxic, n = np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float)
-    w, pull = np.zeros(x.shape[1]), np.full(x.shape[1], 0.3)
-    pull[0] = 0.01
+    given = np.array([SET_INTERCEPT, *SET_WEIGHTS])
+    pull = np.array([0.01, *[0.3] * len(SET_WEIGHTS)])
+    least = np.array([-np.inf, *[0.0] * len(SET_WEIGHTS)])
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(n @ np.logaddexp(0, z) - toxic @ z + pull @ (w - given) ** 2 / 2)
+
+    w = given
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (toxic - n * p) - pull * w
-        w = w + np.clip(np.linalg.lstsq((x.T * (n * p * (1 - p))) @ x + np.diag(pull), slope, rcond=None)[0], -2, 2)
-    return float(w[0]), [max(0.0, float(v)) for v in w[1:]]
+        slope = x.T @ (toxic - n * p) - pull * (w - given)
+        free = (w > least) | (slope > 0)
+        curve = (x[:, free].T * (n * p * (1 - p))) @ x[:, free] + np.diag(pull[free])
+        step = np.zeros(len(w))
+        step[free] = np.linalg.solve(curve, slope[free])
+        after = next((v for v in (np.maximum(w + step / 2**k, least) for k in range(20)) if loss(v) < loss(w)), None)
+        if after is None:
+            break
+        w = after
+    alone = np.log(THRESHOLD / (1 - THRESHOLD)) - 0.05 - w[0]
+    return float(w[0]), [float(min(w[1], alone)), *w[2:-1].tolist(), float(max(w[-1], -w[0]))]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
@@ -211,8 +262,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     chosen = usable.filter(F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "doc_id"), F.lit(1_000_000)) / 1e6 < share)
     sample = write_scratch(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
     sure, hints = learned_stems(sample.dropna())
-    insults = sorted({*INSULTS, *sure})
-    hints = sorted({*hints} - {*insults})
+    insults, hints = sorted(sure), sorted(hints)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(insults, hints)
@@ -223,7 +273,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     counted = sample.select("toxic", "text").mapInArrow(count, "toxic int, counts array<int>")
     groups = counted.groupBy("counts").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).collect()
     if not sum(r.t for r in groups):
-        return ToxicityModel(insults, hints, -4.0, [2.5, 4.0, 0.5, 0.0, 4.0])
+        return ToxicityModel(insults, hints, SET_INTERCEPT, [*SET_WEIGHTS])
     intercept, weights = _fit(sorted((r.counts, r.t, r.n) for r in groups))
     return ToxicityModel(insults, hints, intercept, weights)
 

@@ -187,22 +187,45 @@ def test_clause_patterns():
     assert toxicity.clause_pattern("yonoi") == "denied insult" and toxicity.clause_pattern("nooooi") == "insult"
     assert toxicity.clause_pattern("ryi") == "denied insult"
     assert toxicity.clause_pattern("t") is None and toxicity.clause_pattern("toy") == "aimed threat"
+    assert toxicity.clause_pattern("yot") is None and toxicity.clause_pattern("toooy") is None and toxicity.clause_pattern("aooot") == "aimed threat"
+
+
+HARMLESS = [
+    "Vous êtes en retard.", "You need a stable connection.", "The trash is full. Take the trash out.", "You can kill the process.",
+    "Kill the process before you leave the room.", "She wants to shoot a film about clowns.", "Der Stab liegt neben dir.", "Du bist stabil im Netz.",
+    "Sie sind zu spät, der Müll ist voll.", "Vous avez une connexion stable.", "Tu peux tuer le processus.", "Tienes una conexión estable.",
+    "Usted puede matar el proceso.", "They killed time with your chess set.",
+]
+THREATENING = ["I will kill you.", "Ich werde dich umbringen!", "je vais te tuer", "Te voy a matar."]
+
+
+def test_harmless_sentences_and_threats_with_and_without_labels(spark):
+    # made-up labels in which some words mark toxic texts, "trash" among them
+    words = ["trash", "idiot", "blargo", "scum", "zorvek"]
+    rows = [(i, prose(i, 40) + (" " + " and ".join(random.Random(i).sample(words, 3)) if i % 8 == 0 else "")) for i in range(800)]
+    corpus = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(800)], "doc_id bigint, toxic int")
+    for model in (toxicity.fit_toxicity(corpus, labels), toxicity.fit_toxicity(corpus, labels.limit(0))):
+        reader = toxicity.ClauseReader(model.insults, model.hints)
+        scores = {t: model.score(reader.count(t)) for t in HARMLESS + THREATENING}
+        assert [t for t in HARMLESS if scores[t] >= toxicity.THRESHOLD] == []
+        assert [t for t in THREATENING if scores[t] < toxicity.THRESHOLD] == []
 
 
 @pytest.mark.parametrize("word", ["d'idiot", "l\u2019imb\u00e9cile", "'idiot'", "_idiot_", "pseudo-idiot", "2idiot", "\u00b2idiot"])
 def test_insults_inside_a_word_count(word):
-    reader = toxicity.ClauseReader([*toxicity.INSULTS], [])
+    reader = toxicity.ClauseReader()
     assert reader.count(f"so {word} there") == [1, 0, 0, 0, 0]
     assert reader.count(f"'you' {word}") == [0, 1, 0, 0, 0]
     assert reader.count(f"that isn't {word}") == [0, 0, 1, 0, 0]
 
 
 def test_long_clauses_are_read_from_their_start():
-    reader = toxicity.ClauseReader([*toxicity.INSULTS], [])
+    reader = toxicity.ClauseReader()
     far = " word" * 500
-    assert reader.count(f"you{far} kill") == [0, 0, 0, 0, 1]
+    assert reader.count(f"dich{far} kill") == [0, 0, 0, 0, 1]
     assert reader.count(f"they said{far} idiot") == [0, 0, 1, 0, 0]
-    assert reader.count(f"idiot, you{far} idiot. idiot") == [2, 1, 0, 0, 0]
+    assert reader.count(f"idiot, you{far} idiot. scum") == [2, 1, 0, 0, 0]
 
 
 def test_words_of_a_rare_language_are_learned(spark):
