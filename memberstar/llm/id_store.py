@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memberstar.llm.tokens import ROWS_AT_ONCE, default_tokenizer_file, read_tokenizer, worker_encoder
+from memberstar.llm.tokens import ROWS_AT_ONCE, TextEncoder, default_tokenizer_file, read_tokenizer
 from memberstar.sources.scratch import scratch_path
 from memberstar.sources.tables import table_path
 
@@ -151,7 +151,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int =
     definition, root = read_tokenizer(tokenizer_file), _uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = worker_encoder(definition), TaskContext.get().partitionId()
+        encoder, part = TextEncoder(definition), TaskContext.get().partitionId()
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         path = f"{root}/shard-{part:06d}-{uuid.uuid4().hex}"
         files, where = fs.FileSystem.from_uri(path)

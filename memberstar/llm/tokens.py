@@ -28,7 +28,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 CACHED_PIECES = 400_000
 LONGEST_MARK, KEPT_MARKS = 4, 50_000
 # Texts encoded before their ids are handed back, which bounds a worker's memory.
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 200
 
 
 def default_tokenizer_file() -> str:
@@ -109,17 +109,6 @@ class TextEncoder(dict):
         return b"".join(map(self._word, self.words.findall(first))) + b"".join(map(self.__getitem__, rest))
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
-def worker_encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder that a Python worker keeps from task to task, since building one takes as long as encoding a few megabytes."""
-    if tokenizer_json not in _encoders:
-        _encoders.clear()
-        _encoders[tokenizer_json] = TextEncoder(tokenizer_json)
-    return _encoders[tokenizer_json]
-
-
 def read_tokenizer(tokenizer_file: str) -> str:
     """The tokenizer's definition, read where the job starts, so that executors need no copy of the file."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -142,7 +131,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     end = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = worker_encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, start = TextEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = [encoder.encode(t) + end for t in batch.column(1).to_pylist()]
             counts = [len(x) // 4 for x in ids]
