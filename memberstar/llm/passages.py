@@ -5,8 +5,8 @@ where it is smallest among the words around, so where a text is cut depends on a
 few words there only: whatever is inserted before a passage, its chunks stay the
 same. As many neighbouring chunks as make up the fewest words of a passage are
 compared by one digest, so phrases that come from different documents never add
-up to a passage. Only the chunks at both ends of a passage,
-about ten words each, may go unnoticed.
+up to a passage. A few words at both ends of a passage may go unnoticed. Of
+passages of 20 words nine in ten are found, of shorter ones fewer.
 """
 
 from __future__ import annotations
@@ -22,18 +22,19 @@ from memberstar.llm.hashing import BYTE_VALUES, mix, span_hashes, word_spans
 from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import table_path
 
-AROUND = 3  # words on either side that a chunk's first word is compared with
+AROUND = 1  # words on either side that a chunk's first word is compared with
 LONG_WORD = 48  # longer words, as in scripts without spaces, may be cut at any character
-FEWEST_WORDS = 16
+FEWEST_WORDS = 13
 BROADCAST_DOCUMENTS = 200_000
 
-SPAN_SCHEMA = "doc_id bigint, start int, stop int, word int, n_words int, digest bigint"
+# Both ends of a span are packed into one number each, characters above words, so that little is shuffled.
+SPAN_SCHEMA = "doc_id bigint, opens bigint, closes bigint, digest bigint"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At every byte the gear hash of the 16 bytes up to it: each byte's value, shifted once for every byte after it."""
+    """At every byte the gear hash of the 8 bytes up to it: each byte's value, shifted once for every byte after it."""
     h = BYTE_VALUES[data]
-    for width in (1, 2, 4, 8):
+    for width in (1, 2, 4):
         earlier = np.zeros_like(h)
         earlier[width:] = h[:-width] << np.uint64(width)
         h = h + earlier
@@ -41,11 +42,10 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_spans(text: str, fewest_words: int = FEWEST_WORDS) -> tuple[np.ndarray, ...]:
-    """From each chunk on, and up to each chunk, the fewest chunks in a row that have ``fewest_words``.
+    """From each chunk on, and up to the text's end, the fewest chunks in a row that have ``fewest_words``.
 
-    So the spans inside any row of chunks with that many words overlap and cover it
-    all. Start and end of each span in characters, the number of words before it
-    and in it, and its digest.
+    Neighbouring spans overlap. Start and end of each span in characters, the number
+    of words before it and in it, and its digest.
     """
     data = np.frombuffer(text.encode(), np.uint8)
     starts, ends = word_spans(data)
@@ -70,14 +70,14 @@ def chunk_spans(text: str, fewest_words: int = FEWEST_WORDS) -> tuple[np.ndarray
     end = np.minimum(ends[word_of_end], after)
     words = np.maximum(1, np.searchsorted(starts, after) - np.searchsorted(starts, begin))
     before = np.concatenate([[0], np.cumsum(words)])
-    every = np.arange(len(words))
-    onward = np.searchsorted(before, before[:-1] + fewest_words) - 1
-    back = np.searchsorted(before, before[1:] - fewest_words, "right") - 1
-    starts_one, ends_one = onward < len(words), (back >= 0) & (onward[back] != every)
-    # two chunks that are long enough alone are linked by a span over both
-    linked = np.flatnonzero((words[:-1] >= fewest_words) & (words[1:] >= fewest_words))
-    first = np.concatenate([every[starts_one], back[ends_one], linked])
-    last = np.concatenate([onward[starts_one], every[ends_one], linked + 1])
+    last = np.searchsorted(before, before[:-1] + fewest_words) - 1
+    first = np.flatnonzero(last < len(words))
+    # the words at the end of the text have a span up to there
+    tail = np.searchsorted(before, before[-1:] - fewest_words, "right") - 1
+    tail = tail[(tail >= 0) & ~np.isin(tail, first[last[first] == len(words) - 1])]
+    # a chunk that is long enough alone is linked to the next by a span over both
+    linked = np.flatnonzero(words[:-1] >= fewest_words)
+    first, last = np.concatenate([first, tail, linked]), np.concatenate([last[first], np.full(len(tail), len(words) - 1), linked + 1])
     begin, end, word = begin[first], end[last], before[first]
     characters = np.concatenate([[0], np.cumsum(is_character)])
     return characters[begin], characters[end], word, before[last + 1] - word, span_hashes(data, begin, end).view(np.int64)
@@ -92,11 +92,11 @@ def document_spans(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFra
                 part = batch.slice(at, 500)
                 found = [chunk_spans(t or "", fewest_words) for t in part.column(1).to_pylist()]
                 counts = [len(x[0]) for x in found]
-                *places, digest = (np.concatenate(x) for x in zip(*found))
+                start, stop, word, n_words, digest = (np.concatenate(x).astype(np.int64) for x in zip(*found))
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(x.astype(np.int32)) for x in places), pa.array(digest.astype(np.int64))],
-                    names=["doc_id", "start", "stop", "word", "n_words", "digest"],
+                    [ids, pa.array(start << 32 | word), pa.array(stop << 32 | word + n_words), pa.array(digest)],
+                    names=["doc_id", "opens", "closes", "digest"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").filter("doc_id IS NOT NULL")
@@ -117,17 +117,22 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     agree by chance.
     """
     spans = document_spans(docs, fewest_words)
-    shared = spans.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last")
-    again = spans.join(shared.drop("last"), "digest").filter("doc_id > first_doc_id").drop("digest")
+    seen = spans.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    # written first, so that the join can split a passage that very many documents have
+    shared = write_scratch(seen.filter("first_doc_id < last").drop("last"), "shared-spans")
+    again = spans.join(shared, "digest").filter("doc_id > first_doc_id").drop("digest")
     # spans that overlap make up one passage
-    in_order = Window.partitionBy("doc_id").orderBy("word", "n_words", "start")
-    reached = F.max(F.col("word") + F.col("n_words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = again.withColumn("opens", F.when(F.col("word") < reached, 0).otherwise(1))
-    passages = opens.withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return passages.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("length"),
-        (F.max(F.col("word") + F.col("n_words")) - F.min("word")).cast("bigint").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
-    ).drop("passage")
+    earlier = Window.partitionBy("doc_id").orderBy("opens", "closes").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("opens") >= F.max("closes").over(earlier), F.lit(True)).cast("int")
+    passage = F.sum("apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
+    merged = again.withColumn("apart", apart).withColumn("passage", passage).groupBy("doc_id", "passage").agg(
+        F.min("opens").alias("opens"), F.max("closes").alias("closes"), F.min("first_doc_id").alias("first_doc_id")
+    )
+    start, words = F.shiftright("opens", 32), F.lit(2**32 - 1)
+    return merged.select(
+        "doc_id", start.cast("int").alias("start"), (F.shiftright("closes", 32) - start).cast("int").alias("length"),
+        (F.col("closes").bitwiseAND(words) - F.col("opens").bitwiseAND(words)).alias("n_words"), "first_doc_id",
+    )
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

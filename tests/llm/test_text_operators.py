@@ -164,10 +164,38 @@ def test_spans_cover_and_link_all_chunks_of_a_text():
 def test_phrases_of_different_documents_are_no_passage(spark):
     words = prose(200, 80).split()  # each earlier text has 15 of them in a row
     texts = [f"{prose(300 + i, 30)} {' '.join(words[i : i + 15])} {prose(400 + i, 30)}" for i in range(66)] + [" ".join(words)]
-    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), fewest_words=16)
     assert found.collect() == []
 
 
+def test_passages_are_the_runs_of_words_that_a_search_finds(spark):
+    planted = {20: 100, 30: 60, 60: 40}
+    texts, expected = {}, {}
+    for n in (n for n, count in planted.items() for _ in range(count)):
+        i = 2 * len(expected) + 1
+        shared = prose(5000 + i, n)
+        texts[i] = f"{prose(6000 + i, 40)} {shared} {prose(7000 + i, 25)}"
+        texts[i + 1] = f"{prose(8000 + i, 33)} {shared} {prose(9000 + i, 50)}"
+        expected[i + 1] = n
+    texts |= {1001: prose(4000, 12), 1002: prose(4000, 12) + " " + prose(4001, 40), 1003: None, 1004: ""}
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    runs = {}  # by a plain search: every document's rows of the fewest words that an earlier one has
+    earliest = {}
+    for i, text in sorted(texts.items()):
+        words = (text or "").split()
+        for at in range(len(words) - passages.FEWEST_WORDS + 1):
+            run = tuple(words[at : at + passages.FEWEST_WORDS])
+            if earliest.setdefault(run, i) < i:
+                runs.setdefault(i, set()).update(range(at, at + passages.FEWEST_WORDS))
+    hits = Counter()
+    for r in found:
+        before = len(texts[r.doc_id][: r.start].split())
+        assert set(range(before, before + r.n_words)) <= runs[r.doc_id] and r.first_doc_id == r.doc_id - 1
+        assert len(texts[r.doc_id][r.start : r.start + r.length].split()) == r.n_words
+        hits[expected[r.doc_id]] += 1
+    assert all(0.9 * count <= hits[n] <= count for n, count in planted.items()), hits
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     def text(i):
         return " ".join(random.Random(i).choices(["the", "and", "house", "with"] if i % 2 else ["der", "und", "haus", "mit"], k=12))
