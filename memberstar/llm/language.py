@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberstar.llm.worker_memory import returns_memory
 from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import table_path
 
@@ -157,6 +158,7 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, most_co
     if not names:
         return [], ContextTrees(0)
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, name in enumerate(names):
@@ -200,6 +202,7 @@ def predict_languages(docs: DataFrame, names: list[str], trees: ContextTrees) ->
     model = docs.sparkSession.sparkContext.broadcast(trees)  # its size is bounded when it is learned
     letter = regex.compile(r"\p{L}")
 
+    @returns_memory
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, starts = _bytes_of(batch.column(1))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from memberstar.operators.components import connected_components
 from memberstar.llm.hashing import LOWER, mix, span_hashes, word_spans
+from memberstar.llm.worker_memory import returns_memory
 from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import table_path
 
@@ -98,6 +99,7 @@ FINGERPRINT_SCHEMA = "doc_id bigint, n_shingles bigint, content binary, signatur
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document the size and a digest of its shingle set, its packed signature and the key of each band."""
 
+    @returns_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, contents, signatures, bands = [], [], [], []
@@ -132,6 +134,7 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_text, known = None, np.zeros(0, np.uint64)
         for batch in batches:
@@ -159,6 +162,7 @@ def links_across_groups(docs: DataFrame, members: DataFrame, words: int, percent
     """
     ids = write_scratch(members.select("doc_id").distinct(), "open-ids")
 
+    @returns_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t, words) for t in batch.column(1).to_pylist()]

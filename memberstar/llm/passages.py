@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberstar.llm.hashing import BYTE_VALUES, mix, span_hashes, word_spans
+from memberstar.llm.worker_memory import returns_memory
 from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import table_path
 
@@ -86,10 +87,11 @@ def chunk_spans(text: str, fewest_words: int = FEWEST_WORDS) -> tuple[np.ndarray
 def document_spans(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """The spans of all texts that :func:`chunk_spans` finds."""
 
+    @returns_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 found = [chunk_spans(t or "", fewest_words) for t in part.column(1).to_pylist()]
                 counts = [len(x[0]) for x in found]
                 start, stop, word, n_words, digest = (np.concatenate(x).astype(np.int64) for x in zip(*found))

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from memberstar.llm.worker_memory import returns_memory
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
@@ -130,6 +131,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     definition = read_tokenizer(tokenizer_file)
     end = struct.pack("<I", end_id)
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = TextEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):

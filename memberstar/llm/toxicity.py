@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberstar.llm.language import held_out
+from memberstar.llm.worker_memory import returns_memory
 from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import table_path
 
@@ -264,6 +265,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     sure, hints = learned_stems(sample.dropna())
     insults, hints = sorted(sure), sorted(hints)
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(insults, hints)
         for batch in batches:
@@ -285,6 +287,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     offences. Repeated rows are scored alike; an empty table gives no rows.
     """
 
+    @returns_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(model.insults, model.hints)
         for batch in batches:
@@ -298,6 +301,7 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRES
     """The documents that score below ``threshold``, with all their columns."""
     at = docs.columns.index("text")
 
+    @returns_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(model.insults, model.hints)
         for batch in batches:
