@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two integer columns a and b. Each round points all neighbours
     of a node at the smallest among them, first the larger neighbours, then the
     smaller ones (the published alternating-star method), until nothing changes.
-    All steps are aggregates and joins, so a node with very many links is split
-    like any frequent key, and each round's links are written to shared storage.
+    Each round's links, and the smallest neighbours they are joined with, are
+    written to shared storage: a join with a written table can split a node that
+    has very many links, one with an aggregate of the same rows can't.
     """
     larger, smaller = F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
     stars = write_scratch(links.filter("a != b").select(larger, smaller).distinct(), "links")
@@ -26,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
         state = size
         both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        least = write_scratch(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = write_scratch(large.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
         small = large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = write_scratch(small.union(least).distinct(), "links")

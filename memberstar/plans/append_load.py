@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from memberstar.plans.core_load import build_core_tables, check_core
 from memberstar.sources.intake import first_deliveries
+from memberstar.sources.scratch import write_scratch
 from memberstar.sources.tables import path_exists
 
 # Id column of each appended table whose sequence continues across loads.
-SEQUENCES = {
+CORE_SEQUENCES = {
     "insurance_raw": "row_id",
     "insurance_rejects": "reject_id",
     "person": "person_id",
     "insurance_policy": "policy_id",
 }
+WAREHOUSE_SEQUENCES = {"dim_person": "person_key", "fact_insurance_charge": "fact_id"}
+SEQUENCES = CORE_SEQUENCES | WAREHOUSE_SEQUENCES
+COMMIT_SCHEMA = "load string, published_at timestamp, " + ", ".join(f"{c} bigint" for c in SEQUENCES.values())
 
 
 class AppendStore:
@@ -33,7 +37,7 @@ class AppendStore:
 
     Each commit row also records the largest id of every sequence after that
     load, so the next load finds where to continue from the small commit log
-    instead of scanning the tables.
+    instead of scanning the tables. Loads without a warehouse leave its keys null.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -46,7 +50,7 @@ class AppendStore:
     def commits(self, before: str | None = None) -> DataFrame | None:
         if not path_exists(self.spark, self._commits()):
             return None
-        log = self.spark.read.parquet(self._commits())
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits())
         return log if before is None else log.filter(F.col("load") < before)
 
     def loads(self, before: str | None = None) -> list[str]:
@@ -70,9 +74,8 @@ class AppendStore:
         """Commit ``load`` with the sequences' largest ids after it; committing it again changes nothing."""
         if load in self.loads():
             return
-        cols = ", ".join(f"{c} bigint" for c in SEQUENCES.values())
-        row = (load, _dt.datetime.now(_dt.timezone.utc), *[high_marks[c] for c in SEQUENCES.values()])
-        log = self.spark.createDataFrame([row], f"load string, published_at timestamp, {cols}")
+        row = (load, _dt.datetime.now(_dt.timezone.utc), *[high_marks.get(c) for c in SEQUENCES.values()])
+        log = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self._commits())
 
 
@@ -83,10 +86,11 @@ def files_landed(lines: DataFrame, before: _dt.datetime | None = None, since: _d
         first = first.filter(F.col("landed_at") < F.lit(before).cast("timestamp"))
     if since is not None:
         first = first.filter(F.col("landed_at") >= F.lit(since).cast("timestamp"))
-    return lines.join(first.select("file_name"), "file_name", "left_semi")
+    # written first, so that the join can split a file that holds very many lines
+    return lines.join(write_scratch(first.select("file_name"), "files-landed"), "file_name", "left_semi")
 
 
-def _next_ids(store: AppendStore, before: str | None = None) -> dict[str, int]:
+def next_ids(store: AppendStore, before: str | None = None) -> dict[str, int]:
     """1 + the largest id of each sequence over the published loads before ``before`` (1 when empty)."""
     log = store.commits(before)
     tops = log.agg(*[F.max(c).alias(c) for c in SEQUENCES.values()]).first() if log is not None else None
@@ -100,7 +104,7 @@ def write_core_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt
     ids start after the largest published ones, so keys stay unique across loads
     by construction; the checks run on the new load's rows.
     """
-    nxt = _next_ids(store, before=load)
+    nxt = next_ids(store, before=load)
     core = build_core_tables(
         lines, run_ts,
         first_row_id=nxt["insurance_raw"], first_person_id=nxt["person"],
@@ -108,7 +112,7 @@ def write_core_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt
     )
     written = {t: store.write(df, load, t) for t, df in core.tables.items()}
     check_core(written)
-    return written, {col: nxt[t] - 1 + written[t].count() for t, col in SEQUENCES.items()}
+    return written, {col: nxt[t] - 1 + written[t].count() for t, col in CORE_SEQUENCES.items()}
 
 
 def append_load(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.datetime) -> None:

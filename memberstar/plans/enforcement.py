@@ -48,8 +48,9 @@ def _repeated(rows: DataFrame, key: str, column: str) -> DataFrame:
     """Mark the rows whose value of ``column`` a sound row with a smaller key has too."""
     sound = rows.filter(F.col("reason").isNull() & F.col(column).isNotNull()).select(key, column)
     shared = sound.groupBy(column).agg(F.min(key).alias("_first"), F.max(key).alias("_last")).filter("_first < _last")
+    shared = write_scratch(shared, "shared-values")  # so that the join can split a value that very many rows have
     later = sound.join(shared, column).filter(F.col(key) > F.col("_first"))
-    later = write_scratch(later.select(F.col(key).alias("_key"), F.col(column).alias("_value")).distinct(), "repeated-values")
+    later = write_scratch(later.select(F.col(key).alias("_key"), F.col(column).alias("_value")), "repeated-values").distinct()
     joined = rows.join(later, (rows[key] == later["_key"]) & (rows[column] == later["_value"]), "left")
     return joined.withColumn("reason", F.coalesce("reason", F.when(F.col("_key").isNotNull(), "repeated value"))).drop("_key", "_value")
 

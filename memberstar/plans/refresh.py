@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from memberstar.operators import dimensions, facts
 from memberstar.operators.keys import assign_dense_keys
-from memberstar.plans.append_load import AppendStore, write_core_load
+from memberstar.plans.append_load import WAREHOUSE_SEQUENCES, AppendStore, next_ids, write_core_load
 from memberstar.plans.warehouse import check_warehouse
 from memberstar.sources.intake import first_deliveries
 from memberstar.sources.tables import LOOKUP_TABLES, TABLE_SCHEMAS
@@ -24,18 +24,14 @@ from memberstar.sources.tables import LOOKUP_TABLES, TABLE_SCHEMAS
 LOOKUP_SOURCES = {"dim_sex": ("person", "sex"), "dim_smoker": ("health_profile", "smoker"), "dim_region": ("person", "region")}
 
 
-def _next_key(earlier: DataFrame | None, key: str) -> int:
-    """One more than the largest key of earlier loads."""
-    return ((earlier.agg(F.max(key)).first()[0] if earlier is not None else None) or 0) + 1
-
-
 def refresh_warehouse(lines: DataFrame, store: AppendStore, load: str, run_ts: _dt.datetime) -> bool:
     """Load those files of ``lines`` that no earlier load took; False when there are none.
 
     Ids and keys continue after the largest of earlier loads. The load's rows are
     checked against each other, the whole calendar and the whole lookups before
     publishing; keys of persons and facts cannot meet earlier ones, since all
-    new ones are larger.
+    new ones are larger. The largest keys stand in the commit log, so persons and
+    facts of earlier loads are not read.
     """
     if load in store.loads():
         return False
@@ -64,14 +60,16 @@ def refresh_warehouse(lines: DataFrame, store: AppendStore, load: str, run_ts: _
 
     source = dimensions.merge_source(
         dimensions.person_attributes(core["person"], core["health_profile"]), *[whole[n] for n in LOOKUP_TABLES])
-    people = assign_dense_keys(source, ["person_id"], "person_key", start=_next_key(store.read("dim_person"), "person_key"))
+    first = next_ids(store, before=load)
+    people = assign_dense_keys(source, ["person_id"], "person_key", start=first["dim_person"])
     people = people.withColumn("created_utc", F.lit(run_ts).cast("timestamp")).select(*dimensions.PERSON_DIM_COLUMNS)
     whole["dim_person"] = store.write(people, load, "dim_person")
     fact = facts.load_fact(core["insurance_policy"], core["policy_charge"], whole["dim_person"], whole["dim_date"], run_ts,
-                           first_fact_id=_next_key(store.read("fact_insurance_charge"), "fact_id"))
+                           first_fact_id=first["fact_insurance_charge"])
     whole["fact_insurance_charge"] = store.write(fact, load, "fact_insurance_charge")
     check_warehouse(whole, require_columns=True)
-    store.publish(load, marks)
+    keys = {column: first[table] - 1 + whole[table].count() for table, column in WAREHOUSE_SEQUENCES.items()}
+    store.publish(load, marks | keys)
     return True
 
 

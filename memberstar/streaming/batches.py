@@ -9,6 +9,8 @@ batches, so a replayed batch sees exactly what its first attempt saw.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from memberstar.sources.tables import path_exists
@@ -32,6 +34,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+# Every so many batches, a stream writes its whole state anew, so that later batches need not read all earlier ones.
+COMPACT_EVERY = 100
+
+
 class BatchOutputs:
     """Per-batch output folders ``root/<name>/batch=<id>`` of one streaming query."""
 
@@ -50,24 +56,23 @@ class BatchOutputs:
 
     def batches(self, name: str, before: int | None = None, after: int | None = None) -> list[str]:
         """Finished batch folders of ``name`` (ids below ``before`` and above ``after`` when given), in batch order."""
+        return list(self._finished(name, before, after))
+
+    def _finished(self, name: str, before: int | None, after: int | None, newest_first: bool = False) -> Iterator[str]:
         base = self._dir(name)
         if not path_exists(self.spark, base):
-            return []
+            return
         p, fs = _hadoop(self.spark, base)
-        found = []
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            if not leaf.startswith("batch="):
-                continue
-            bid = int(leaf.split("=", 1)[1])
-            if before is not None and bid >= before:
-                continue
-            if after is not None and bid <= after:
-                continue
-            full = f"{base}/{leaf}"
-            if path_exists(self.spark, full + "/_SUCCESS"):
-                found.append((bid, full))
-        return [f for _, f in sorted(found)]
+        leaves = [status.getPath().getName() for status in fs.listStatus(p)]
+        ids = sorted((self.batch_id_of(leaf) for leaf in leaves if leaf.startswith("batch=")), reverse=newest_first)
+        for bid in ids:
+            wanted = (before is None or bid < before) and (after is None or bid > after)
+            if wanted and path_exists(self.spark, self.batch_path(name, bid) + "/_SUCCESS"):
+                yield self.batch_path(name, bid)
+
+    def newest(self, name: str, before: int | None = None) -> str | None:
+        """The last finished batch folder of ``name``."""
+        return next(self._finished(name, before, None, newest_first=True), None)
 
     @staticmethod
     def batch_id_of(path: str) -> int:
@@ -79,3 +84,15 @@ class BatchOutputs:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_compacted(self, name: str, compacted: str, schema: str, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, from the newest whole set in ``compacted`` and the batches of ``name`` after it.
+
+        A whole set written by a batch stands for all batches up to that one, so
+        few folders are opened however long the stream has run.
+        """
+        whole = self.newest(compacted, before)
+        if whole is None:
+            return self.read(name, schema, before)
+        later = self.read(name, schema, before, after=self.batch_id_of(whole))
+        return self.spark.read.schema(schema).parquet(whole).unionByName(later)

@@ -20,12 +20,11 @@ from memberstar.plans.append_load import AppendStore, append_load
 from memberstar.plans.staging import type_and_label
 from memberstar.sources.intake import field_columns, utc_date, utc_hour
 from memberstar.sources.tables import TABLE_SCHEMAS
-from memberstar.streaming.batches import BatchOutputs, stream_path
+from memberstar.streaming.batches import COMPACT_EVERY, BatchOutputs, stream_path
 
 SEEN_SCHEMA = "file_name string, first_landed timestamp"
-# Output holding the whole set of seen files, written every SEEN_COMPACT_EVERY batches.
+# Output holding the whole set of seen files, written every so many batches.
 SEEN_ALL = "seen_all"
-SEEN_COMPACT_EVERY = 100
 # Landing files a micro-batch takes at most, so that a backlog is worked off in bounded steps.
 MAX_FILES_PER_BATCH = 1000
 
@@ -50,18 +49,17 @@ def run_until_drained(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def seen_before(outputs: BatchOutputs, batch_id: int) -> DataFrame:
-    """Files first seen in batches before ``batch_id``: the newest compacted set plus the batches after it."""
-    compacted = outputs.batches(SEEN_ALL, before=batch_id)
-    if not compacted:
-        return outputs.read("seen", SEEN_SCHEMA, before=batch_id)
-    base = outputs.spark.read.schema(SEEN_SCHEMA).parquet(compacted[-1])
-    later = outputs.read("seen", SEEN_SCHEMA, before=batch_id, after=BatchOutputs.batch_id_of(compacted[-1]))
-    return base.unionByName(later)
+    """Every file of the batches before ``batch_id``, with the landed_at that counts."""
+    seen = outputs.read_compacted("seen", SEEN_ALL, SEEN_SCHEMA, before=batch_id)
+    return seen.groupBy("file_name").agg(F.min("first_landed").alias("first_landed"))  # a file stands in every batch that had it
 
 
 def first_delivery_lines(batch: DataFrame, outputs: BatchOutputs, batch_id: int,
-                         compact_every: int = SEEN_COMPACT_EVERY) -> DataFrame:
-    """Lines of ``batch`` that belong to their file's earliest delivery; records newly seen files.
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Lines of ``batch`` that belong to their file's earliest delivery; records the batch's files.
+
+    The files are written before the lines are joined with them, so that the join
+    can split a file that holds most of a batch.
 
     Every ``compact_every``-th batch also writes the whole set of seen files,
     so later batches read that one set and the few batches after it rather
@@ -70,17 +68,12 @@ def first_delivery_lines(batch: DataFrame, outputs: BatchOutputs, batch_id: int,
     seen = seen_before(outputs, batch_id)
     here = batch.groupBy("file_name").agg(F.min("landed_at").alias("_batch_first"))
     firsts = here.join(seen, "file_name", "left").select(
-        "file_name",
-        F.coalesce("first_landed", "_batch_first").alias("first_landed"),
-        F.col("first_landed").isNull().alias("_new"),
-    )
-    outputs.write(firsts.filter("_new").select("file_name", "first_landed"), "seen", batch_id)
+        "file_name", F.coalesce("first_landed", "_batch_first").alias("first_landed"))
+    outputs.write(firsts, "seen", batch_id)
+    mine = outputs.spark.read.schema(SEEN_SCHEMA).parquet(outputs.batch_path("seen", batch_id))
     if (batch_id + 1) % compact_every == 0:
-        mine = outputs.spark.read.schema(SEEN_SCHEMA).parquet(outputs.batch_path("seen", batch_id))
-        outputs.write(seen.unionByName(mine), SEEN_ALL, batch_id)
-    return batch.join(firsts.select("file_name", "first_landed"), "file_name").filter(
-        F.col("landed_at") == F.col("first_landed")
-    ).drop("first_landed")
+        outputs.write(seen.unionByName(mine).distinct(), SEEN_ALL, batch_id)
+    return batch.join(mine, "file_name").filter(F.col("landed_at") == F.col("first_landed")).drop("first_landed")
 
 
 def landing_counts(stream: DataFrame, outputs: BatchOutputs) -> DataFrame:

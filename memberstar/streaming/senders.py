@@ -32,9 +32,9 @@ def silent_senders(stream: DataFrame, outputs: BatchOutputs, pause: _dt.timedelt
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = outputs.batches("state", before=batch_id)[-1:]
+        earlier = outputs.newest("state", before=batch_id)
         spark = outputs.spark
-        state = spark.read.schema(STATE_SCHEMA).parquet(*earlier) if earlier else spark.createDataFrame([], STATE_SCHEMA)
+        state = spark.read.schema(STATE_SCHEMA).parquet(earlier) if earlier else spark.createDataFrame([], STATE_SCHEMA)
         landed = batch.select("feed", "landed_at").distinct().join(state.select("feed", "last_landed_at"), "feed", "left")
         landings = landed.filter("last_landed_at IS NULL OR landed_at > last_landed_at").select("feed", "landed_at", F.lit(False).alias("alerted"))
         landings = landings.union(state.select("feed", "last_landed_at", "alerted"))

@@ -1,7 +1,15 @@
 """Physical plans: no Python in the hot path, no cartesian products, pruned scans, no global windows."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from memberstar.jobs import reports, staging, warehouse
+from memberstar.operators import components
 from memberstar.operators.keys import assign_dense_keys
+from memberstar.plans import append_load, enforcement
+from memberstar.plans import warehouse as wh
+from memberstar.streaming import intake
+from memberstar.streaming.batches import BatchOutputs
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -26,12 +34,9 @@ def test_flagship_plan(spark, sf001):
     assert "SinglePartition" not in text
 
 
-def test_hot_policy_holder_is_split_across_tasks(spark, sf01):
-    """A holder with every policy: adaptive execution splits that person_id's join partition."""
-    from pyspark.sql import functions as F
-
-    from memberstar.plans import warehouse as wh
-
+@pytest.fixture
+def small_skew(spark):
+    """Settings under which adaptive execution splits partitions of a few kilobytes, as it does large ones."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -43,21 +48,76 @@ def test_hot_policy_holder_is_split_across_tasks(spark, sf01):
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    try:
-        t = wh.read_inputs(spark, sf01)
-        # made-up hot key: person 1 holds every policy
-        t["insurance_policy"] = t["insurance_policy"].withColumn("person_id", F.lit(1).cast("bigint"))
-        report = wh.star(t).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-        total = sum(r["n"] for r in report.collect())
-        plan = report._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert "skew=true" in plan
-    assert total > 0
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The executed plans of all tables that the given module writes to shared storage."""
+    def watch(module):
+        plans, write = [], module.write_scratch
+
+        def record(df, name):
+            plans.append(executed_plan(df))
+            return write(df, name)
+
+        monkeypatch.setattr(module, "write_scratch", record)
+        return plans
+
+    return watch
+
+
+def test_hot_policy_holder_is_split_across_tasks(spark, sf01, small_skew):
+    """A holder with every policy: adaptive execution splits that person_id's join partition."""
+    t = wh.read_inputs(spark, sf01)
+    # made-up hot key: person 1 holds every policy
+    t["insurance_policy"] = t["insurance_policy"].withColumn("person_id", F.lit(1).cast("bigint"))
+    report = wh.star(t).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    assert "skew=true" in executed_plan(report)
+    assert sum(r["n"] for r in report.collect()) > 0
+
+
+def _mostly_one_file(spark):
+    """Made-up landed lines, most of them of one file."""
+    name = F.when(F.col("id") % 50 > 0, "hot").otherwise(F.concat(F.lit("f"), "id"))
+    landed = F.lit("2024-01-01").cast("timestamp")
+    return spark.range(0, 40000, 1, 8).select(name.alias("file_name"), landed.alias("landed_at"), F.col("id").alias("line_no"))
+
+
+def test_hot_file_is_split_when_new_files_are_chosen(spark, small_skew):
+    assert "skew=true" in executed_plan(append_load.files_landed(_mostly_one_file(spark)))
+
+
+def test_hot_file_is_split_in_a_stream(spark, small_skew, tmp_path):
+    lines = intake.first_delivery_lines(_mostly_one_file(spark), BatchOutputs(spark, str(tmp_path)), 0)
+    assert "skew=true" in executed_plan(lines)
+    assert lines.count() == 40000
+
+
+def test_hot_value_is_split_when_repeated_values_are_sought(spark, small_skew, written_plans):
+    plans = written_plans(enforcement)
+    rows = spark.range(0, 40000, 1, 8).select("id", F.when(F.col("id") % 50 > 0, 0).otherwise(F.col("id")).alias("v"), F.lit(None).cast("string").alias("reason"))
+    marked = enforcement._repeated(rows, "id", "v")
+    assert any("skew=true" in p for p in plans)
+    assert marked.filter("reason IS NOT NULL").count() == 39200
+
+
+def test_node_with_very_many_links_is_split(spark, small_skew, written_plans):
+    plans = written_plans(components)
+    links = spark.range(1, 40000, 1, 8).select(F.when(F.col("id") % 50 > 0, 0).otherwise(F.col("id") - 1).alias("a"), F.col("id").alias("b"))
+    groups = components.connected_components(links)
+    assert any("skew=true" in p for p in plans)
+    assert groups.filter("component = 0").count() == 39999
 
 
 def test_report_plans_stay_in_the_jvm(spark, sf001):

@@ -68,15 +68,18 @@ def test_restart_resumes_from_checkpoint(spark, sf001, landing_dir):
     assert_same_rows(intake.reject_counts_by_hour(again, outputs), streams_sql.REJECT_HOURS_SQL, sf001)
 
 
-def test_merge_person_stream(spark, sf001):
+@pytest.mark.parametrize("compact_every", [100, 2])
+def test_merge_person_stream(spark, sf001, compact_every):
     folder = tempfile.mkdtemp(prefix="persons-", dir="/tmp")
     person = spark.read.parquet(f"{sf001}/person.parquet")
     person.orderBy("created_at").repartition(4, F.year("created_at")).write.mode("overwrite").parquet(folder + "/p")
     t = wh.read_inputs(spark, sf001)
     d = wh.extend_dimensions(t)
     stream = persons.read_person_stream(spark, folder + "/p", 1)
-    out = persons.merge_person_stream(stream, _outputs(spark), t["dim_person"], t["health_profile"],
-                                      d.dim_sex, d.dim_smoker, d.dim_region, run_timestamp())
+    outputs = _outputs(spark)
+    out = persons.merge_person_stream(stream, outputs, t["dim_person"], t["health_profile"],
+                                      d.dim_sex, d.dim_smoker, d.dim_region, run_timestamp(), compact_every)
+    assert len(outputs.batches("dim_person_all")) == len(outputs.batches("dim_person")) // compact_every
     assert_same_rows(out.select("person_id", "age", "children", "sex_key", "smoker_key", "region_key"),
                      streams_sql.MERGED_PERSON_VALUES_SQL, sf001)
     given = spark.read.parquet(f"{sf001}/dim_person.parquet")
