@@ -322,23 +322,6 @@ def warehouse_column_problems(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def fit_violations(df: DataFrame, key: str, types: dict[str, str] | None = None,
-                   widths: dict[str, int] | None = None) -> DataFrame:
-    """(column_name, key_value) for values that do not fit their declared type or text width.
-
-    A value fails its type when it is not NULL but casting it gives NULL (for
-    example a parsed integer too large for a one-byte column); a text fails its
-    width when it has more characters than allowed. One scan, no shuffle.
-    """
-    named = []
-    for c, t in (types or {}).items():
-        named.append((c, F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()))
-    for c, n in (widths or {}).items():
-        named.append((c, F.char_length(F.col(c)) > n))
-    found = _explode_names(df, key, named, "column_name")
-    return found.select("column_name", "key_value")
-
-
 def cascade_delete(tables: dict[str, DataFrame], doomed_persons: DataFrame) -> dict[str, DataFrame]:
     """Remove persons with their profiles, their policies and those policies' charges.
 

@@ -98,12 +98,6 @@ class SnapshotStore:
             df.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def reset(self, snapshot: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
-        """Publish ``snapshot`` holding each named table empty, with its declared schema."""
-        written = {name: self.write(self.spark.createDataFrame([], ddl), snapshot, name) for name, ddl in schemas.items()}
-        self.publish(snapshot, tuple(schemas))
-        return written
-
     def read(self, table: str, snapshot: str | None = None) -> DataFrame:
         snap = snapshot or self.current()
         if snap is None:

@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from memberstar.jobs import checks, checks_sql
-from memberstar.operators import constraints
+from memberstar.operators import constraints, normalize
+from memberstar.plans.file_to_warehouse import empty_dimensions
+from memberstar.session import run_timestamp
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -109,23 +111,17 @@ def test_cascade_removes_dependants_only(spark):
     assert sorted(r[0] for r in out["policy_charge"].collect()) == [12, 13, 14]
 
 
-def test_fit_violations(spark):
-    rows = spark.createDataFrame([(1, 30, "male"), (2, 300, "female"), (3, None, "x" * 51)],
-                                 "row_id bigint, age_i int, sex string")
-    found = sorted(map(tuple, constraints.fit_violations(rows, "row_id", {"age_i": "tinyint"}, {"sex": 50}).collect()))
-    assert found == [("age_i", 2), ("sex", 3)]
+def test_a_value_that_does_not_fit_its_column_stops_the_load(spark):
+    rows = spark.createDataFrame([(1, 1, 300, "male", "west", 0)], "row_id bigint, person_id bigint, age_i int, sex_txt string, region_txt string, children_i int")
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        normalize.person_rows(rows, run_timestamp()).collect()
 
 
-def test_reset_publishes_empty_typed_tables(spark):
-    import tempfile
-
-    from memberstar.sources.tables import TABLE_SCHEMAS, SnapshotStore
-
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="reset-", dir="/tmp"))
-    written = store.reset("s1", {n: TABLE_SCHEMAS[n] for n in ("dim_sex", "dim_person")})
-    assert store.current() == "s1"
-    assert written["dim_person"].count() == 0
-    assert store.read("dim_sex").schema.simpleString() == "struct<sex_key:bigint,sex:string>"
+def test_a_fresh_warehouse_starts_from_empty_typed_dimensions(spark):
+    fresh = empty_dimensions(spark)
+    assert set(fresh) == {"dim_date", "dim_sex", "dim_smoker", "dim_region", "dim_person"}
+    assert all(df.isEmpty() for df in fresh.values())
+    assert fresh["dim_sex"].schema.simpleString() == "struct<sex_key:bigint,sex:string>"
 
 
 def test_warehouse_columns(spark, sf001):
