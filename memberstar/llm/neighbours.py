@@ -1,7 +1,8 @@
 """Nearest neighbours of a query set among all vectors, by blocks of 8-bit products.
 
 Vectors are packed into blocks; every block of queries meets every block of
-candidates once. Rounded to 8 bits, a tile of inner products is one matrix
+candidates once. Both are dealt into groups, and each pair of groups is a task,
+so that the copies of a vector grow with the square root of the tasks. Rounded to 8 bits, a tile of inner products is one matrix
 product, and the lengths of what rounding cut off bound its error. Only pairs
 whose upper bound reaches the k-th best lower bound are computed again from the
 original vectors, in double precision. Each task merges its tiles' best lists by
@@ -24,6 +25,7 @@ from memberstar.sources.tables import table_path
 
 NEIGHBOURS = 20
 BLOCK = 2048  # vectors a block
+HELD_BLOCKS = 32  # candidate blocks that a task holds while query blocks pass by
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 50_000
 # Sums of 8-bit products stay below 2**24, so single precision adds so many of them exactly.
@@ -44,10 +46,12 @@ def pack_blocks(vectors: DataFrame) -> DataFrame:
     """Blocks of up to ``BLOCK`` vectors of one length, as raw single-precision numbers."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()  # blocks are numbered on from here, which deals them out evenly
         waiting: dict[int, list] = {}
 
         def block(dim: int) -> pa.RecordBatch:
+            nonlocal part
+            part += 1
             ids, rows = (np.concatenate(x) for x in zip(*waiting.pop(dim)))
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([dim], pa.int32()), pa.array([ids.tobytes()], pa.binary()),
@@ -120,6 +124,18 @@ def best_of_tile(
     return best
 
 
+def tile_groups(tasks: int, n_queries: int, n_vectors: int) -> tuple[int, int]:
+    """Into how many groups queries and candidates are dealt, for about so many tasks.
+
+    A query is copied once for each candidate group, a candidate once for each
+    query group. The fewest vectors are copied when the groups of both are about
+    equally large. There are more tasks when candidates would not fit otherwise.
+    """
+    query_groups = round((tasks * n_queries / max(1, n_vectors)) ** 0.5)
+    query_groups = max(1, min(query_groups, -(-n_queries // BLOCK)))
+    return query_groups, max(1, -(-tasks // query_groups), -(-n_vectors // (HELD_BLOCKS * BLOCK)))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query: query_id, rank, vec_id, score.
 
@@ -132,47 +148,45 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     """
     queries, vectors = usable_vectors(queries).dropDuplicates(["vec_id"]), usable_vectors(vectors)
     tasks = queries.sparkSession.sparkContext.defaultParallelism * 2
-    query_blocks = max(1, -(-queries.count() // BLOCK))
-    splits = max(1, tasks // query_blocks)  # each query block's candidates go to so many tasks
-    pairs = query_blocks * splits
-    asked = pack_blocks(queries.repartition(query_blocks)).select(
-        F.explode(F.sequence(F.col("part") * splits, F.col("part") * splits + splits - 1)).alias("pair"),
-        "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+    n_queries = queries.count()
+    query_groups, groups = tile_groups(tasks, n_queries, vectors.count())
+    query_group, group = F.pmod("part", F.lit(query_groups)), F.pmod("part", F.lit(groups))
+    asked = pack_blocks(queries.repartition(max(1, -(-n_queries // BLOCK)))).select(
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), lambda g: query_group * groups + g)).alias("task"),
+        F.lit(True).alias("asks"), "dim", "ids", "vectors",
     )
-    split = F.pmod(F.xxhash64("ids"), F.lit(splits)).cast("int")
     offered = pack_blocks(vectors).select(
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(query_blocks - 1)), lambda q: q * splits + split)).alias("pair"),
-        "dim", "ids", "vectors",
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(query_groups - 1)), lambda q: q * groups + group)).alias("task"),
+        F.lit(False).alias("asks"), "dim", "ids", "vectors",
     )
-    tiles = offered.repartition(pairs, "pair", "dim").join(asked.repartition(pairs, "pair", "dim"), ["pair", "dim"])
+    # in each task, the candidates of one length come before the queries that ask for them
+    tiles = offered.union(asked).repartitionById(query_groups * groups, F.col("task")).sortWithinPartitions("task", "dim", "asks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, query_ids, best = None, np.zeros(0, np.int64), []
-
-        def result() -> pa.RecordBatch:
-            rows = [(int(q), i, -s) for q, found in zip(query_ids, best) for s, i in found]
-            columns = list(zip(*rows)) or [(), (), ()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
-                names=["query_id", "vec_id", "score"],
-            )
-
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        of = None
         for batch in batches:
             for i in range(batch.num_rows):
-                dim, asked_ids, asked_vectors, ids, found = (batch.column(k)[i].as_py() for k in range(5))
-                if (dim, asked_ids) != current:
-                    yield result()
-                    current, query_ids = (dim, asked_ids), np.frombuffer(asked_ids, np.int64)
-                    best = [[] for _ in query_ids]
-                reached = np.array([-b[-1][0] if len(b) == k else -np.inf for b in best])
-                tile = best_of_tile(
-                    query_ids, np.frombuffer(asked_vectors, "<f4").reshape(-1, dim),
-                    np.frombuffer(ids, np.int64), np.frombuffer(found, "<f4").reshape(-1, dim), k, reached,
+                task, asks, dim, ids, found = (batch.column(c)[i].as_py() for c in range(5))
+                ids, found = np.frombuffer(ids, np.int64), np.frombuffer(found, "<f4").reshape(-1, dim)
+                if (task, dim) != of:
+                    held, of = [], (task, dim)
+                if not asks:
+                    held.append((ids, found))
+                    continue
+                best: list[list[tuple[float, int]]] = [[] for _ in ids]
+                for other_ids, others in held:
+                    reached = np.array([-b[-1][0] if len(b) == k else -np.inf for b in best])
+                    tile = best_of_tile(ids, found, other_ids, others, k, reached)
+                    best = [list(islice(heapq.merge(a, b), k)) for a, b in zip(best, tile)]
+                rows = [(int(q), i, -s) for q, nearest in zip(ids, best) for s, i in nearest]
+                columns = list(zip(*rows)) or [(), (), ()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
+                    names=["query_id", "vec_id", "score"],
                 )
-                best = [list(islice(heapq.merge(a, b), k)) for a, b in zip(best, tile)]
-        yield result()
 
-    found = tiles.select("dim", "query_ids", "queries", "ids", "vectors").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -1,6 +1,7 @@
 """Nearest vectors against brute force, and URL rules against a plain matcher. All rows are made up."""
 
 import numpy as np
+import pytest
 
 from memberstar.llm import neighbours, url_rules
 
@@ -21,6 +22,26 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_neighbours(table, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_queries, n_vectors", [(50_000, 1_000_000), (1_000_000, 1_000_000)])
+def test_copies_grow_with_the_root_of_the_tasks(n_queries, n_vectors):
+    def copied(tasks):
+        query_groups, groups = neighbours.tile_groups(tasks, n_queries, n_vectors)
+        assert query_groups * groups >= tasks
+        return n_queries * groups + n_vectors * query_groups
+
+    assert copied(10_000) <= 1.1 * 10 * copied(100)
+
+
+def test_many_groups_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(900, 6)))], "vec_id bigint, embedding array<float>")
+    one = neighbours.nearest_neighbours(table, table, k=3).collect()
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    monkeypatch.setattr(neighbours, "HELD_BLOCKS", 2)
+    assert min(neighbours.tile_groups(16, 900, 900)) > 1
+    assert sorted(neighbours.nearest_neighbours(table, table, k=3).collect()) == sorted(one) and len(one) == 2700
+
+
 def test_longest_rule_decides(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/x?y#z", "https://example.org/en/123", "https://example.org/en/2",
             "http://myexample.org/es/", "http://x.com/de/1", "http://x.com/fr/", "http://com/fr/", "http://x.net/", "http://a.org",
