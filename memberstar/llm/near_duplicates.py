@@ -175,7 +175,7 @@ def links_across_groups(docs: DataFrame, members: DataFrame, words: int, percent
     sets = write_scratch(texts.mapInArrow(read, "doc_id bigint, shingles binary, n bigint"), "open-sets")
     sized = members.join(sets.select("doc_id", "n"), "doc_id")
     blocks = sized.groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    placed = members.join(write_scratch(blocks, "band-blocks"), "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     # a block meets itself and every other one: its rows go to the tasks (low, high) that name it
     tasks = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "block").alias("low"), F.greatest(i, "block").alias("high"))
@@ -221,18 +221,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     of all shingles of both. Null texts and those without words are linked with
     nothing and are their own component. Rows that repeat a doc_id count as one
     document when their texts agree; rows with a null doc_id have no component.
+
+    What is counted per set or band is written before rows are joined with it, so
+    that the join can split a set or band that very many documents have.
     """
     prints = write_scratch(fingerprints(docs, words), "fingerprints")
     sets = prints.filter("doc_id IS NOT NULL AND content IS NOT NULL")
-    first = sets.groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    first = write_scratch(sets.groupBy("content").agg(F.min("doc_id").alias("first_id")), "first-of-sets")
     # one row for each different set from here on
     different = write_scratch(
-        sets.join(first, "content").filter("doc_id = first_id").dropDuplicates(["doc_id"]).select("doc_id", "signature", "bands"),
+        sets.join(first.withColumnRenamed("first_id", "doc_id"), ["doc_id", "content"])
+        .dropDuplicates(["doc_id"]).select("doc_id", "signature", "bands"),
         "different-sets",
     )
     banded = different.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
-    members = write_scratch(banded.join(shared.select("band", "a"), "band"), "band-members")
+    members = write_scratch(banded.join(write_scratch(shared.select("band", "a"), "shared-bands"), "band"), "band-members")
 
     left = different.select(F.col("doc_id").alias("a"), F.col("signature").alias("signature_a"))
     right = different.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b"))
@@ -251,11 +255,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
         "band", "doc_id", F.coalesce("component", "doc_id").alias("g")
     )
     mixed = grouped.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high").select("band")
+    mixed = write_scratch(mixed, "mixed-bands")
     more = links_across_groups(docs, write_scratch(grouped.join(mixed, "band"), "open-bands"), words, percent)
     groups = connected_components(links.union(more))
 
-    roots = first.join(groups, first.first_id == groups.id, "left").select(
-        "content", F.coalesce("component", "first_id").alias("root")
+    roots = write_scratch(
+        first.join(groups, first.first_id == groups.id, "left").select("content", F.coalesce("component", "first_id").alias("root")),
+        "set-components",
     )
     return prints.join(roots, "content", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
