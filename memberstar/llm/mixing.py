@@ -74,7 +74,7 @@ def mix_sources(
 ) -> DataFrame:
     """Every document with ``mix``: a struct of size, source_size, target and the ``copies`` to take.
 
-    All columns of ``docs`` are kept. The decision depends on the seed, the
+    All columns of ``docs`` are kept, but one named ``mix`` is replaced. The decision depends on the seed, the
     document's id and its text alone, so a rerun agrees and equal rows are taken
     alike. Documents without words have size 0; a source of size 0 has target 0
     and none of its documents is taken. An empty table gives no rows.
@@ -88,7 +88,7 @@ def mix_sources(
     # 53 bits of the hash give a number from 0 up to 1
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     copies = (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
-    picked = sized.withColumn("_mix_doc", F.struct(*[sized[c] for c in docs.columns])).select(
+    picked = sized.withColumn("_mix_doc", F.struct(*[sized[c] for c in docs.columns if c != "mix"])).select(
         "_mix_doc", "_mix_size", F.col("source").alias("_mix_own"), F.col("doc_id"), F.col("text")
     ).join(targets, F.col("_mix_own").eqNullSafe(F.col("_mix_source")))
     mix = F.struct(F.col("_mix_size").alias("size"), "source_size", "target", copies.alias("copies")).alias("mix")

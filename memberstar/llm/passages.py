@@ -148,7 +148,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
     if spans.count() <= BROADCAST_DOCUMENTS:
         spans = F.broadcast(spans)
-    text = F.col("text")
+    text = F.col("_doc.text")
     kept = F.aggregate(
         "_spans",
         F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
@@ -158,8 +158,11 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         ),
         lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))),
     )
-    joined = docs.join(spans, docs.doc_id == spans._span_id, "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(kept))
-    return joined.filter(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))  # so that no column of docs meets a name used here
+    joined = whole.join(spans, F.col("_doc.doc_id") == F.col("_span_id"), "left")
+    joined = joined.withColumn("_text", F.when(F.col("_spans").isNull(), text).otherwise(kept))
+    left = joined.filter(F.col("_spans").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[(F.col("_text") if c == "text" else F.col("_doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

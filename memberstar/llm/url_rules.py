@@ -82,12 +82,14 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) -> DataFrame:
     """``pages`` with host, path, rule and verdict in a struct ``judged``; all rows and columns are kept.
 
+    A column that has the name ``judged`` already is replaced.
+
     Null URLs and those without ``://`` have an empty host and path, no rule and
     the default verdict, as has any URL that no rule fits. Repeated URLs are
     matched once; the join back on the URL can be split when one URL is frequent.
     """
     decided = match_rules(pages, rules).select(F.col("url").alias("_rule_url"), "rule", "verdict")
-    page = F.struct(*[pages[c] for c in pages.columns]).alias("_page")
+    page = F.struct(*[pages[c] for c in pages.columns if c != "judged"]).alias("_page")
     joined = pages.select(page, F.col("url").alias("_url")).join(decided, F.col("_url") == F.col("_rule_url"), "left")
     return joined.select(
         "_page.*",

@@ -5,14 +5,16 @@ All texts are made up for these tests.
 
 import random
 import re
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
-from memberstar.llm import id_store, language, mixing, near_duplicates, packing, passages, quality, tokens, toxicity
+from memberstar.llm import id_store, language, mixing, near_duplicates, packing, passages, quality, tokens, toxicity, url_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, ids string, size string, _offences string, spans string"
@@ -284,3 +286,21 @@ def test_targets_are_shared_by_weight_below_the_cap(spark, docs, empty):
     assert len(mixed) == len(TEXTS) + 1 and all(0 <= r.mix.copies <= 2 for r in mixed)
     assert mixing.take_copies(mixing.mix_sources(docs)).count() == sum(r.mix.copies for r in mixed)
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_taken_copies_equal_a_plain_count(docs):
+    for r in mixing.mix_sources(docs).collect():
+        assert r.mix.size == len(WORD.findall(r.text or ""))
+        seed = 42  # Spark's own, from which the columns are hashed one after the other
+        for part in (struct.pack("<i", mixing.SEED), struct.pack("<q", r.doc_id), r.text and r.text.encode()):
+            seed = seed if part is None else xxhash.xxh64(part, seed=seed).intdigest()
+        rate = r.mix.target / r.mix.source_size if r.mix.source_size else 0
+        assert r.mix.copies == int(rate) + ((seed >> 11) / 2**53 < rate % 1)
+
+
+def test_columns_with_the_names_of_results(docs):
+    named = docs.selectExpr("*", "1 AS mix", "2 AS _spans", "3 AS _span_id", "4 AS _doc", "5 AS _text", "6 AS judged", "text AS url")
+    cut = passages.remove_passages(named, passages.repeated_passages(named))
+    assert cut.columns == named.columns and {(r._spans, r._span_id, r._doc, r._text) for r in cut.collect()} == {(2, 3, 4, 5)}
+    assert all(r.mix.copies <= 2 for r in mixing.mix_sources(named).collect())
+    assert {r.judged.verdict for r in url_rules.judge_urls(named, named.sparkSession.createDataFrame(url_rules.SITE_RULES, url_rules.RULE_SCHEMA)).collect()} == {"allow"}
