@@ -100,6 +100,16 @@ def test_restart_publishes_same_tables(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def test_restart_does_not_stage_finished_tables_again(spark, sf001, tmp_path, monkeypatch):
+    store, lines, snap = SnapshotStore(spark, str(tmp_path)), landed_lines(spark, sf001), new_run_id()
+    with pytest.raises(RunStopped):
+        f2w.run_file_to_warehouse(lines, store, snap, run_timestamp(), stop_after="dim_sex")
+    monkeypatch.setattr(f2w, "build_core_tables", lambda *_: pytest.fail("staged again"))
+    resumed = f2w.run_file_to_warehouse(lines, store, snap, run_timestamp())
+    layers = {(r["rows"], r["total_charge"]) for r in f2w.charge_layers(resumed).collect()}
+    assert store.current() == snap and len(layers) == 1 and layers.pop()[0] > 0
+
+
 def test_repeated_dimension_key_blocks_publication(spark, sf001):
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="runs-", dir="/tmp"))
     lines = landed_lines(spark, sf001)
