@@ -141,11 +141,13 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows per validation reason."""
-    return (
-        intake_labelled(spark, data_dir).filter(F.col("reject_reason").isNotNull())
-        .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows"))
-    )
+    """Rejected rows per validation reason.
+
+    The valid rows' group counts no reason and drops out after counting. A filter on
+    the reason would be pushed below the typing, which would then run again for each rule.
+    """
+    counted = intake_labelled(spark, data_dir).groupBy("reject_reason").agg(F.count("reject_reason").alias("rows"))
+    return counted.filter(F.col("rows") > 0)
 
 
 def latest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,3 +140,9 @@ def test_numbering_ignores_partitioning(spark):
     one = {r["k"]: r["key"] for r in assign_dense_keys(base.repartition(1), ["k"], "key").collect()}
     many = {r["k"]: r["key"] for r in assign_dense_keys(base.repartition(11), ["k"], "key").collect()}
     assert one == many
+
+
+def test_fields_are_typed_once_to_count_reject_reasons(spark, sf001):
+    text = plan_text(staging.reject_reason_counts(spark, sf001), "simple").split("Initial Plan")[0]
+    # two decimal fields, each typed by one cast
+    assert text.count("as decimal(") == 2
