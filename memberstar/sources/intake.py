@@ -98,10 +98,13 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     byte-order mark or upper-cased header counts as missing.
     """
     header = F.col("line").isin(HEADER_LINE, HEADER_LINE + "\r")
-    per_delivery = lines.groupBy("file_name", "landed_at").agg(
+    # The least of several texts needs its rows sorted, so the lines are first counted by feed too, in hash tables.
+    per_feed = lines.groupBy("file_name", "landed_at", "feed").agg(
+        F.count(F.lit(1)).alias("_lines"), F.max(F.when(F.col("line_no") == 1, header)).alias("_header"))
+    per_delivery = per_feed.groupBy("file_name", "landed_at").agg(
         F.min("feed").alias("feed"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.coalesce(F.max(F.when(F.col("line_no") == 1, header)), F.lit(False)).alias("header_ok"),
+        F.sum("_lines").alias("line_count"),
+        F.coalesce(F.max("_header"), F.lit(False)).alias("header_ok"),
     )
     # one row per delivery here, so the window by file is small whatever a file's size
     first_landed = F.min("landed_at").over(Window.partitionBy("file_name"))

@@ -146,3 +146,11 @@ def test_fields_are_typed_once_to_count_reject_reasons(spark, sf001):
     text = plan_text(staging.reject_reason_counts(spark, sf001), "simple").split("Initial Plan")[0]
     # two decimal fields, each typed by one cast
     assert text.count("as decimal(") == 2
+
+
+def test_lines_are_not_sorted_to_list_deliveries(spark, sf001):
+    plan = plan_text(staging.file_manifest(spark, sf001), "simple").split("Initial Plan")[0]
+    # the innermost aggregate reads the lines
+    assert [line for line in plan.splitlines() if "Aggregate(" in line][-1].count("HashAggregate") == 1
+    sort_below = plan[plan.rindex("Aggregate("):]
+    assert "Sort [" not in sort_below
