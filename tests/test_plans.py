@@ -148,8 +148,9 @@ def test_fields_are_typed_once_to_count_reject_reasons(spark, sf001):
     assert text.count("as decimal(") == 2
 
 
-def test_lines_are_not_sorted_to_list_deliveries(spark, sf001):
-    plan = plan_text(staging.file_manifest(spark, sf001), "simple").split("Initial Plan")[0]
+@pytest.mark.parametrize("job", [staging.file_manifest, staging.feed_delivery_health])
+def test_lines_are_not_sorted_to_list_deliveries(spark, sf001, job):
+    plan = plan_text(job(spark, sf001), "simple").split("Initial Plan")[0]
     # the innermost aggregate reads the lines
     assert [line for line in plan.splitlines() if "Aggregate(" in line][-1].count("HashAggregate") == 1
     sort_below = plan[plan.rindex("Aggregate("):]
