@@ -54,7 +54,10 @@ def calendar_attributes(d: str | Column = "date", week_start: str = "monday") ->
 
 def policy_number(person_id: str | Column) -> Column:
     """'POL-' and the id zero-padded to six digits; longer ids keep every digit."""
-    return F.format_string(POLICY_PREFIX + "%06d", _col(person_id))
+    x = _col(person_id)
+    # formatting is slow, and ids of six digits or more need no zeros
+    return F.when(x >= 100_000, F.concat(F.lit(POLICY_PREFIX), x.cast("string"))).otherwise(
+        F.format_string(POLICY_PREFIX + "%06d", x))
 
 
 def policy_start_date(person_id: str | Column, base: _dt.date = POLICY_BASE_DATE) -> Column:

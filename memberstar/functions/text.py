@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def clean_numeric_text(c: str | Column) -> Column:
     """Trim spaces, then delete every CR and LF."""
-    return F.translate(F.trim(_col(c)), "\r\n", "")
+    return F.replace(F.replace(F.trim(_col(c)), F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
 
 
 def parse_int(c: str | Column) -> Column:

@@ -9,9 +9,11 @@ uniqueness is a partially aggregated count, and foreign keys are anti-joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from memberstar.operators.validate import AGE_RANGE, BMI_RANGE, CHILDREN_RANGE, REGIONS, SEXES, SMOKER_VALUES
 
@@ -203,15 +205,15 @@ def width_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]]
     return _union(parts).filter(F.col("violations") > 0)
 
 
-def key_domains(tables: dict[str, DataFrame]) -> list[list[tuple[str, str]]]:
+def key_domains(tables: dict[str, DataFrame], unique=UNIQUE_COLUMNS, foreign=FOREIGN_KEYS) -> list[list[tuple[str, str]]]:
     """Groups of (table, column) whose uniqueness and foreign-key rules compare the same values.
 
     Columns joined by a foreign key fall in one group; a unique column with no
     foreign key forms a group of its own. Only tables present are included.
     """
-    edges = [((child, ccol), (parent, pcol)) for _, child, ccol, _, parent, pcol in FOREIGN_KEYS
+    edges = [((child, ccol), (parent, pcol)) for _, child, ccol, _, parent, pcol in foreign
              if child in tables and parent in tables]
-    nodes = [n for n in UNIQUE_COLUMNS if n[0] in tables]
+    nodes = [n for n in unique if n[0] in tables]
     for a, b in edges:
         nodes += [a, b]
     group = {n: n for n in nodes}
@@ -258,6 +260,79 @@ def key_domain_counts(tables: dict[str, DataFrame], domain: Sequence[tuple[str,
     return totals.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, violations)")
 
 
+def key_blocks(tables: dict[str, DataFrame], domain: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per block of 64 neighbouring values and column i of ``domain``: its rows (_rows<i>) and a bit per value found (_bits<i>).
+
+    Loaded keys are mostly consecutive, so a task passes on few blocks; scattered
+    keys cost one block each, as if counted singly. So do keys that are not whole numbers.
+    """
+    whole = all(isinstance(tables[t].schema[c].dataType, IntegralType) for t, c in domain)
+    none = F.lit(0).cast("bigint")
+    tagged = []
+    for i, (t, c) in enumerate(domain):
+        keys = tables[t].select(F.col(c).alias("_v")).filter(F.col("_v").isNotNull())
+        block = F.shiftright(F.col("_v").cast("bigint"), 6) if whole else F.col("_v")
+        bit = F.expr("shiftleft(1L, CAST(_v & 63 AS INT))") if whole else F.lit(1).cast("bigint")
+        tagged.append(keys.select(block.alias("_block"), bit.alias("_bit"), F.lit(i).alias("_n")))
+    found = []
+    for i in range(len(domain)):
+        here = F.col("_n") == i
+        found += [F.count_if(here).alias(f"_rows{i}"), F.bit_or(F.when(here, F.col("_bit")).otherwise(none)).alias(f"_bits{i}")]
+    return _union(tagged).groupBy("_block").agg(*found)
+
+
+def rules_hold(tables: dict[str, DataFrame], row_faults: dict[str, Sequence[Column]], unique=UNIQUE_COLUMNS,
+               foreign=FOREIGN_KEYS) -> bool:
+    """Whether no row meets a condition in ``row_faults`` and every uniqueness and foreign-key rule holds.
+
+    It says no more than that, and so costs much less than counting violations: a
+    column is unique when each of its :func:`key_blocks` has as many rows as bits,
+    and it has no orphans when its parent has all its bits.
+    """
+    def any_of(conditions: Sequence[Column]) -> Column:
+        return F.count_if(reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in conditions])).alias("n")
+
+    faults = [tables[t].agg(any_of(conditions)) for t, conditions in row_faults.items()]
+    for domain in key_domains(tables, unique, foreign):
+        at = {column: i for i, column in enumerate(domain)}
+        broken = [F.col(f"_rows{at[u]}") != F.bit_count(f"_bits{at[u]}") for u in unique if u in at]
+        for _, child, child_col, _, parent, parent_col in foreign:
+            if (child, child_col) in at and (parent, parent_col) in at:
+                lacking = F.bitwise_not(f"_bits{at[parent, parent_col]}")
+                broken.append(F.col(f"_bits{at[child, child_col]}").bitwiseAND(lacking) != 0)
+        faults.append(key_blocks(tables, domain).agg(any_of(broken)))
+    return _union(faults).filter(F.col("n") > 0).isEmpty()
+
+
+def core_row_faults(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]]) -> dict[str, list[Column]]:
+    """Per core table, what no row may meet: a missing value, a broken domain rule, a text over its width."""
+    rules = domain_rules()
+    return {
+        t: [F.col(c).isNull() for c in REQUIRED_COLUMNS[t][1]] + [~p for _, p in rules.get(t, ("", []))[1]]
+        + [F.char_length(c) > n for c, n in widths.get(t, {}).items()]
+        for t in tables if t in REQUIRED_COLUMNS
+    }
+
+
+def core_rules_hold(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]]) -> bool:
+    """Whether :func:`violation_counts` of the core tables is empty."""
+    return rules_hold(tables, core_row_faults(tables, widths), (*UNIQUE_COLUMNS, ("person", "stg_row_id")))
+
+
+def warehouse_rules_hold(tables: dict[str, DataFrame], require_columns: bool) -> bool:
+    """Whether the dimensions' keys are unique, all references have their rows and, if asked, no column has problems."""
+    fact = "fact_insurance_charge"
+    row_faults = {fact: [F.col("person_key").isNull(), F.col("policy_start_date_key").isNull()]}
+    if require_columns:
+        row_faults = {t: [F.col(c).isNull() for c in tables[t].columns]
+                     + [F.char_length(c) > n for c, n in WAREHOUSE_WIDTHS.get(t, {}).items()] for t in WAREHOUSE_KEYS}
+    return rules_hold(tables, row_faults, (*UNIQUE_COLUMNS, (fact, "policy_id")), (
+        *FOREIGN_KEYS,
+        ("FK_fact_person", fact, "person_key", "policy_id", "dim_person", "person_key"),
+        ("FK_fact_date", fact, "policy_start_date_key", "policy_id", "dim_date", "date_key"),
+    ))
+
+
 def violation_counts(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Same rows as :func:`violation_report`, counted with one aggregate per table for row rules.
 

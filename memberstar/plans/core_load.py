@@ -65,8 +65,8 @@ def build_core_tables(lines: DataFrame, run_ts: _dt.datetime, first_row_id: int
 def check_core(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`LoadCheckError` when the core tables break a key, domain, width or foreign-key rule."""
     core = {k: tables[k] for k in ("person", "health_profile", "insurance_policy", "policy_charge")}
-    failed = constraints.violation_counts(core, constraints.CORE_WIDTHS).collect()
-    if failed:
+    if not constraints.core_rules_hold(core, constraints.CORE_WIDTHS):
+        failed = constraints.violation_counts(core, constraints.CORE_WIDTHS).collect()
         detail = ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
         raise LoadCheckError(f"core load breaks integrity rules: {detail}")
 

@@ -107,8 +107,8 @@ def require_policy_dates(t: dict[str, DataFrame]) -> None:
 
 
 def require_unique_source(source: DataFrame) -> None:
-    repeated = dimensions.repeated_keys(source).limit(5).collect()
-    if repeated:
+    if not constraints.rules_hold({"source": source}, {}, [("source", "person_id")], []):
+        repeated = dimensions.repeated_keys(source).limit(5).collect()
         raise LoadCheckError(f"merge source holds person_id more than once: {[r['person_id'] for r in repeated]}")
 
 
@@ -177,6 +177,8 @@ def load_warehouse(t: dict[str, DataFrame], store: SnapshotStore, snapshot: str,
 
 def check_warehouse(written: dict[str, DataFrame], require_columns: bool = False) -> None:
     """Unique keys of every dimension, all foreign keys, the fact's policy grain and, if asked, its columns."""
+    if constraints.warehouse_rules_hold(written, require_columns):
+        return
     fact = written["fact_insurance_charge"]
     checks = [
         constraints.violation_counts(written).select(F.col("check_name").alias("constraint_name"), F.col("violations").alias("n")),
@@ -196,8 +198,7 @@ def check_warehouse(written: dict[str, DataFrame], require_columns: bool = False
     for c in checks[1:]:
         out = out.unionByName(c)
     failed = out.filter(F.col("n") > 0).collect()
-    if failed:
-        raise LoadCheckError("warehouse breaks integrity rules: " + ", ".join(f"{r[0]}={r[1]}" for r in failed))
+    raise LoadCheckError("warehouse breaks integrity rules: " + ", ".join(f"{r[0]}={r[1]}" for r in failed))
 
 
 def warehouse_counts(written: dict[str, DataFrame]) -> DataFrame:

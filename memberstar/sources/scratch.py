@@ -28,7 +28,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def write_scratch(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage now and return the written table."""
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    # Steps read scratch tables whole, so statistics for skipping parts of them would be computed for nothing.
+    df.write.option("compression", "zstd").option("parquet.column.statistics.enabled", "false").option(
+        "parquet.size.statistics.enabled", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberstar.jobs import checks, checks_sql
 from memberstar.operators import constraints, normalize
@@ -135,3 +136,33 @@ def test_warehouse_columns(spark, sf001):
     SELECT 'fact_insurance_charge', 'currency_code', s.policy_id, 'missing'
     FROM ({warehouse_sql.STAR_VIEW_SQL}) s JOIN policy_charge c ON c.policy_id = s.policy_id WHERE c.currency_code IS NULL"""
     assert_same_rows(warehouse.check_warehouse_columns(spark, sf001), query, sf001)
+
+
+def ids(spark, *values):
+    return spark.createDataFrame([(v,) for v in values], "id bigint")
+
+
+@pytest.mark.parametrize(("parents", "children", "holds"), [
+    ((1, 2, 64, -1, None, None), (1, 1, None, -1), True),
+    ((2**62, -2**63, 63, 127), (63, 127), True),
+    ((1, 1), (), False),
+    ((-64, -64), (), False),
+    ((1, 65), (2,), False),
+    ((63,), (127,), False),
+])
+def test_rules_hold_finds_repeated_keys_and_orphans_like_the_counts(spark, parents, children, holds):
+    tables = {"parent": ids(spark, *parents), "child": ids(spark, *children)}
+    foreign = [("FK", "child", "id", "id", "parent", "id")]
+    assert constraints.rules_hold(tables, {}, [("parent", "id")], foreign) is holds
+
+
+def test_rules_hold_finds_faulty_rows_and_repeated_texts(spark):
+    t = {"t": spark.createDataFrame([("a", 1), ("b", None)], "name string, n int")}
+    assert constraints.rules_hold(t, {"t": [F.col("n") > 1]}, [("t", "name")], [])
+    assert not constraints.rules_hold(t, {"t": [F.col("n").isNull()]}, [], [])
+    assert not constraints.rules_hold({"t": t["t"].union(t["t"])}, {}, [("t", "name")], [])
+
+
+def test_consecutive_keys_are_compared_in_blocks(spark):
+    t = {"t": spark.range(6400)}
+    assert constraints.key_blocks(t, [("t", "id")]).count() == 100
