@@ -18,7 +18,7 @@ from memberstar.operators.keys import assign_dense_keys
 from memberstar.plans.append_load import WAREHOUSE_SEQUENCES, AppendStore, next_ids, write_core_load
 from memberstar.plans.warehouse import check_warehouse
 from memberstar.sources.intake import first_deliveries
-from memberstar.sources.tables import LOOKUP_TABLES, TABLE_SCHEMAS
+from memberstar.sources.tables import LOOKUP_TABLES, empty_table
 
 # Which core table a lookup's values come from, and the column.
 LOOKUP_SOURCES = {"dim_sex": ("person", "sex"), "dim_smoker": ("health_profile", "smoker"), "dim_region": ("person", "region")}
@@ -47,7 +47,7 @@ def refresh_warehouse(lines: DataFrame, store: AppendStore, load: str, run_ts: _
     new, whole = {}, {}
     for name in ("dim_date", *LOOKUP_TABLES):
         earlier = store.read(name)
-        whole[name] = spark.createDataFrame([], TABLE_SCHEMAS[name]) if earlier is None else earlier
+        whole[name] = empty_table(spark, name) if earlier is None else earlier
     if core["insurance_policy"].isEmpty():
         days = whole["dim_date"].limit(0)
     else:

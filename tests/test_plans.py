@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberstar.jobs import reports, staging, warehouse
-from memberstar.operators import components
+from memberstar.operators import components, dimensions
 from memberstar.operators.keys import assign_dense_keys
 from memberstar.plans import append_load, enforcement
 from memberstar.plans import warehouse as wh
+from memberstar.session import run_timestamp
+from memberstar.sources.tables import empty_table
 from memberstar.streaming import intake
 from memberstar.streaming.batches import BatchOutputs
 
@@ -155,3 +157,12 @@ def test_lines_are_not_sorted_to_list_deliveries(spark, sf001, job):
     assert [line for line in plan.splitlines() if "Aggregate(" in line][-1].count("HashAggregate") == 1
     sort_below = plan[plan.rindex("Aggregate("):]
     assert "Sort [" not in sort_below
+
+
+def test_merge_into_an_empty_dimension_joins_nothing(spark):
+    source = spark.range(5).selectExpr(
+        "id AS person_id", "40Y AS age", "0Y AS children", "1L AS sex_key", "1L AS smoker_key", "1L AS region_key")
+    merged = dimensions.merge_type1(empty_table(spark, "dim_person"), source, run_timestamp())
+    text = plan_text(merged, "extended").partition("== Optimized Logical Plan ==")[2]
+    assert "Outer" not in text and "LeftAnti" not in text
+    assert [(r.person_key, r.person_id) for r in merged.orderBy("person_key").collect()] == [(i + 1, i) for i in range(5)]
