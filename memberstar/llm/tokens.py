@@ -26,8 +26,10 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 # The published word pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces kept in memory by one Python worker, about 200 bytes each. The half used last outlives a full memory.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 LONGEST_MARK, KEPT_MARKS = 4, 50_000
+# Marks that often stand after letters. A run of them there is always a word of its own.
+END_MARKS = ",.;:!?#$%&*|<>()[]"
 # Texts encoded before their ids are handed back, which bounds a worker's memory.
 ROWS_AT_ONCE = 200
 
@@ -67,12 +69,16 @@ class TextEncoder(dict):
         self.words = regex.compile(WORD_PATTERN)
         self.space_run = regex.compile(r"\s ")
         self.letters = _byte_letters()
+        self.space = chr(self.letters[ord(" ")])
+        self.tokenize = self.tokenizer.model.tokenize if self.by_piece else None
 
-    def _word(self, word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+    def _spelled(self, spelled: str) -> bytes:
+        ids = [t.id for t in self.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _word(self, word: str) -> bytes:
+        return self._spelled(word.encode().decode("latin-1").translate(self.letters))
+
     def _mark(self, word: str) -> bytes:
         """The ids of a word without a space before it, mostly a mark or a word's ending. Short ones are kept."""
         ids = self._word(word)
@@ -84,16 +90,22 @@ class TextEncoder(dict):
         if 2 * len(self) >= self.cached_pieces:
             self.earlier = dict(self)
             self.clear()
-        known = self.earlier.get(piece)
-        if known is not None:
-            ids = known
-        elif piece.isalpha():
-            ids = self._word(" " + piece)
-        else:
-            ids = b"".join(
-                self[w[1:]] if w[0] == " " and len(w) > 1 and w[1:] != piece else self.marks.get(w) or self._mark(w)
-                for w in self.words.findall(" " + piece)
-            )
+        ids = self.earlier.get(piece)
+        if ids is None:
+            word = piece.rstrip(END_MARKS)
+            if not word.isalpha():
+                ids = b"".join(
+                    self[w[1:]] if w[0] == " " and len(w) > 1 and w[1:] != piece else self.marks.get(w) or self._mark(w)
+                    for w in self.words.findall(" " + piece)
+                )
+            elif len(word) == len(piece):
+                # ASCII letters are spelled as themselves
+                ids = self._spelled(self.space + piece) if piece.isascii() else self._word(" " + piece)
+            else:
+                known, mark = self.get(word), piece[len(word):]
+                ids = (known or self[word]) + (self.marks.get(mark) or self._mark(mark))
+                if known is None:
+                    return ids  # a word that is new is mostly rare, and then it is kept once, without marks
         self[piece] = ids
         return ids
 
