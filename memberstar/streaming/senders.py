@@ -57,6 +57,7 @@ def silent_senders(stream: DataFrame, outputs: BatchOutputs, pause: _dt.timedelt
 
 COUNT_SCHEMA = "file_name string, landed_at timestamp, text struct<a: bigint, b: bigint>, n bigint"
 DELIVERY_SCHEMA = "file_name string, landed_at timestamp"
+PAIR_SCHEMA = "file_name string, landed_at timestamp, original_landed_at timestamp"
 CHANGE_SCHEMA = ("file_name string, landed_at timestamp, original_landed_at timestamp, lines_added bigint, lines_missing bigint, "
                  "batch bigint")
 
@@ -68,17 +69,23 @@ def redelivery_changes(stream: DataFrame, outputs: BatchOutputs) -> DataFrame:
     all deliveries of the files that it touches, with the counts that earlier
     batches left, so neither a delivery that is cut between batches nor an
     original that arrives late changes the result; the latest comparison counts.
+
+    Nearly every line differs, so counting them all would hold them all in memory:
+    each line is written as a count of one, and only those of files that were
+    delivered again are added up.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         text = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("text")
-        outputs.write(batch.groupBy("file_name", "landed_at", text).agg(F.count("*").alias("n")), "line_counts", batch_id)
+        outputs.write(batch.select("file_name", "landed_at", text, F.lit(1).cast("bigint").alias("n")), "line_counts", batch_id)
         here = outputs.spark.read.schema(COUNT_SCHEMA).parquet(outputs.batch_path("line_counts", batch_id))
         outputs.write(here.select("file_name", "landed_at").distinct(), "deliveries", batch_id)
         touched = outputs.spark.read.schema(DELIVERY_SCHEMA).parquet(outputs.batch_path("deliveries", batch_id)).select("file_name").distinct()
         deliveries = outputs.read("deliveries", DELIVERY_SCHEMA, before=batch_id + 1).join(touched, "file_name", "left_semi").distinct()
         original = F.min("landed_at").over(Window.partitionBy("file_name"))  # one row a delivery
-        pairs = deliveries.withColumn("original_landed_at", original).filter("landed_at > original_landed_at")
+        # written first, so that Spark knows how few they are and does not shuffle every line to join them
+        outputs.write(deliveries.withColumn("original_landed_at", original).filter("landed_at > original_landed_at"), "pairs", batch_id)
+        pairs = outputs.spark.read.schema(PAIR_SCHEMA).parquet(outputs.batch_path("pairs", batch_id))
         counts = outputs.read("line_counts", COUNT_SCHEMA, before=batch_id + 1).withColumnRenamed("landed_at", "counted_at")
         either = F.col("counted_at").isin(F.col("landed_at"), F.col("original_landed_at"))
         more = F.when(F.col("counted_at") == F.col("landed_at"), F.col("n")).otherwise(-F.col("n"))

@@ -203,3 +203,13 @@ def test_redeliveries_are_compared_line_by_line(spark, tmp_path):
     found = senders.redelivery_changes(intake.read_landed_stream(spark, f"{tmp_path}/landed/part-*", 1), BatchOutputs(spark, f"{tmp_path}/out"))
     assert {(r.landed_at.day, r.original_landed_at.day, r.lines_added, r.lines_missing) for r in found.collect()} == {
         (2, 1, 0, 0), (3, 1, 1, 2), (5, 1, 1, 3)}
+
+
+def test_lines_of_a_stream_are_kept_without_gathering_them_in_memory(spark, tmp_path):
+    landed = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, "s", "f", k + 1, "a", landed) for k in range(3)]  # a made-up file, delivered once
+    spark.createDataFrame(rows, "line_id bigint, feed string, file_name string, line_no int, line string, landed_at timestamp").write.parquet(
+        f"{tmp_path}/landed/part-0")
+    outputs = BatchOutputs(spark, f"{tmp_path}/out")
+    assert senders.redelivery_changes(intake.read_landed_stream(spark, f"{tmp_path}/landed/part-*", 1), outputs).isEmpty()
+    assert [r.n for r in outputs.read("line_counts", senders.COUNT_SCHEMA).collect()] == [1, 1, 1]
